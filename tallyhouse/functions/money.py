@@ -56,15 +56,16 @@ def restaurant_reward(total: Column, bonus_paid: Column, share: Decimal = PROCES
 def _tier_pick(rate_sum: Column, pairs: Column, pick: int, tiers=COURIER_TIERS) -> Column:
     """Tier value chosen by the *unrounded* mean rating ``rate_sum / pairs``.
 
-    Compared as ``rate_sum < bound * pairs`` so the boundary test is exact integer/decimal
-    arithmetic, never a rounded quotient."""
+    Compared as ``100 * rate_sum < (100 * bound) * pairs`` in long integers, so the boundary test
+    is exact: no rounded quotient, and no wide decimal product whose scale Spark would cut."""
     expr = None
     for bound, pct, floor in tiers:
         value = F.lit(pct) if pick == 1 else dec(floor)
         if bound is None:
             expr = value if expr is None else expr.otherwise(value)
         else:
-            cond = rate_sum.cast("decimal(38,0)") < pairs.cast("decimal(38,0)") * dec(bound)
+            hundredths = int(bound * 100)
+            cond = rate_sum.cast("long") * F.lit(100) < pairs.cast("long") * F.lit(hundredths)
             expr = F.when(cond, value) if expr is None else expr.when(cond, value)
     return expr
 

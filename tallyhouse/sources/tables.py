@@ -31,3 +31,16 @@ class Sources:
         if name.startswith("_"):
             raise AttributeError(name)
         return read(self.spark, self.base, name)
+
+
+class FrameSources(Sources):
+    """Raw tables given as DataFrames (for example built by another job), by name."""
+
+    def __init__(self, spark: SparkSession, frames: dict[str, DataFrame]):
+        super().__init__(spark, "")
+        self.frames = frames
+
+    def __getattr__(self, name: str) -> DataFrame:
+        if name.startswith("_") or name not in self.__dict__.get("frames", {}):
+            raise AttributeError(name)
+        return self.frames[name]
