@@ -264,6 +264,11 @@ def order_resolution(parsed: DataFrame, users: DataFrame, restaurants: DataFrame
     return o.withColumn("reason", reason).drop("_r", "_u", "_t")
 
 
+def blocker_seq(resolved: DataFrame) -> int | None:
+    """Staged id of the first order that does not resolve (a scalar), or None."""
+    return resolved.where(F.col("reason").isNotNull()).agg(F.min("staged_id")).first()[0]
+
+
 def known_orders(staged: DataFrame, users: DataFrame, restaurants: DataFrame, timestamps: DataFrame) -> DataFrame:
     """Every staged order that resolves: the state dm_orders reaches once nothing blocks."""
     r = order_resolution(parse_staged_orders(staged), users, restaurants, timestamps)
@@ -286,7 +291,7 @@ def load_orders(
         table = table.select(*S.DM_ORDERS)
     else:
         status = rows.groupBy("order_key").agg(F.max_by("order_status", "staged_id").alias("order_status"))
-        refreshed = upsert(target.select(*S.DM_ORDERS), status, ["order_key"])
+        refreshed = update_from(target.select(*S.DM_ORDERS), status, ["order_key"], ["order_status"])
         new = next_ids(insert_missing(target, rows, ["order_key"], seq=["staged_id"]), target, ["staged_id"])
         table = refreshed.unionByName(new.select(*S.DM_ORDERS))
     rejects = _rejects(blocking, "dm_orders", "object_id", F.concat(F.col("reason"), F.lit("; held with all later orders")))
@@ -307,7 +312,7 @@ def load_couriers(courier_feed: DataFrame, target: DataFrame | None = None) -> L
     if target is None:
         table = next_ids(per, None, ["_f1", "_f2", "courier_id"]).select(*S.DM_COURIERS)
     else:
-        refreshed = upsert(target.select(*S.DM_COURIERS), per.select("courier_id", "courier_name"), ["courier_id"])
+        refreshed = update_from(target.select(*S.DM_COURIERS), per, ["courier_id"], ["courier_name"])
         new = next_ids(insert_missing(target, per, ["courier_id"]), target, ["_f1", "_f2", "courier_id"])
         table = refreshed.unionByName(new.select(*S.DM_COURIERS))
     empty = courier_feed.sparkSession.createDataFrame([], "table string, record string, reason string")
@@ -358,8 +363,7 @@ def load_product_sales(
     if target is None:
         table = next_ids(last, None, ["_e", "_p"]).select(*S.FCT_PRODUCT_SALES)
     else:
-        refreshed = upsert(target.select(*S.FCT_PRODUCT_SALES), last.select("order_key", "product_id", *value_cols),
-                           ["order_key", "product_id"])
+        refreshed = update_from(target.select(*S.FCT_PRODUCT_SALES), last, ["order_key", "product_id"], value_cols)
         new = next_ids(insert_missing(target, last, ["order_key", "product_id"]), target, ["_e", "_p"])
         table = refreshed.unionByName(new.select(*S.FCT_PRODUCT_SALES))
     accepted = ev.where(F.col("status") == "accepted")
@@ -368,13 +372,19 @@ def load_product_sales(
 
 
 def classify_deliveries(delivery_feed: DataFrame, orders: DataFrame, couriers: DataFrame) -> DataFrame:
-    """Every fetch run staged (one record per delivery per run), parsed and classified:
-    ``status`` is 'unknown_order', else 'unknown_courier', else 'accepted'; ``run_failed`` marks
-    runs where an accepted record breaks the fact's constraints (explicit null tip, rate outside
-    1-5), which fail as a whole."""
+    """Every fetch run staged (one record per delivery per run), parsed and classified; see
+    ``classify_records``."""
     runs = staged_runs(delivery_feed, "delivery_id")
+    return classify_records(runs.select("fetch_ts", "staged_pos", "delivery_id", "body"), orders, couriers)
+
+
+def classify_records(recs: DataFrame, orders: DataFrame, couriers: DataFrame) -> DataFrame:
+    """Staged delivery records ``(fetch_ts, staged_pos, delivery_id, body)`` parsed and classified:
+    ``status`` is 'unknown_order', else 'unknown_courier', else 'accepted'; ``run_failed`` marks
+    runs where an accepted record breaks the fact's constraints (explicit null tip, rate missing
+    or outside 1-5), which fail as a whole."""
     f = delivery_fields("body")
-    recs = runs.select("fetch_ts", "staged_pos", "delivery_id", "body",
+    recs = recs.select("fetch_ts", "staged_pos", "delivery_id", "body",
                        *[v.alias(k) for k, v in f.items() if k != "delivery_id"])
     recs = known(recs, "order_id", orders, "order_key", "_o")
     recs = known(recs, "courier_id", couriers, "courier_id", "_c")

@@ -18,7 +18,7 @@ from tallyhouse.functions.extjson import normalize_extended_json, parse
 from tallyhouse.functions.timefmt import ntz_literal, within_lookback
 from tallyhouse.operators.cursor import NO_CURSOR
 from tallyhouse.operators.keys import assign_dense_ids, next_ids
-from tallyhouse.operators.merge import append_unique, insert_missing, upsert
+from tallyhouse.operators.merge import append_unique, insert_missing, update_from, upsert
 
 DOC_ORDER = ["update_ts", "object_id", "doc"]
 
@@ -75,7 +75,7 @@ def stage_documents(
     folded = _fold_versions(cand)
     if staged is None:
         return assign_dense_ids(folded, ["update_ts", "object_id"]).select("object_id", "object_value", "update_ts", "id")
-    refreshed = upsert(staged, folded.select("object_id", "object_value"), ["object_id"])
+    refreshed = update_from(staged, folded, ["object_id"], ["object_value"])
     new = insert_missing(staged, folded, ["object_id"])
     new = next_ids(new, staged, ["update_ts", "object_id"])
     return refreshed.unionByName(new.select(*refreshed.columns))
@@ -96,7 +96,7 @@ def replay_daily_staging(
     run keeps its ``cap`` oldest candidates. Per document: the payload of the last version applied
     (by run, then order within the run), and the update_ts and run of its first application."""
     cand = docs.select("object_id", "update_ts", "doc").distinct()
-    start = F.date_trunc("day", F.col("update_ts"))
+    start = F.to_date("update_ts").cast("timestamp_ntz")
     first = F.when(F.col("update_ts") == start, start).otherwise(start + F.expr("INTERVAL 1 DAY"))
     runs = F.sequence(first, first + F.make_dt_interval(F.lit(days - 1)), F.expr("INTERVAL 1 DAY"))
     lo, hi = ntz_literal(first_run), ntz_literal(last_run)

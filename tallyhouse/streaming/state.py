@@ -1,0 +1,48 @@
+"""Versioned table state for ``foreachBatch`` jobs.
+
+Each micro-batch that changes a table writes a complete new version under
+``<root>/<table>/batch=<id>`` and then records ``(batch_id, version)`` in ``<root>/_log``. The
+current state for batch ``k`` is the version logged by the largest batch id below ``k``. A
+batch replayed after a crash rewrites the same paths, so replays change nothing; a batch that
+fails a check logs the previous version and writes no data. State never passes through the
+driver: only the small log is read there.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+
+class BatchState:
+    def __init__(self, spark: SparkSession, root: str):
+        self.spark = spark
+        self.root = root.rstrip("/")
+
+    def _log(self) -> DataFrame | None:
+        try:
+            return self.spark.read.parquet(f"{self.root}/_log")
+        except Exception:  # no batch has been logged yet
+            return None
+
+    def version_before(self, batch_id: int) -> int | None:
+        log = self._log()
+        if log is None:
+            return None
+        row = log.where(F.col("batch_id") < batch_id).orderBy(F.col("batch_id").desc()).select("version").first()
+        return None if row is None else row["version"]
+
+    def read(self, table: str, version: int | None) -> DataFrame | None:
+        if version is None:
+            return None
+        return self.spark.read.parquet(f"{self.root}/{table}/batch={version}")
+
+    def write(self, table: str, df: DataFrame, batch_id: int) -> None:
+        df.write.mode("overwrite").parquet(f"{self.root}/{table}/batch={batch_id}")
+
+    def commit(self, batch_id: int, version: int | None) -> None:
+        row = self.spark.createDataFrame([(batch_id, version)], "batch_id long, version long")
+        row.write.mode("overwrite").parquet(f"{self.root}/_log/batch={batch_id}")
+
+    def latest(self, table: str) -> DataFrame | None:
+        return self.read(table, self.version_before(2**62))
