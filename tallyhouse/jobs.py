@@ -6,6 +6,8 @@ that a run fixes (an instant, a cut, a cursor) are keyword arguments with the bu
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -119,6 +121,31 @@ def orders_with_courier(spark: SparkSession, base: str) -> DataFrame:
     return _wh(spark, base).order_couriers
 
 
+def _run_folder(spark: SparkSession, name: str) -> str:
+    """A new folder for one refresh under the cluster's shared ``spark.checkpoint.dir``."""
+    root = spark.sparkContext.getCheckpointDir()
+    if not root:
+        raise RuntimeError("spark.checkpoint.dir is not set; refresh jobs write their tables under it")
+    return f"{root.rstrip('/')}/{name}-{uuid.uuid4().hex}"
+
+
+def warehouse_end_to_end(spark: SparkSession, base: str, out_dir: str | None = None) -> DataFrame:
+    """Load every source through staging and the detail layer into both marts; returns row counts."""
+    return _wh(spark, base).write_all(out_dir or _run_folder(spark, "warehouse"))
+
+
+def detail_layer_refresh(spark: SparkSession, base: str, out_dir: str | None = None) -> DataFrame:
+    """Load the five dimensions and the sales fact from staging, timestamps before orders."""
+    wh = _wh(spark, base)
+    return wh.write(out_dir or _run_folder(spark, "detail"), {**wh.staging_tables(), **wh.detail_tables()})
+
+
+def courier_layer_refresh(spark: SparkSession, base: str, out_dir: str | None = None) -> DataFrame:
+    """Stage the courier and delivery fetches, load dm_couriers and fct_deliveries, set couriers on orders."""
+    wh = _wh(spark, base)
+    return wh.write(out_dir or _run_folder(spark, "couriers"), wh.courier_tables(), with_cursors=False)
+
+
 def rejected_rows_report(spark: SparkSession, base: str) -> DataFrame:
     """Every row held, skipped or quarantined by any detail loader, with table and reason."""
     return _wh(spark, base).rejects()

@@ -162,43 +162,68 @@ class Warehouse:
             out = out.unionByName(ld.rejects)
         return out
 
-    def write_all(self, out_dir: str) -> DataFrame:
-        """Write staging, detail and mart tables under ``out_dir``, cursors last; returns one row
-        per table with its row count, read back from what was written."""
-        spark = self.src.spark
-        root = out_dir.rstrip("/")
-        orders = D.set_order_couriers(self.dm_orders.table, self.order_couriers)
-        tables = {
+    def staging_tables(self) -> dict[str, DataFrame]:
+        return {
             "stg/ordersystem_users": self.staged_users,
             "stg/ordersystem_restaurants": self.staged_restaurants,
             "stg/ordersystem_orders": self.staged_orders,
             "stg/bonussystem_ranks": ST.stage_ranks(self.src.bonus_ranks),
             "stg/bonussystem_users": ST.stage_bonus_users(self.src.bonus_users),
             "stg/bonussystem_events": self.staged_events,
-            "stg/api_couriers": ST.stage_api_run(self.src.courier_feed, "_id"),
-            "stg/api_deliveries": ST.stage_api_run(self.src.delivery_feed, "delivery_id"),
+        }
+
+    def detail_tables(self) -> dict[str, DataFrame]:
+        """The five dimensions and the sales fact, timestamps before orders."""
+        return {
             "dds/dm_users": self.dm_users.table,
             "dds/dm_restaurants": self.dm_restaurants.table,
             "dds/dm_products": self.dm_products.table,
             "dds/dm_timestamps": self.dm_timestamps.table,
-            "dds/dm_orders": orders,
-            "dds/dm_couriers": self.dm_couriers.table,
+            "dds/dm_orders": self.dm_orders.table,
             "dds/fct_product_sales": self.sales.table,
+        }
+
+    def courier_tables(self) -> dict[str, DataFrame]:
+        """Courier staging, dimension and delivery fact, and the orders with their couriers."""
+        return {
+            "stg/api_couriers": ST.stage_api_run(self.src.courier_feed, "_id"),
+            "stg/api_deliveries": ST.stage_api_run(self.src.delivery_feed, "delivery_id"),
+            "dds/dm_couriers": self.dm_couriers.table,
             "dds/fct_deliveries": self.deliveries.table,
-            "dds/rejected_rows": self.rejects(),
-            "cdm/dm_settlement_report": self.settlement(),
-            "cdm/dm_courier_ledger": self.ledger(),
+            "dds/dm_orders": D.set_order_couriers(self.dm_orders.table, self.order_couriers),
         }
+
+    def mart_tables(self) -> dict[str, DataFrame]:
+        return {"cdm/dm_settlement_report": self.settlement(), "cdm/dm_courier_ledger": self.ledger()}
+
+    def cursors(self) -> DataFrame:
+        loads = {"dm_users": self.dm_users, "dm_restaurants": self.dm_restaurants, "dm_products": self.dm_products,
+                 "dm_timestamps": self.dm_timestamps, "dm_orders": self.dm_orders, "fct_product_sales": self.sales}
+        out = None
+        for key, ld in loads.items():
+            row = ld.cursor.select(F.lit(key).alias("workflow_key"), "last_id")
+            out = row if out is None else out.unionByName(row)
+        return out
+
+    def write(self, out_dir: str, tables: dict[str, DataFrame], with_cursors: bool = True) -> DataFrame:
+        """Write ``tables`` under ``out_dir`` (each to its own new path), the rejected rows, and the
+        cursors last, so a crash before the cursors leaves the previous cursors in charge. Returns
+        one row per table with the row count read back from what was written."""
+        spark = self.src.spark
+        root = out_dir.rstrip("/")
+        tables = dict(tables)
+        if with_cursors:
+            tables["dds/rejected_rows"] = self.rejects()
         for name, df in tables.items():
             df.write.mode("overwrite").parquet(f"{root}/{name}")
-        cursors = (
-            self.dm_users.cursor.select(F.lit("dm_users").alias("workflow_key"), "last_id")
-            .unionByName(self.dm_restaurants.cursor.select(F.lit("dm_restaurants").alias("workflow_key"), "last_id"))
-            .unionByName(self.dm_products.cursor.select(F.lit("dm_products").alias("workflow_key"), "last_id"))
-            .unionByName(self.dm_timestamps.cursor.select(F.lit("dm_timestamps").alias("workflow_key"), "last_id"))
-            .unionByName(self.dm_orders.cursor.select(F.lit("dm_orders").alias("workflow_key"), "last_id"))
-            .unionByName(self.sales.cursor.select(F.lit("fct_product_sales").alias("workflow_key"), "last_id"))
-        )
-        cursors.write.mode("overwrite").parquet(f"{root}/dds/srv_wf_settings")
-        counts = [(name, spark.read.parquet(f"{root}/{name}").count()) for name in [*tables, "dds/srv_wf_settings"]]
+        names = list(tables)
+        if with_cursors:
+            self.cursors().write.mode("overwrite").parquet(f"{root}/dds/srv_wf_settings")
+            names.append("dds/srv_wf_settings")
+        counts = [(n, spark.read.parquet(f"{root}/{n}").count()) for n in names]
         return spark.createDataFrame(counts, "table string, rows bigint")
+
+    def write_all(self, out_dir: str) -> DataFrame:
+        """Every source through staging and the detail layer into both marts, in dependency order."""
+        tables = {**self.staging_tables(), **self.detail_tables(), **self.courier_tables(), **self.mart_tables()}
+        return self.write(out_dir, tables)
