@@ -30,6 +30,22 @@ def normalize_extended_json(text: Column | str) -> Column:
     return F.regexp_replace(c, DATE_WRAPPER, '"$1 $2"')
 
 
+def unwrap_id(value: Column) -> Column:
+    """A field read as text that may hold ``{"$oid": x}``: x; any other text unchanged. Applied
+    to single fields, so loaders need not normalize whole documents to read a few ids."""
+    wrapped = F.from_json(value, "`$oid` string")["$oid"]
+    return F.when(value.startswith("{"), wrapped).otherwise(value)
+
+
+def unwrap_date(value: Column) -> Column:
+    """A field that may hold ``{"$date": t}``: t as 'yyyy-MM-dd HH:mm:ss' (fraction dropped);
+    any other text unchanged."""
+    inner = F.from_json(value, "`$date` string")["$date"]
+    shaped = F.regexp_extract(inner, r"^(\d{4}-\d{2}-\d{2})[T ](\d{2}:\d{2}:\d{2})(?:\.\d*)?(?:Z|[+-]00:?00)?$", 0)
+    text = F.concat(F.substring(inner, 1, 10), F.lit(" "), F.substring(inner, 12, 8))
+    return F.when(value.startswith("{"), F.when(shaped != "", text).otherwise(inner)).otherwise(value)
+
+
 def has_key(text: Column | str, key: str) -> Column:
     """True when the top-level JSON object holds ``key`` (even with a null value)."""
     c = F.col(text) if isinstance(text, str) else text

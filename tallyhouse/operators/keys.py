@@ -32,6 +32,8 @@ SAMPLE_PER_BUCKET = 64
 def _literal(value, dtype: T.DataType) -> Column:
     if value is None:
         return F.lit(None).cast(dtype)
+    if isinstance(dtype, T.StructType):
+        return F.struct(*[_literal(value[i], f.dataType).alias(f.name) for i, f in enumerate(dtype.fields)])
     if isinstance(dtype, T.TimestampNTZType):
         return F.lit(value.isoformat(sep=" ")).cast("timestamp_ntz")
     if isinstance(dtype, T.TimestampType):
@@ -43,6 +45,11 @@ def _literal(value, dtype: T.DataType) -> Column:
     return F.lit(value).cast(dtype)
 
 
+def literal_of(value, dtype: T.DataType) -> Column:
+    """A literal column of ``dtype`` holding ``value`` as collected from a DataFrame."""
+    return _literal(value, dtype)
+
+
 def _struct_after(cols: Sequence[str], schema: T.StructType, bound) -> Column:
     """Row's ordering tuple is strictly greater than ``bound`` (NULLs first, as in ``orderBy``)."""
     key = F.struct(*[F.col(c) for c in cols])

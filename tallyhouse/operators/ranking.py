@@ -15,14 +15,18 @@ from pyspark.sql import functions as F
 
 
 def _pick(df: DataFrame, keys: Sequence[str], order: Sequence[str], latest: bool) -> DataFrame:
-    keys = list(keys)
+    keys, order = list(keys), list(order)
     rest = [c for c in df.columns if c not in keys]
     if not rest:
         return df.select(*keys).distinct()
-    row = F.struct(*[F.col(c) for c in rest])
-    rank = F.struct(*[F.col(c) for c in order])
-    agg = F.max_by(row, rank) if latest else F.min_by(row, rank)
-    return df.groupBy(*keys).agg(agg.alias("_row")).select(*keys, "_row.*")
+    others = [c for c in rest if c not in order]
+    # One struct led by the ordering columns: max/min of it is the wanted row, and each value is
+    # carried once through the shuffle (max_by would carry the ordering columns twice).
+    row = F.struct(*[F.col(c).alias(f"_o{i}") for i, c in enumerate(order)], *[F.col(c) for c in others])
+    agg = F.max(row) if latest else F.min(row)
+    picked = df.groupBy(*keys).agg(agg.alias("_row"))
+    back = [F.col(f"_row._o{order.index(c)}").alias(c) if c in order else F.col(f"_row.{c}") for c in rest]
+    return picked.select(*keys, *back)
 
 
 def last_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:

@@ -16,6 +16,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.operators.keys import literal_of
+
 
 def lookup(df: DataFrame, dim: DataFrame, on: str, dim_key: str, take: dict[str, str]) -> DataFrame:
     """Left join ``df.on == dim.dim_key`` and take ``{dim column: output name}``."""
@@ -43,7 +45,8 @@ def accept_prefix(df: DataFrame, ok: Column, seq: str) -> tuple[DataFrame, DataF
     cut = blocker(df, ok, seq).first()["_block"]
     if cut is None:
         return df, df.where(F.lit(False))
-    return df.where(F.col(seq) < F.lit(cut)), df.where(F.col(seq) == F.lit(cut))
+    edge = literal_of(cut, df.schema[seq].dataType)
+    return df.where(F.col(seq) < edge), df.where(F.col(seq) == edge)
 
 
 def split_matched(df: DataFrame, reasons: Sequence[tuple[str, Column]]) -> tuple[DataFrame, DataFrame]:

@@ -16,9 +16,10 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegerType, LongType
 
 from tallyhouse import schemas as S
-from tallyhouse.functions.extjson import has_key, key_state, parse
+from tallyhouse.functions.extjson import has_key, key_state, parse, unwrap_date, unwrap_id
 from tallyhouse.functions.money import MONEY, amount
 from tallyhouse.functions.timefmt import calendar_parts, open_end, parse_flexible, parse_seconds
 from tallyhouse.operators.cursor import NO_CURSOR
@@ -47,6 +48,8 @@ def _rejects(df: DataFrame, table: str, record: str | Column, reason: str | Colu
 
 
 def _cursor(batch: DataFrame, col: str, previous: int) -> DataFrame:
+    if not isinstance(batch.schema[col].dataType, (LongType, IntegerType)):
+        return batch.agg(F.max(col).cast("string").alias("last_id"))
     return batch.agg(F.coalesce(F.max(col), F.lit(previous)).cast("long").alias("last_id"))
 
 
@@ -58,6 +61,8 @@ def _union(parts: list[DataFrame]) -> DataFrame:
 
 
 def _above(staged: DataFrame, cursor: int) -> DataFrame:
+    if cursor == NO_CURSOR:
+        return staged
     return staged.where(F.col("id") > F.lit(cursor))
 
 
@@ -65,33 +70,34 @@ def _above(staged: DataFrame, cursor: int) -> DataFrame:
 
 def parse_staged_users(staged: DataFrame) -> DataFrame:
     p = parse("object_value", S.USER_DOC)
-    return staged.select(F.col("id").alias("staged_id"), "object_id", p["_id"].alias("_id"),
+    return staged.select(F.col("id").alias("staged_id"), "object_id", unwrap_id(p["_id"]).alias("_id"),
                          p["name"].alias("name"), p["login"].alias("login"))
 
 
 def parse_staged_restaurants(staged: DataFrame) -> DataFrame:
     p = parse("object_value", S.RESTAURANT_DOC)
-    return staged.select(F.col("id").alias("staged_id"), "object_id", p["_id"].alias("_id"),
-                         p["name"].alias("name"), p["update_ts"].alias("doc_update_ts"),
-                         parse_seconds(p["update_ts"]).alias("active_from"), p["menu"].alias("menu"))
+    menu = F.transform(p["menu"], lambda m: m.withField("_id", unwrap_id(m["_id"])))
+    return staged.select(F.col("id").alias("staged_id"), "object_id", unwrap_id(p["_id"]).alias("_id"),
+                         p["name"].alias("name"), unwrap_date(p["update_ts"]).alias("doc_update_ts"),
+                         parse_seconds(unwrap_date(p["update_ts"])).alias("active_from"), menu.alias("menu"))
 
 
-def parse_order_payload(text: Column) -> dict[str, Column]:
-    p = parse(text, S.ORDER_DOC)
+def parse_order_payload(text: Column, full: bool = True) -> dict[str, Column]:
+    p = parse(text, S.ORDER_DOC if full else S.ORDER_KEYS)
+    date = unwrap_date(p["date"])
     return {
-        "order_key": p["_id"],
+        "order_key": unwrap_id(p["_id"]),
         "order_status": p["final_status"],
-        "restaurant_id": p["restaurant"]["id"],
-        "user_id": p["user"]["id"],
-        "ts": parse_seconds(p["date"]),
-        "raw_date": p["date"],
-        "cost": amount(p["cost"]),
-        "items": F.size(p["order_items"]),
+        "restaurant_id": unwrap_id(p["restaurant"]["id"]),
+        "user_id": unwrap_id(p["user"]["id"]),
+        "ts": parse_seconds(date),
+        "raw_date": date,
+        **({"cost": amount(p["cost"]), "items": F.size(p["order_items"])} if full else {}),
     }
 
 
 def parse_staged_orders(staged: DataFrame) -> DataFrame:
-    p = parse_order_payload(F.col("object_value"))
+    p = parse_order_payload(F.col("object_value"), full=False)
     return staged.select(F.col("id").alias("staged_id"), "object_id",
                          F.coalesce(p["order_key"], F.col("object_id")).alias("order_key"),
                          p["order_status"].alias("order_status"), p["restaurant_id"].alias("restaurant_id"),

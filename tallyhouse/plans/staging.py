@@ -47,13 +47,14 @@ def recent_documents(docs: DataFrame, as_of: str, days: int = LOOKBACK_DAYS, k:
     return top.select(F.row_number().over(w).cast("int").alias("position"), "object_id", "update_ts", "doc")
 
 
-def _fold_versions(applied: DataFrame) -> DataFrame:
-    """Per document id: update_ts of its first applied version and the normalized latest payload."""
-    rank = F.struct("update_ts", "doc")
+def _fold_versions(applied: DataFrame, normalize: bool = True) -> DataFrame:
+    """Per document id: update_ts of its first applied version and the latest payload,
+    normalized to plain JSON unless ``normalize`` is False."""
+    value = normalize_extended_json("_last.doc") if normalize else F.col("_last.doc")
     return applied.groupBy("object_id").agg(
         F.min("update_ts").alias("update_ts"),
-        F.max_by("doc", rank).alias("doc"),
-    ).select("object_id", normalize_extended_json("doc").alias("object_value"), "update_ts")
+        F.max(F.struct("update_ts", "doc")).alias("_last"),
+    ).select("object_id", value.alias("object_value"), "update_ts")
 
 
 def stage_documents(
@@ -62,17 +63,25 @@ def stage_documents(
     as_of: str | None = None,
     days: int = LOOKBACK_DAYS,
     cap: int | None = DOCUMENT_CAP,
+    numbered: bool = True,
 ) -> DataFrame:
     """Apply one staging run to the envelope table and return the new table.
 
     Candidates are the versions in the look-back window (exact repeats once), the ``cap`` oldest
     by (update_ts, object_id, doc). A new document id gets the next id in order of first
     application; a known one replaces only ``object_value`` and keeps ``update_ts`` and ``id``.
-    ``as_of=None`` and ``cap=None`` stage every version."""
+    ``as_of=None`` and ``cap=None`` stage every version.
+
+    ``numbered=False`` (only over an empty table) gives each row its arrival key
+    ``struct(update_ts, object_id)`` as ``id`` instead of a dense number: the same order, with no
+    numbering pass, for loaders that only need staging order. Its ``object_value`` is the latest
+    payload as received: the detail loaders unwrap the few fields they read themselves."""
     cand = document_candidates(docs, as_of, days)
     if cap is not None:
         cand = cand.distinct().orderBy(*DOC_ORDER).limit(cap)
-    folded = _fold_versions(cand)
+    folded = _fold_versions(cand, normalize=numbered or staged is not None)
+    if staged is None and not numbered:
+        return folded.select("object_id", "object_value", "update_ts", F.struct("update_ts", "object_id").alias("id"))
     if staged is None:
         return assign_dense_ids(folded, ["update_ts", "object_id"]).select("object_id", "object_value", "update_ts", "id")
     refreshed = update_from(staged, folded, ["object_id"], ["object_value"])

@@ -24,8 +24,20 @@ class Warehouse:
         self.src = sources
         self.as_of, self.days, self.cap = as_of, days, cap
 
+    def _keep(self, df: DataFrame) -> DataFrame:
+        """Materialize a table that several later steps read, cutting its lineage with a reliable
+        checkpoint in the session's ``spark.checkpoint.dir`` (a shared folder on a cluster). A lost
+        executor then re-reads the checkpoint instead of re-parsing every document."""
+        if self.src.spark.sparkContext.getCheckpointDir():
+            return df.checkpoint()
+        return df
+
     # ----------------------------------------------------------------- staging
     def _stage(self, docs: DataFrame) -> DataFrame:
+        """Staged envelope keyed by arrival order for the detail loaders (see ``numbered``)."""
+        return ST.stage_documents(docs, None, self.as_of, self.days, self.cap, numbered=False)
+
+    def _stage_numbered(self, docs: DataFrame) -> DataFrame:
         return ST.stage_documents(docs, None, self.as_of, self.days, self.cap)
 
     @cached_property
@@ -164,9 +176,9 @@ class Warehouse:
 
     def staging_tables(self) -> dict[str, DataFrame]:
         return {
-            "stg/ordersystem_users": self.staged_users,
-            "stg/ordersystem_restaurants": self.staged_restaurants,
-            "stg/ordersystem_orders": self.staged_orders,
+            "stg/ordersystem_users": self._stage_numbered(self.src.user_docs),
+            "stg/ordersystem_restaurants": self._stage_numbered(self.src.restaurant_docs),
+            "stg/ordersystem_orders": self._stage_numbered(self.src.order_docs),
             "stg/bonussystem_ranks": ST.stage_ranks(self.src.bonus_ranks),
             "stg/bonussystem_users": ST.stage_bonus_users(self.src.bonus_users),
             "stg/bonussystem_events": self.staged_events,

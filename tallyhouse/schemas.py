@@ -15,6 +15,11 @@ ORDER_DOC = (
     "user struct<id: string>, cost string, update_ts string, "
     "order_items array<struct<id: string, name: string, price: string, quantity: string>>"
 )
+# The fields of an order that the detail layer reads.
+ORDER_KEYS = (
+    "_id string, date string, final_status string, restaurant struct<id: string>, "
+    "user struct<id: string>"
+)
 PAYMENT_EVENT = (
     "user_id string, order_id string, order_date string, "
     "product_payments array<struct<product_id: string, product_name: string, price: string, "
