@@ -8,6 +8,7 @@ courier side. ``write_all`` stores every table under a folder, cursors last.
 
 from __future__ import annotations
 
+import uuid
 from functools import cached_property
 
 from pyspark.sql import DataFrame
@@ -23,14 +24,21 @@ class Warehouse:
     def __init__(self, sources: Sources, as_of: str | None = None, days: int = ST.LOOKBACK_DAYS, cap: int | None = None):
         self.src = sources
         self.as_of, self.days, self.cap = as_of, days, cap
-
-    def _keep(self, df: DataFrame) -> DataFrame:
-        """Materialize a table that several later steps read, cutting its lineage with a reliable
-        checkpoint in the session's ``spark.checkpoint.dir`` (a shared folder on a cluster). A lost
-        executor then re-reads the checkpoint instead of re-parsing every document."""
-        if self.src.spark.sparkContext.getCheckpointDir():
-            return df.checkpoint()
-        return df
+        self._run_dir: str | None = None
+
+    def _keep(self, df: DataFrame, name: str) -> DataFrame:
+        """Write an intermediate that several later steps read as a Parquet table under the
+        session's ``spark.checkpoint.dir`` (a shared folder on a cluster) and read it back. This
+        cuts the lineage, so later steps and a lost executor re-read the table instead of
+        re-parsing every document. Without a checkpoint folder the plan stays lazy."""
+        root = self.src.spark.sparkContext.getCheckpointDir()
+        if not root:
+            return df
+        if self._run_dir is None:
+            self._run_dir = f"{root.rstrip('/')}/warehouse-{uuid.uuid4().hex}"
+        path = f"{self._run_dir}/{name}"
+        df.write.parquet(path)
+        return self.src.spark.read.parquet(path)
 
     # ----------------------------------------------------------------- staging
     def _stage(self, docs: DataFrame) -> DataFrame:
@@ -46,11 +54,11 @@ class Warehouse:
 
     @cached_property
     def staged_restaurants(self) -> DataFrame:
-        return self._stage(self.src.restaurant_docs)
+        return self._keep(self._stage(self.src.restaurant_docs), "staged_restaurants")
 
     @cached_property
     def staged_orders(self) -> DataFrame:
-        return self._stage(self.src.order_docs)
+        return self._keep(self._stage(self.src.order_docs), "staged_orders")
 
     @cached_property
     def staged_events(self) -> DataFrame:
@@ -59,23 +67,25 @@ class Warehouse:
     # ----------------------------------------------------------------- keys the lookups resolve against
     @cached_property
     def user_keys(self) -> DataFrame:
-        return D.first_per_key(D.user_rows(self.staged_users)[0], ["user_id"], ["staged_id"])
+        return self._keep(D.first_per_key(D.user_rows(self.staged_users)[0], ["user_id"], ["staged_id"]), "user_keys")
 
     @cached_property
     def restaurant_keys(self) -> DataFrame:
-        return D.first_per_key(D.restaurant_rows(self.staged_restaurants)[0], ["restaurant_id"], ["staged_id"])
+        return self._keep(D.first_per_key(D.restaurant_rows(self.staged_restaurants)[0], ["restaurant_id"], ["staged_id"]),
+                          "restaurant_keys")
 
     @cached_property
     def timestamp_keys(self) -> DataFrame:
-        return D.timestamp_rows(self.staged_orders)[0]
+        return self._keep(D.timestamp_rows(self.staged_orders)[0], "timestamp_keys")
 
     @cached_property
     def product_keys(self) -> DataFrame:
-        return D.product_rows(self.staged_restaurants, self.restaurant_keys)[0]
+        return self._keep(D.product_rows(self.staged_restaurants, self.restaurant_keys)[0], "product_keys")
 
     @cached_property
     def known_orders(self) -> DataFrame:
-        return D.known_orders(self.staged_orders, self.user_keys, self.restaurant_keys, self.timestamp_keys)
+        return self._keep(D.known_orders(self.staged_orders, self.user_keys, self.restaurant_keys, self.timestamp_keys),
+                          "known_orders")
 
     @cached_property
     def courier_keys(self) -> DataFrame:
@@ -122,7 +132,8 @@ class Warehouse:
 
     @cached_property
     def classified_deliveries(self) -> DataFrame:
-        return D.classify_deliveries(self.src.delivery_feed, self.known_orders, self.courier_keys)
+        return self._keep(D.classify_deliveries(self.src.delivery_feed, self.known_orders, self.courier_keys),
+                          "classified_deliveries")
 
     @cached_property
     def deliveries(self) -> D.Load:
