@@ -275,10 +275,23 @@ def blocker_seq(resolved: DataFrame) -> int | None:
     return resolved.where(F.col("reason").isNotNull()).agg(F.min("staged_id")).first()[0]
 
 
+def one_per_order(orders: DataFrame) -> DataFrame:
+    """One row per order key when several staged documents name the same key: the first staged
+    one gives the row, as dm_orders inserts it, and the last gives the status, as a re-staged
+    order updates only its status. Two partial aggregates, no sort of the orders."""
+    cols = [c for c in orders.columns if c not in ("order_key", "order_status")]
+    return orders.groupBy("order_key").agg(
+        F.min_by(F.struct(*cols), "staged_id").alias("_first"),
+        F.max_by("order_status", "staged_id").alias("order_status"),
+    ).select("order_key", "order_status", "_first.*").select(*orders.columns)
+
+
 def known_orders(staged: DataFrame, users: DataFrame, restaurants: DataFrame, timestamps: DataFrame) -> DataFrame:
-    """Every staged order that resolves: the state dm_orders reaches once nothing blocks."""
+    """Every staged order that resolves, one per order key: the state dm_orders reaches once
+    nothing blocks."""
     r = order_resolution(parse_staged_orders(staged), users, restaurants, timestamps)
-    return r.where(F.col("reason").isNull()).select("staged_id", "order_key", "order_status", "restaurant_id", "user_id", "ts")
+    valid = r.where(F.col("reason").isNull()).select("staged_id", "order_key", "order_status", "restaurant_id", "user_id", "ts")
+    return one_per_order(valid)
 
 
 def load_orders(
@@ -293,8 +306,7 @@ def load_orders(
     rows = accepted.select("staged_id", "order_key", "order_status", "restaurant_id", "user_id", "ts",
                            F.lit(None).cast("string").alias("courier_id"))
     if target is None:
-        table = next_ids(insert_missing(None, rows, ["order_key"], seq=["staged_id"]), None, ["staged_id"])
-        table = table.select(*S.DM_ORDERS)
+        table = next_ids(one_per_order(rows), None, ["staged_id"]).select(*S.DM_ORDERS)
     else:
         status = rows.groupBy("order_key").agg(F.max_by("order_status", "staged_id").alias("order_status"))
         refreshed = update_from(target.select(*S.DM_ORDERS), status, ["order_key"], ["order_status"])

@@ -60,6 +60,19 @@ class Warehouse:
     def staged_orders(self) -> DataFrame:
         return self._keep(self._stage(self.src.order_docs), "staged_orders")
 
+    @cached_property
+    def numbered_users(self) -> DataFrame:
+        """Staged users with dense ids, as stored in staging and loaded into dm_users."""
+        return self._keep(self._stage_numbered(self.src.user_docs), "numbered_users")
+
+    @cached_property
+    def numbered_restaurants(self) -> DataFrame:
+        return self._keep(self._stage_numbered(self.src.restaurant_docs), "numbered_restaurants")
+
+    @cached_property
+    def numbered_orders(self) -> DataFrame:
+        return self._keep(self._stage_numbered(self.src.order_docs), "numbered_orders")
+
     @cached_property
     def staged_events(self) -> DataFrame:
         return self.src.bonus_outbox.select("id", "event_ts", "event_type", "event_value")
@@ -95,23 +108,23 @@ class Warehouse:
     # ----------------------------------------------------------------- detail layer
     @cached_property
     def dm_users(self) -> D.Load:
-        return D.load_users(self.staged_users)
+        return D.load_users(self.numbered_users)
 
     @cached_property
     def dm_restaurants(self) -> D.Load:
-        return D.load_restaurants(self.staged_restaurants)
+        return D.load_restaurants(self.numbered_restaurants)
 
     @cached_property
     def dm_products(self) -> D.Load:
-        return D.load_products(self.staged_restaurants, self.restaurant_keys)
+        return D.load_products(self.numbered_restaurants, self.restaurant_keys)
 
     @cached_property
     def dm_timestamps(self) -> D.Load:
-        return D.load_timestamps(self.staged_orders)
+        return D.load_timestamps(self.numbered_orders)
 
     @cached_property
     def dm_orders(self) -> D.Load:
-        return D.load_orders(self.staged_orders, self.user_keys, self.restaurant_keys, self.timestamp_keys)
+        return D.load_orders(self.numbered_orders, self.user_keys, self.restaurant_keys, self.timestamp_keys)
 
     @cached_property
     def dm_couriers(self) -> D.Load:
@@ -187,9 +200,9 @@ class Warehouse:
 
     def staging_tables(self) -> dict[str, DataFrame]:
         return {
-            "stg/ordersystem_users": self._stage_numbered(self.src.user_docs),
-            "stg/ordersystem_restaurants": self._stage_numbered(self.src.restaurant_docs),
-            "stg/ordersystem_orders": self._stage_numbered(self.src.order_docs),
+            "stg/ordersystem_users": self.numbered_users,
+            "stg/ordersystem_restaurants": self.numbered_restaurants,
+            "stg/ordersystem_orders": self.numbered_orders,
             "stg/bonussystem_ranks": ST.stage_ranks(self.src.bonus_ranks),
             "stg/bonussystem_users": ST.stage_bonus_users(self.src.bonus_users),
             "stg/bonussystem_events": self.staged_events,
