@@ -50,7 +50,7 @@ class Warehouse:
 
     @cached_property
     def staged_users(self) -> DataFrame:
-        return self._stage(self.src.user_docs)
+        return self._keep(self._stage(self.src.user_docs), "staged_users")
 
     @cached_property
     def staged_restaurants(self) -> DataFrame:
@@ -80,20 +80,19 @@ class Warehouse:
     # ----------------------------------------------------------------- keys the lookups resolve against
     @cached_property
     def user_keys(self) -> DataFrame:
-        return self._keep(D.first_per_key(D.user_rows(self.staged_users)[0], ["user_id"], ["staged_id"]), "user_keys")
+        return D.first_per_key(D.user_rows(self.staged_users)[0], ["user_id"], ["staged_id"])
 
     @cached_property
     def restaurant_keys(self) -> DataFrame:
-        return self._keep(D.first_per_key(D.restaurant_rows(self.staged_restaurants)[0], ["restaurant_id"], ["staged_id"]),
-                          "restaurant_keys")
+        return D.first_per_key(D.restaurant_rows(self.staged_restaurants)[0], ["restaurant_id"], ["staged_id"])
 
     @cached_property
     def timestamp_keys(self) -> DataFrame:
-        return self._keep(D.timestamp_rows(self.staged_orders)[0], "timestamp_keys")
+        return D.timestamp_rows(self.staged_orders)[0]
 
     @cached_property
     def product_keys(self) -> DataFrame:
-        return self._keep(D.product_rows(self.staged_restaurants, self.restaurant_keys)[0], "product_keys")
+        return D.product_rows(self.staged_restaurants, self.restaurant_keys)[0]
 
     @cached_property
     def known_orders(self) -> DataFrame:
