@@ -102,17 +102,30 @@ def replay_daily_staging(
 
     A version falls in the windows of at most ``days`` runs (the midnights in
     ``[update_ts, update_ts + days)``), so each row fans out to a bounded number of runs. Each
-    run keeps its ``cap`` oldest candidates. Per document: the payload of the last version applied
-    (by run, then order within the run), and the update_ts and run of its first application."""
+    run keeps its ``cap`` oldest candidates. To find them without sorting a run's whole window in
+    one task, candidates are counted per (run, hour); that table has at most
+    runs x (days x 24 + 1) rows, fixed by the parameters, so it is broadcast. Hours wholly inside
+    the cap are kept as they are, and only the one hour per run that crosses the cap is ranked.
+    Per document: the payload of the last version applied (by run, then order within the run),
+    and the update_ts and run of its first application."""
     cand = docs.select("object_id", "update_ts", "doc").distinct()
     start = F.to_date("update_ts").cast("timestamp_ntz")
     first = F.when(F.col("update_ts") == start, start).otherwise(start + F.expr("INTERVAL 1 DAY"))
     runs = F.sequence(first, first + F.make_dt_interval(F.lit(days - 1)), F.expr("INTERVAL 1 DAY"))
     lo, hi = ntz_literal(first_run), ntz_literal(last_run)
-    fanned = cand.withColumn("run", F.explode(runs)).where((F.col("run") >= lo) & (F.col("run") <= hi))
-    w = Window.partitionBy("run").orderBy(*DOC_ORDER)
-    applied = fanned.withColumn("_pos", F.row_number().over(w)).where(F.col("_pos") <= cap)
-    order = F.struct("run", "_pos")
+    fanned = (cand.withColumn("run", F.explode(runs)).where((F.col("run") >= lo) & (F.col("run") <= hi))
+              .withColumn("hour", F.unix_date(F.to_date("update_ts")) * 24 + F.hour("update_ts")))
+    per_hour = fanned.groupBy("run", "hour").agg(F.count(F.lit(1)).alias("n"))
+    before = F.sum("n").over(Window.partitionBy("run").orderBy("hour").rowsBetween(Window.unboundedPreceding, -1))
+    per_hour = per_hour.select("run", "hour", "n", F.coalesce(before, F.lit(0)).alias("before")) \
+        .where(F.col("before") < F.lit(cap))
+    tagged = fanned.join(F.broadcast(per_hour), ["run", "hour"])
+    whole = tagged.where(F.col("before") + F.col("n") <= F.lit(cap))
+    crossing = tagged.where(F.col("before") + F.col("n") > F.lit(cap))
+    w = Window.partitionBy("run", "hour").orderBy(*DOC_ORDER)
+    ranked = crossing.withColumn("_pos", F.row_number().over(w)).where(F.col("before") + F.col("_pos") <= F.lit(cap))
+    applied = whole.unionByName(ranked.drop("_pos"))
+    order = F.struct("run", "update_ts", "object_id", "doc")
     return applied.groupBy("object_id").agg(
         F.max_by("doc", order).alias("doc"),
         F.min_by(F.struct("update_ts", "run"), order).alias("_first"),

@@ -93,3 +93,25 @@ def test_outbox_stream_with_restarts_equals_input(spark):
         SJ.ingest_outbox(spark, f"{root}/source/chunk=*/*.parquet", f"{root}/sink", f"{root}/ckpt", 1).awaitTermination()
     out = spark.read.parquet(f"{root}/sink")
     assert sorted(r.id for r in out.collect()) == list(range(1, 31))
+
+
+def test_daily_replay_equals_a_loop_of_runs(spark):
+    """The set-based replay against the literal loop: one capped, windowed run per midnight."""
+    import datetime as dt
+
+    versions = []
+    for i in range(40):
+        when = dt.datetime(2024, 3, 1, 6) + dt.timedelta(hours=7 * i)
+        versions.append(order_doc(f"o{i % 13}", "OPEN" if i % 3 else "CLOSED", "r1", "u1",
+                                  when.isoformat(sep=" "), at=when.isoformat(sep=" ")))
+    docs = frames(spark, order_docs=versions + versions[:5])["order_docs"]
+    runs = [dt.datetime(2024, 3, 2) + dt.timedelta(days=d) for d in range(12)]
+    staged, first_run = None, {}
+    for run in runs:
+        staged = ST.stage_documents(docs, staged, run.isoformat(sep=" "), days=3, cap=4)
+        staged = spark.createDataFrame(staged.collect(), staged.schema)
+        for r in staged.collect():
+            first_run.setdefault(r.object_id, run)
+    expected = sorted((r.object_id, r.object_value, r.update_ts, first_run[r.object_id]) for r in staged.collect())
+    got = ST.replay_daily_staging(docs, runs[0].isoformat(sep=" "), runs[-1].isoformat(sep=" "), days=3, cap=4)
+    assert sorted(tuple(r) for r in got.collect()) == expected
