@@ -18,6 +18,7 @@ class BatchState:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        self._versions: dict[int, int | None] | None = None
 
     def _log(self) -> DataFrame | None:
         try:
@@ -26,11 +27,13 @@ class BatchState:
             return None
 
     def version_before(self, batch_id: int) -> int | None:
-        log = self._log()
-        if log is None:
-            return None
-        row = log.where(F.col("batch_id") < batch_id).orderBy(F.col("batch_id").desc()).select("version").first()
-        return None if row is None else row["version"]
+        """Version in force before ``batch_id``. The log is read once per process (it has one
+        small row per batch) and then kept up to date by ``commit``."""
+        if self._versions is None:
+            log = self._log()
+            self._versions = {} if log is None else {r.batch_id: r.version for r in log.collect()}
+        earlier = [b for b in self._versions if b < batch_id]
+        return self._versions[max(earlier)] if earlier else None
 
     def read(self, table: str, version: int | None) -> DataFrame | None:
         if version is None:
@@ -43,6 +46,13 @@ class BatchState:
     def commit(self, batch_id: int, version: int | None) -> None:
         row = self.spark.createDataFrame([(batch_id, version)], "batch_id long, version long")
         row.write.mode("overwrite").parquet(f"{self.root}/_log/batch={batch_id}")
+        if self._versions is not None:
+            self._versions[batch_id] = version
+
+    def committed(self) -> list[int]:
+        """Batch ids that wrote a new version, in order."""
+        self.version_before(0)
+        return sorted(b for b, v in self._versions.items() if v == b)
 
     def latest(self, table: str) -> DataFrame | None:
         return self.read(table, self.version_before(2**62))
