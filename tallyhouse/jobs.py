@@ -357,12 +357,12 @@ def check_unique(spark: SparkSession, base: str) -> DataFrame:
     outbox = src.bonus_outbox
     ev = D.payment_events(outbox)
     lines = ev.select("event_id", F.explode("lines").alias("l")).select(
-        F.concat_ws("/", F.col("event_id").cast("string"), F.col("l.product_id")).alias("key"))
+        F.concat(F.col("event_id").cast("string"), F.lit("/"), F.col("l.product_id")).alias("key"))
     latest = R.latest_documents(src.restaurant_docs)
     menus = latest.select("object_id", F.explode(D.parse(normalize_extended_json("doc"), D.S.RESTAURANT_DOC)["menu"]).alias("m")) \
         .select("object_id", F.col("m._id").alias("key")).distinct()
     dp = D.parse("body", D.S.DELIVERY_RECORD)
-    fetch = src.delivery_feed.select(F.concat_ws("/", F.col("fetch_ts").cast("string"), dp["delivery_id"]).alias("key"))
+    fetch = src.delivery_feed.select(F.concat(F.col("fetch_ts").cast("string"), F.lit("/"), dp["delivery_id"]).alias("key"))
     parts = [
         ("outbox_id", outbox.select(F.col("id").cast("string").alias("key"))),
         ("event_line", lines),
