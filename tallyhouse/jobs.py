@@ -628,9 +628,9 @@ def user_rank_history(spark: SparkSession, base: str) -> DataFrame:
     ev = src.bonus_outbox.where(F.col("event_type") == D.S.RANK_CHANGE).select(
         "id", rk["user_id"].try_cast("long").alias("user_id"), rk["rank_id"].try_cast("long").alias("rank_id"),
         rk["rank_name"].alias("rank_name"))
-    w = Window.partitionBy("user_id").orderBy("id")
     ranks = src.bonus_ranks.select(F.col("id").alias("rank_id"), F.col("bonus_percent").alias("percent"))
-    return ev.withColumn("previous_rank_id", F.lag("rank_id").over(w)).join(F.broadcast(ranks), "rank_id", "left").select(
+    with_prev = R.previous_value(ev, "user_id", "id", "rank_id", "previous_rank_id")
+    return with_prev.join(F.broadcast(ranks), "rank_id", "left").select(
         "id", "user_id", "rank_id", "rank_name", "previous_rank_id", "percent")
 
 

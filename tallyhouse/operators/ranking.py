@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -47,3 +47,24 @@ def latest_documents(docs: DataFrame) -> DataFrame:
 def earliest_documents(docs: DataFrame) -> DataFrame:
     """Earliest version of every document: smallest (update_ts, doc)."""
     return first_per_key(docs.select("object_id", "update_ts", "doc"), ["object_id"], ["update_ts", "doc"])
+
+
+def previous_value(
+    df: DataFrame, key: str, order: str, value: str, out: str, bucket_width: int = 1_000_000
+) -> DataFrame:
+    """Add ``out`` = ``value`` of the preceding row of the same ``key`` by the numeric ``order``.
+
+    A plain ``lag`` over ``partitionBy(key)`` sorts each key's rows in one task, so a key holding
+    a third of all rows becomes one huge group. Here each key is split into ranges of ``order``
+    (``order div bucket_width``): ``lag`` runs within each (key, range), and the first row of a
+    range takes the last value of the key's previous non-empty range, found from a partial
+    aggregate with one row per (key, range)."""
+    b = F.floor(F.col(order) / F.lit(bucket_width)).cast("long")
+    tagged = df.withColumn("_range", b)
+    w = Window.partitionBy(key, "_range").orderBy(order)
+    inner = tagged.withColumn(out, F.lag(value).over(w)).withColumn("_first", F.lag(order).over(w).isNull())
+    last = tagged.groupBy(key, "_range").agg(F.max_by(value, order).alias("_last"))
+    carry = last.select(key, "_range", F.lag("_last").over(Window.partitionBy(key).orderBy("_range")).alias("_carry"))
+    joined = inner.join(carry, [key, "_range"], "left")
+    return joined.withColumn(out, F.when(F.col("_first"), F.col("_carry")).otherwise(F.col(out))).drop(
+        "_range", "_first", "_carry")

@@ -115,3 +115,15 @@ def test_daily_replay_equals_a_loop_of_runs(spark):
     expected = sorted((r.object_id, r.object_value, r.update_ts, first_run[r.object_id]) for r in staged.collect())
     got = ST.replay_daily_staging(docs, runs[0].isoformat(sep=" "), runs[-1].isoformat(sep=" "), days=3, cap=4)
     assert sorted(tuple(r) for r in got.collect()) == expected
+
+
+def test_previous_value_equals_lag_across_ranges(spark):
+    from pyspark.sql import Window
+
+    from tallyhouse.operators.ranking import previous_value
+
+    rows = [(i % 3 if i % 5 else 0, i * 7, None if i % 11 == 0 else i) for i in range(300)]
+    df = spark.createDataFrame(rows, "k int, seq long, v int")
+    want = df.withColumn("p", F.lag("v").over(Window.partitionBy("k").orderBy("seq")))
+    got = previous_value(df, "k", "seq", "v", "p", bucket_width=50)
+    assert sorted(map(tuple, got.select("k", "seq", "v", "p").collect())) == sorted(map(tuple, want.collect()))
