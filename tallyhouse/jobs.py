@@ -11,7 +11,8 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.extjson import has_key, normalize_extended_json
+from tallyhouse import schemas as S
+from tallyhouse.functions.extjson import has_key, normalize_extended_json, parse
 from tallyhouse.functions.money import amount
 from tallyhouse.functions.timefmt import format_seconds, parse_seconds, within_lookback
 from tallyhouse.operators import checks as CH
@@ -226,7 +227,7 @@ def merge_upsert(spark: SparkSession, base: str) -> DataFrame:
     order: the last record's fields win, even NULLs; the first fetch time is kept."""
     recs = _delivery_records(Sources(spark, base).delivery_feed).select(
         "delivery_id", "fetch_ts", "row_offset", "order_id", "courier_id", "rate",
-        D.parse("body", D.S.DELIVERY_RECORD)["tip_sum"].try_cast("decimal(14,2)").alias("tip_sum"),
+        parse("body", S.DELIVERY_RECORD)["tip_sum"].try_cast("decimal(14,2)").alias("tip_sum"),
         F.col("delivery_ts_text").alias("delivery_ts"),
     )
     last = R.last_per_key(recs, ["delivery_id"], ["fetch_ts", "row_offset"])
@@ -249,7 +250,7 @@ def merge_partial_update(spark: SparkSession, base: str) -> DataFrame:
 def merge_insert_missing(spark: SparkSession, base: str) -> DataFrame:
     """Each user inserted once from its earliest version (smallest update_ts, then doc)."""
     docs = Sources(spark, base).user_docs
-    p = D.parse(normalize_extended_json("doc"), D.S.USER_DOC)
+    p = parse(normalize_extended_json("doc"), S.USER_DOC)
     batch = docs.select("object_id", "update_ts", "doc", p["name"].alias("name"), p["login"].alias("login"))
     return MG.insert_missing(None, batch, ["object_id"], seq=["update_ts", "doc"]).select(
         "object_id", "name", "login", "update_ts")
@@ -279,18 +280,18 @@ def first_per_key(spark: SparkSession, base: str) -> DataFrame:
 
 def _docs(src: Sources, table: str, schema: str) -> DataFrame:
     d = getattr(src, table)
-    return d.select("object_id", "update_ts", D.parse(normalize_extended_json("doc"), schema).alias("p"))
+    return d.select("object_id", "update_ts", parse(normalize_extended_json("doc"), schema).alias("p"))
 
 
 def check_not_null(spark: SparkSession, base: str) -> DataFrame:
     """Required fields missing or null in any document version or delivery record."""
     src = Sources(spark, base)
-    users = _docs(src, "user_docs", D.S.USER_DOC)
-    rest = _docs(src, "restaurant_docs", D.S.RESTAURANT_DOC)
-    orders = _docs(src, "order_docs", D.S.ORDER_DOC)
+    users = _docs(src, "user_docs", S.USER_DOC)
+    rest = _docs(src, "restaurant_docs", S.RESTAURANT_DOC)
+    orders = _docs(src, "order_docs", S.ORDER_DOC)
     items = rest.select("object_id", "update_ts", F.explode("p.menu").alias("m"))
     feed = src.delivery_feed
-    dp = D.parse("body", D.S.DELIVERY_RECORD)
+    dp = parse("body", S.DELIVERY_RECORD)
     dels = feed.select(dp["delivery_id"].alias("record"), F.col("fetch_ts").alias("at"), "body", dp.alias("p"))
 
     parts = [
@@ -322,14 +323,14 @@ def check_range(spark: SparkSession, base: str) -> DataFrame:
     """Ratings outside 1-5, negative prices and amounts, order years outside 2020-2499."""
     src = Sources(spark, base)
     feed = src.delivery_feed
-    dp = D.parse("body", D.S.DELIVERY_RECORD)
+    dp = parse("body", S.DELIVERY_RECORD)
     dels = feed.select(dp["delivery_id"].alias("record"), dp["rate"].alias("v"))
-    rest = _docs(src, "restaurant_docs", D.S.RESTAURANT_DOC)
+    rest = _docs(src, "restaurant_docs", S.RESTAURANT_DOC)
     items = rest.select(F.explode("p.menu").alias("m")).select(F.col("m._id").alias("record"), F.col("m.price").alias("v"))
     ev = D.payment_events(src.bonus_outbox)
     raw_lines = ev.select("event_id", F.explode("lines").alias("l")).select(
         F.concat_ws("/", F.col("event_id").cast("string"), F.col("l.product_id")).alias("record"), "l")
-    orders = _docs(src, "order_docs", D.S.ORDER_DOC).select(F.col("p._id").alias("record"), F.col("p.date").alias("v"))
+    orders = _docs(src, "order_docs", S.ORDER_DOC).select(F.col("p._id").alias("record"), F.col("p.date").alias("v"))
     lo, hi = D.YEAR_RANGE
     parts = [
         _range_rows(dels, "delivery", "rate", F.col("v").try_cast("int"), lambda x: x.between(1, 5)),
@@ -359,9 +360,9 @@ def check_unique(spark: SparkSession, base: str) -> DataFrame:
     lines = ev.select("event_id", F.explode("lines").alias("l")).select(
         F.concat(F.col("event_id").cast("string"), F.lit("/"), F.col("l.product_id")).alias("key"))
     latest = R.latest_documents(src.restaurant_docs)
-    menus = latest.select("object_id", F.explode(D.parse(normalize_extended_json("doc"), D.S.RESTAURANT_DOC)["menu"]).alias("m")) \
+    menus = latest.select("object_id", F.explode(parse(normalize_extended_json("doc"), S.RESTAURANT_DOC)["menu"]).alias("m")) \
         .select("object_id", F.col("m._id").alias("key")).distinct()
-    dp = D.parse("body", D.S.DELIVERY_RECORD)
+    dp = parse("body", S.DELIVERY_RECORD)
     fetch = src.delivery_feed.select(F.concat(F.col("fetch_ts").cast("string"), F.lit("/"), dp["delivery_id"]).alias("key"))
     parts = [
         ("outbox_id", outbox.select(F.col("id").cast("string").alias("key"))),
@@ -382,13 +383,13 @@ def check_foreign_key(spark: SparkSession, base: str) -> DataFrame:
     users = src.user_docs.select(F.col("object_id").alias("k"))
     rests = src.restaurant_docs.select(F.col("object_id").alias("k"))
     orders_p = src.order_docs.select(F.col("object_id").alias("k"))
-    rest = _docs(src, "restaurant_docs", D.S.RESTAURANT_DOC)
+    rest = _docs(src, "restaurant_docs", S.RESTAURANT_DOC)
     products = rest.select(F.explode("p.menu").alias("m")).select(F.col("m._id").alias("k"))
-    couriers = src.courier_feed.select(D.parse("body", D.S.COURIER_RECORD)["_id"].alias("k"))
-    orders = _docs(src, "order_docs", D.S.ORDER_DOC)
+    couriers = src.courier_feed.select(parse("body", S.COURIER_RECORD)["_id"].alias("k"))
+    orders = _docs(src, "order_docs", S.ORDER_DOC)
     ev = D.payment_events(src.bonus_outbox)
     lines = ev.select("event_id", F.explode("lines").alias("l"))
-    dp = D.parse("body", D.S.DELIVERY_RECORD)
+    dp = parse("body", S.DELIVERY_RECORD)
     dels = src.delivery_feed.select(dp.alias("p"))
     rules = [
         ("order_user", orders.select(F.col("object_id").alias("child"), F.col("p.user.id").alias("ref")), users),
@@ -423,7 +424,7 @@ def filter_event_type(spark: SparkSession, base: str, event_type: str = "bonus_t
 
 def filter_closed_orders(spark: SparkSession, base: str) -> DataFrame:
     latest = R.latest_documents(Sources(spark, base).order_docs)
-    status = D.parse("doc", "final_status string")["final_status"]
+    status = parse("doc", "final_status string")["final_status"]
     return latest.where(status == F.lit(M.CLOSED)).select("object_id", "update_ts")
 
 
@@ -436,7 +437,7 @@ def _first_seen_keys(docs: DataFrame, name: str) -> DataFrame:
 
 def _latest_orders(src: Sources) -> DataFrame:
     latest = R.latest_documents(src.order_docs)
-    p = D.parse(normalize_extended_json("doc"), D.S.ORDER_DOC)
+    p = parse(normalize_extended_json("doc"), S.ORDER_DOC)
     return latest.select("object_id", "update_ts", p.alias("p"))
 
 
@@ -466,14 +467,14 @@ def resolve_or_skip(spark: SparkSession, base: str) -> DataFrame:
     """The latest delivery fetch split into accepted and skipped records (order tested first)."""
     src = Sources(spark, base)
     run = ST.fetch_run(src.delivery_feed)
-    dp = D.parse("body", D.S.DELIVERY_RECORD)
+    dp = parse("body", S.DELIVERY_RECORD)
     recs = run.select("row_offset", dp["delivery_id"].alias("delivery_id"), dp["order_id"].alias("order_id"),
                       dp["courier_id"].alias("courier_id"))
     return _classify_records(src, recs).select("row_offset", "delivery_id", "status")
 
 
 def _classify_records(src: Sources, recs: DataFrame) -> DataFrame:
-    couriers = src.courier_feed.select(D.parse("body", D.S.COURIER_RECORD)["_id"].alias("k"))
+    couriers = src.courier_feed.select(parse("body", S.COURIER_RECORD)["_id"].alias("k"))
     recs = RS.known(recs, "order_id", src.order_docs, "object_id", "_o")
     recs = RS.known(recs, "courier_id", couriers, "k", "_c")
     status = F.when(~F.col("_o"), F.lit("unknown_order")).when(~F.col("_c"), F.lit("unknown_courier")).otherwise(F.lit("accepted"))
@@ -483,7 +484,7 @@ def _classify_records(src: Sources, recs: DataFrame) -> DataFrame:
 def resolve_all_or_nothing(spark: SparkSession, base: str) -> DataFrame:
     """Per payment event: its lines, how many name an unknown product, and whether it is accepted."""
     src = Sources(spark, base)
-    rest = _docs(src, "restaurant_docs", D.S.RESTAURANT_DOC)
+    rest = _docs(src, "restaurant_docs", S.RESTAURANT_DOC)
     products = rest.select(F.explode("p.menu").alias("m")).select(F.col("m._id").alias("product_id")).distinct()
     ev = D.payment_events(src.bonus_outbox)
     lines = ev.select("event_id", F.explode("lines").alias("l")).select("event_id", F.col("l.product_id").alias("product_id"))
@@ -497,7 +498,7 @@ def resolve_all_or_nothing(spark: SparkSession, base: str) -> DataFrame:
 def anti_join_new(spark: SparkSession, base: str, cut: str = "2026-01-01 00:00:00") -> DataFrame:
     """Menu products listed on or after ``cut`` and never before it, with their first listing."""
     src = Sources(spark, base)
-    rest = _docs(src, "restaurant_docs", D.S.RESTAURANT_DOC)
+    rest = _docs(src, "restaurant_docs", S.RESTAURANT_DOC)
     items = rest.select("update_ts", F.explode("p.menu").alias("m")).select("update_ts", F.col("m._id").alias("product_id")) \
         .where(F.col("product_id").isNotNull())
     edge = F.lit(cut).cast("timestamp_ntz")
@@ -526,7 +527,7 @@ def json_get_default(spark: SparkSession, base: str) -> DataFrame:
 
 def explode_menus(spark: SparkSession, base: str) -> DataFrame:
     docs = Sources(spark, base).restaurant_docs
-    p = D.parse(normalize_extended_json("doc"), D.S.RESTAURANT_DOC)
+    p = parse(normalize_extended_json("doc"), S.RESTAURANT_DOC)
     return docs.select(F.col("object_id").alias("restaurant_id"), "update_ts", F.posexplode(p["menu"]).alias("position", "m")).select(
         "restaurant_id", "update_ts", F.col("position").cast("int").alias("position"), F.col("m._id").alias("product_id"),
         F.col("m.name").alias("name"), F.col("m.category").alias("category"), amount(F.col("m.price")).alias("price"))
@@ -543,11 +544,11 @@ def decode_events(spark: SparkSession, base: str) -> DataFrame:
     """Every outbox event typed by its kind; fields of other kinds are NULL."""
     o = Sources(spark, base).bonus_outbox
     kind = F.col("event_type")
-    pay = D.parse("event_value", D.S.PAYMENT_EVENT)
-    rank = D.parse("event_value", D.S.RANK_EVENT)
-    bal = D.parse("event_value", D.S.BALANCE_EVENT)
-    uid = D.parse("event_value", "user_id string")["user_id"].try_cast("long")
-    is_pay, is_rank, is_bal = kind == D.S.PAYMENT, kind == D.S.RANK_CHANGE, kind == D.S.BALANCE
+    pay = parse("event_value", S.PAYMENT_EVENT)
+    rank = parse("event_value", S.RANK_EVENT)
+    bal = parse("event_value", S.BALANCE_EVENT)
+    uid = parse("event_value", "user_id string")["user_id"].try_cast("long")
+    is_pay, is_rank, is_bal = kind == S.PAYMENT, kind == S.RANK_CHANGE, kind == S.BALANCE
     known_kind = is_pay | is_rank | is_bal
     return o.select(
         "id", "event_ts", "event_type",
@@ -584,7 +585,7 @@ def high_water_mark(spark: SparkSession, base: str, previous: int = -1,
 def load_counts(spark: SparkSession, base: str) -> DataFrame:
     """Per delivery fetch run: rows read, distinct deliveries, accepted and skipped rows."""
     src = Sources(spark, base)
-    dp = D.parse("body", D.S.DELIVERY_RECORD)
+    dp = parse("body", S.DELIVERY_RECORD)
     recs = src.delivery_feed.select("fetch_ts", dp["delivery_id"].alias("delivery_id"), dp["order_id"].alias("order_id"),
                                     dp["courier_id"].alias("courier_id"))
     c = _classify_records(src, recs)
@@ -602,7 +603,7 @@ def page_slice(spark: SparkSession, base: str, page: int = 1, size: int = 50) ->
 def courier_listing(feed: DataFrame) -> DataFrame:
     """The latest fetch run's couriers, one per id (the record with the largest row_offset)."""
     run = ST.fetch_run(feed)
-    p = D.parse("body", D.S.COURIER_RECORD)
+    p = parse("body", S.COURIER_RECORD)
     recs = run.select("row_offset", p["_id"].alias("courier_id"), p["name"].alias("name"), "body").where(F.col("courier_id").isNotNull())
     return R.last_per_key(recs, ["courier_id"], ["row_offset"]).select("courier_id", "name", "body")
 
@@ -612,8 +613,8 @@ def courier_listing(feed: DataFrame) -> DataFrame:
 def latest_user_balances(spark: SparkSession, base: str) -> DataFrame:
     """Current balance per bonus user: the balance event with the largest id."""
     src = Sources(spark, base)
-    bal = D.parse("event_value", D.S.BALANCE_EVENT)
-    ev = src.bonus_outbox.where(F.col("event_type") == D.S.BALANCE).select(
+    bal = parse("event_value", S.BALANCE_EVENT)
+    ev = src.bonus_outbox.where(F.col("event_type") == S.BALANCE).select(
         bal["user_id"].try_cast("long").alias("user_id"), amount(bal["balance"]).alias("balance"),
         F.col("id").alias("event_id"), "event_ts")
     latest = R.last_per_key(ev.where(F.col("user_id").isNotNull()), ["user_id"], ["event_id"])
@@ -624,8 +625,8 @@ def latest_user_balances(spark: SparkSession, base: str) -> DataFrame:
 def user_rank_history(spark: SparkSession, base: str) -> DataFrame:
     """Every rank change with the rank it replaced (that user's preceding event by id)."""
     src = Sources(spark, base)
-    rk = D.parse("event_value", D.S.RANK_EVENT)
-    ev = src.bonus_outbox.where(F.col("event_type") == D.S.RANK_CHANGE).select(
+    rk = parse("event_value", S.RANK_EVENT)
+    ev = src.bonus_outbox.where(F.col("event_type") == S.RANK_CHANGE).select(
         "id", rk["user_id"].try_cast("long").alias("user_id"), rk["rank_id"].try_cast("long").alias("rank_id"),
         rk["rank_name"].alias("rank_name"))
     ranks = src.bonus_ranks.select(F.col("id").alias("rank_id"), F.col("bonus_percent").alias("percent"))

@@ -14,6 +14,9 @@ from functools import cached_property
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse import schemas as S
+from tallyhouse.functions.extjson import parse
+from tallyhouse.operators.ranking import first_per_key
 from tallyhouse.plans import detail as D
 from tallyhouse.plans import marts as M
 from tallyhouse.plans import staging as ST
@@ -80,11 +83,11 @@ class Warehouse:
     # ----------------------------------------------------------------- keys the lookups resolve against
     @cached_property
     def user_keys(self) -> DataFrame:
-        return D.first_per_key(D.user_rows(self.staged_users)[0], ["user_id"], ["staged_id"])
+        return first_per_key(D.user_rows(self.staged_users)[0], ["user_id"], ["staged_id"])
 
     @cached_property
     def restaurant_keys(self) -> DataFrame:
-        return D.first_per_key(D.restaurant_rows(self.staged_restaurants)[0], ["restaurant_id"], ["staged_id"])
+        return first_per_key(D.restaurant_rows(self.staged_restaurants)[0], ["restaurant_id"], ["staged_id"])
 
     @cached_property
     def timestamp_keys(self) -> DataFrame:
@@ -162,7 +165,7 @@ class Warehouse:
 
     @cached_property
     def dm_couriers_rows(self) -> DataFrame:
-        p = D.parse("body", D.S.COURIER_RECORD)
+        p = parse("body", S.COURIER_RECORD)
         runs = ST.staged_runs(self.src.courier_feed, "_id")
         return runs.groupBy(F.col("_id").alias("courier_id")).agg(
             F.max_by(p["name"], F.struct("fetch_ts", "staged_pos")).alias("courier_name"))
