@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tallyhouse.llm.near_dedup import near_duplicates
+from tallyhouse.llm.substring_dedup import remove_repeated_passages
 
 
 def _documents(spark: SparkSession, base: str) -> DataFrame:
@@ -14,3 +16,9 @@ def _documents(spark: SparkSession, base: str) -> DataFrame:
 def near_duplicate_documents(spark: SparkSession, base: str) -> DataFrame:
     """Every document with its near-duplicate component, and whether it is the one to keep."""
     return near_duplicates(_documents(spark, base))
+
+
+def documents_without_repeated_passages(spark: SparkSession, base: str) -> DataFrame:
+    """Every document with its words outside repeated passages, as counts and a digest."""
+    cleaned = remove_repeated_passages(_documents(spark, base))
+    return cleaned.select("doc_id", "n_words", "n_removed", F.sha2("kept_text", 256).alias("kept_sha256"))

@@ -64,10 +64,14 @@ class Words:
     first: np.ndarray
     hashes: np.ndarray
 
-    def run_hashes(self, length: int) -> tuple[np.ndarray, np.ndarray]:
-        """Start words of all runs of ``length`` words inside one text, and the runs' hashes."""
+    def run_starts(self, length: int) -> np.ndarray:
+        """Start words of all runs of ``length`` words inside one text."""
         last = np.repeat(self.first[1:], np.diff(self.first)) - length
-        starts = np.flatnonzero(np.arange(len(self.hashes)) <= last)
+        return np.flatnonzero(np.arange(len(self.hashes)) <= last)
+
+    def run_hashes(self, length: int) -> tuple[np.ndarray, np.ndarray]:
+        """Those start words and the runs' hashes."""
+        starts = self.run_starts(length)
         return starts, _run_hashes(self.hashes, starts, starts + length, _WORD_BASE)
 
     def span_hashes(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
