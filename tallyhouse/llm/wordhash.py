@@ -14,7 +14,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-CHUNK_BYTES = 2 << 20
+CHUNK_BYTES = 1 << 20
 _SEPARATORS = np.array([9, 10, 11, 12, 13, 32])
 _IS_WORD = np.ones(256, dtype=bool)
 _IS_WORD[_SEPARATORS] = False
