@@ -2,9 +2,13 @@
 
 from __future__ import annotations
 
+import os
+from pathlib import Path
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyhouse.llm.byte_bpe import decode_ids, encode_texts
 from tallyhouse.llm.near_dedup import near_duplicates
 from tallyhouse.llm.substring_dedup import remove_repeated_passages
 
@@ -13,6 +17,10 @@ def _documents(spark: SparkSession, base: str) -> DataFrame:
     return spark.read.parquet(f"{base}/documents.parquet")
 
 
+def _tokenizer_file(name: str) -> Path:
+    return Path(os.environ["TOKENIZER_DIR"]) / name
+
+
 def near_duplicate_documents(spark: SparkSession, base: str) -> DataFrame:
     """Every document with its near-duplicate component, and whether it is the one to keep."""
     return near_duplicates(_documents(spark, base))
@@ -22,3 +30,14 @@ def documents_without_repeated_passages(spark: SparkSession, base: str) -> DataF
     """Every document with its words outside repeated passages, as counts and a digest."""
     cleaned = remove_repeated_passages(_documents(spark, base))
     return cleaned.select("doc_id", "n_words", "n_removed", F.sha2("kept_text", 256).alias("kept_sha256"))
+
+
+def documents_through_byte_bpe(spark: SparkSession, base: str) -> DataFrame:
+    """Every document encoded to token ids and decoded again, as a count and digests of both."""
+    ranks = _tokenizer_file("byte_bpe_multi_50k.tiktoken").read_bytes()
+    decoded = decode_ids(encode_texts(_documents(spark, base), ranks), ranks)
+    return decoded.select(
+        "doc_id", F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+    )
