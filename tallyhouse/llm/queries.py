@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.llm.byte_bpe import decode_ids, encode_texts
 from tallyhouse.llm.near_dedup import near_duplicates
+from tallyhouse.llm.sharding import shard_documents
 from tallyhouse.llm.substring_dedup import remove_repeated_passages
 
 
@@ -41,3 +42,8 @@ def documents_through_byte_bpe(spark: SparkSession, base: str) -> DataFrame:
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
     )
+
+
+def sharded_documents(spark: SparkSession, base: str) -> DataFrame:
+    """Every document with its shard among 16, its place there, and its shard among 17."""
+    return shard_documents(_documents(spark, base), 16)
