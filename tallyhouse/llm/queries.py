@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.llm.byte_bpe import decode_ids, encode_texts
 from tallyhouse.llm.near_dedup import near_duplicates
+from tallyhouse.llm.packing import pack, token_pieces
 from tallyhouse.llm.sharding import shard_documents
 from tallyhouse.llm.substring_dedup import remove_repeated_passages
 
@@ -47,3 +48,15 @@ def documents_through_byte_bpe(spark: SparkSession, base: str) -> DataFrame:
 def sharded_documents(spark: SparkSession, base: str) -> DataFrame:
     """Every document with its shard among 16, its place there, and its shard among 17."""
     return shard_documents(_documents(spark, base), 16)
+
+
+def packed_documents(spark: SparkSession, base: str) -> DataFrame:
+    """Every document's token pieces and their places in sequences of at most 4096 tokens."""
+    return packed(_documents(spark, base))
+
+
+def packed(docs: DataFrame) -> DataFrame:
+    """Documents as token pieces with a checksum of their ids, packed into sequences of 4096 tokens."""
+    tokenizer = _tokenizer_file("word_bpe_49k.json").read_text(encoding="utf-8")
+    pieces = token_pieces(docs, tokenizer, end=1, capacity=4096)
+    return pack(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), capacity=4096)

@@ -7,13 +7,10 @@ next jump lands on it, and no ring table is kept. All work is done by Spark's ow
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.llm.shared import stored
-
-#: Parts in which places are counted; no part holds more than its share of one shard.
-PARTS = 1024
+from tallyhouse.llm.places import with_places
 
 
 def jump_shard(key: Column, shards: int) -> Column:
@@ -36,24 +33,11 @@ def jump_shard(key: Column, shards: int) -> Column:
 
 def assign_shards(rows: DataFrame, key_col: str, shards: int) -> DataFrame:
     """Adds ``shard``, ``grown_shard`` (the shard if there were one more) and ``slot``, the row's
-    place in its shard, without gaps from 0.
-
-    Places come from a count of each shard's parts and the order inside a part, so no shard is ever
-    sorted as a whole. Rows with equal keys share a shard and have places of their own."""
-    placed = stored(rows.withColumns({
-        "shard": jump_shard(F.col(key_col), shards),
-        "grown_shard": jump_shard(F.col(key_col), shards + 1),
-        "_part": F.pmod(F.xxhash64(*rows.columns), F.lit(PARTS)).cast("int"),
-    }), "shards")
-    within = Window.partitionBy("shard", "_part").orderBy(key_col, *rows.columns)
-    counts = placed.groupBy("shard", "_part").count()
-    before = Window.partitionBy("shard").orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = counts.select("shard", "_part", F.coalesce(F.sum("count").over(before), F.lit(0)).alias("_before"))
-    return (
-        placed.withColumn("_place", F.row_number().over(within))
-        .join(offsets, ["shard", "_part"])
-        .withColumn("slot", F.col("_before") + F.col("_place") - 1)
-        .drop("_part", "_place", "_before")
+    place in its shard, without gaps from 0. Rows with equal keys share a shard."""
+    return with_places(
+        rows.withColumns({
+            "shard": jump_shard(F.col(key_col), shards), "grown_shard": jump_shard(F.col(key_col), shards + 1),
+        }), "shard", "slot",
     )
 
 
