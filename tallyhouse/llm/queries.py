@@ -5,12 +5,13 @@ from __future__ import annotations
 import os
 from pathlib import Path
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.llm.byte_bpe import decode_ids, encode_texts
 from tallyhouse.llm.near_dedup import near_duplicates
 from tallyhouse.llm.packing import pack, token_pieces
+from tallyhouse.llm.personal_data import find_personal_data
 from tallyhouse.llm.sharding import shard_documents
 from tallyhouse.llm.substring_dedup import remove_repeated_passages
 
@@ -23,6 +24,20 @@ def _tokenizer_file(name: str) -> Path:
     return Path(os.environ["TOKENIZER_DIR"]) / name
 
 
+def _listed(spans: Column) -> Column:
+    """Spans as kind:start:end, joined by commas."""
+    return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"])), ",")
+
+
+def _span_digest(spans: str, base: dict[str, str]) -> list[Column]:
+    """Counts of the base kinds (kind: column name), a digest of their spans, and all spans as text."""
+    chosen = F.filter(spans, lambda span: span["kind"].isin(*base))
+    return [
+        *(F.size(F.filter(spans, lambda span, kind=kind: span["kind"] == kind)).cast("long").alias(name) for kind, name in base.items()),
+        F.sha2(_listed(chosen), 256).alias("base_sha256"), _listed(F.col(spans)).alias("spans"),
+    ]
+
+
 def near_duplicate_documents(spark: SparkSession, base: str) -> DataFrame:
     """Every document with its near-duplicate component, and whether it is the one to keep."""
     return near_duplicates(_documents(spark, base))
@@ -60,3 +75,9 @@ def packed(docs: DataFrame) -> DataFrame:
     tokenizer = _tokenizer_file("word_bpe_49k.json").read_text(encoding="utf-8")
     pieces = token_pieces(docs, tokenizer, end=1, capacity=4096)
     return pack(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), capacity=4096)
+
+
+def personal_data_in_documents(spark: SparkSession, base: str) -> DataFrame:
+    """Every document with the number of personal-data spans of each kind and where they lie."""
+    kinds = {kind: f"n_{kind}" for kind in ("email", "ip", "card", "phone")}
+    return find_personal_data(_documents(spark, base)).select("doc_id", *_span_digest("spans", kinds))
