@@ -31,10 +31,12 @@ def _listed(spans: Column) -> Column:
 
 def _span_digest(spans: str, base: dict[str, str]) -> list[Column]:
     """Counts of the base kinds (kind: column name), a digest of their spans, and all spans as text."""
-    chosen = F.filter(spans, lambda span: span["kind"].isin(*base))
+    def of(*kinds: str) -> Column:
+        return F.filter(spans, lambda span: span["kind"].isin(*kinds))
+
     return [
-        *(F.size(F.filter(spans, lambda span, kind=kind: span["kind"] == kind)).cast("long").alias(name) for kind, name in base.items()),
-        F.sha2(_listed(chosen), 256).alias("base_sha256"), _listed(F.col(spans)).alias("spans"),
+        *(F.size(of(kind)).cast("long").alias(name) for kind, name in base.items()),
+        F.sha2(_listed(of(*base)), 256).alias("base_sha256"), _listed(F.col(spans)).alias("spans"),
     ]
 
 
