@@ -12,6 +12,8 @@ from tallyhouse.llm.byte_bpe import decode_ids, encode_texts
 from tallyhouse.llm.near_dedup import near_duplicates
 from tallyhouse.llm.packing import pack, token_pieces
 from tallyhouse.llm.personal_data import find_personal_data
+from tallyhouse.llm.secret_scan import find_secrets, labelled_samples, train_models
+from tallyhouse.llm.shared import bounded_sample
 from tallyhouse.llm.sharding import shard_documents
 from tallyhouse.llm.substring_dedup import remove_repeated_passages
 
@@ -83,3 +85,15 @@ def personal_data_in_documents(spark: SparkSession, base: str) -> DataFrame:
     """Every document with the number of personal-data spans of each kind and where they lie."""
     kinds = {kind: f"n_{kind}" for kind in ("email", "ip", "card", "phone")}
     return find_personal_data(_documents(spark, base)).select("doc_id", *_span_digest("spans", kinds))
+
+
+def secrets_in_documents(spark: SparkSession, base: str) -> DataFrame:
+    """Every document with the number of secrets of each kind and where they lie."""
+    kinds = {kind: f"n_{kind}" for kind in ("assign", "access", "hex")}
+    return secrets_found(_documents(spark, base)).select("doc_id", *_span_digest("secrets", kinds))
+
+
+def secrets_found(docs: DataFrame, sample_documents: int = 2000) -> DataFrame:
+    """Documents with their secrets, by models trained on at most ``sample_documents`` of them."""
+    sample = bounded_sample(docs, F.col("doc_id"), sample_documents)
+    return find_secrets(docs, train_models(labelled_samples(sample)))
