@@ -12,6 +12,7 @@ from tallyhouse.llm.byte_bpe import decode_ids, encode_texts
 from tallyhouse.llm.near_dedup import near_duplicates
 from tallyhouse.llm.packing import pack, token_pieces
 from tallyhouse.llm.personal_data import find_personal_data
+from tallyhouse.llm.quality_rules import judge, learn_rules, with_statistics
 from tallyhouse.llm.secret_scan import find_secrets, labelled_samples, train_models
 from tallyhouse.llm.shared import bounded_sample
 from tallyhouse.llm.sharding import shard_documents
@@ -97,3 +98,17 @@ def secrets_found(docs: DataFrame, sample_documents: int = 2000) -> DataFrame:
     """Documents with their secrets, by models trained on at most ``sample_documents`` of them."""
     sample = bounded_sample(docs, F.col("doc_id"), sample_documents)
     return find_secrets(docs, train_models(labelled_samples(sample)))
+
+
+def documents_by_quality(spark: SparkSession, base: str) -> DataFrame:
+    """Every document's statistics and whether the base rules and the learned list keep it."""
+    return judged_by_labels(_documents(spark, base), spark.read.parquet(f"{base}/labels.parquet")).select(
+        "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept"
+    )
+
+
+def judged_by_labels(docs: DataFrame, labels: DataFrame, sample_labels: int = 10_000) -> DataFrame:
+    """Documents judged by rules learned from at most ``sample_labels`` of the labelled ones."""
+    sample = bounded_sample(labels.select("doc_id", (F.col("quality") == 0).alias("bad")), F.col("doc_id"), sample_labels)
+    labelled = with_statistics(docs.select("doc_id", "text").join(F.broadcast(sample), "doc_id"))
+    return judge(docs, learn_rules(labelled, "bad"))
