@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.llm.byte_bpe import decode_ids, encode_texts
+from tallyhouse.llm.language_id import fit_language_field, identify_languages
 from tallyhouse.llm.near_dedup import near_duplicates
 from tallyhouse.llm.packing import pack, token_pieces
 from tallyhouse.llm.personal_data import find_personal_data
@@ -112,3 +113,13 @@ def judged_by_labels(docs: DataFrame, labels: DataFrame, sample_labels: int = 10
     sample = bounded_sample(labels.select("doc_id", (F.col("quality") == 0).alias("bad")), F.col("doc_id"), sample_labels)
     labelled = with_statistics(docs.select("doc_id", "text").join(F.broadcast(sample), "doc_id"))
     return judge(docs, learn_rules(labelled, "bad"))
+
+
+def languages_of_documents(spark: SparkSession, base: str, sample_documents: int = 1000) -> DataFrame:
+    """Every document's language, by a field trained on at most ``sample_documents`` documents of
+    which none is held out. A third of all documents, by a checksum of the id, is held out."""
+    docs = _documents(spark, base)
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3 == 1
+    sample = bounded_sample(docs.where(~held_out & F.col("lang").isNotNull()), F.col("doc_id"), sample_documents)
+    predicted = identify_languages(docs, fit_language_field(sample))
+    return predicted.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
