@@ -12,6 +12,7 @@ ranges of pieces of one length, so every piece finds its place without meeting t
 from __future__ import annotations
 
 import os
+import re
 from array import array
 from collections.abc import Iterator
 from functools import lru_cache
@@ -29,7 +30,8 @@ TURNS = 200
 #: Share of a length's count by which one turn may cover it.
 STEP = 0.05
 #: Known words kept in a Python worker; it starts anew beyond that.
-MEMORY = 300_000
+MEMORY = 600_000
+_PLAIN = re.compile("([A-Za-zÀ-ÖØ-öø-ÿ]+)([.,]?)").fullmatch
 
 
 def best_configuration(lengths: np.ndarray, values: np.ndarray, capacity: int) -> np.ndarray:
@@ -149,34 +151,63 @@ def pack(pieces: DataFrame, capacity: int, length_col: str = "length") -> DataFr
     )
 
 
+class WordEncoder:
+    """Token ids of words, looked up again when a word returns.
+
+    The tokenizer must drop white space, ignore case and keep letters apart from punctuation. Most new
+    words are then Latin letters and perhaps a full stop or comma. Their letters, in lower case and so
+    already normal, go straight to the tokenizer's model, which costs a third of a full call."""
+
+    def __init__(self, tokenizer_json: str):
+        self.tokenizer = Tokenizer.from_str(tokenizer_json)
+        self.tokenizer.encode_special_tokens = True
+        self.model = self.tokenizer.model
+        split = self.tokenizer.pre_tokenizer.pre_tokenize_str
+        self.forms = {ord(letter): split(letter)[0][0] for letter in "ßàáâãäåæçèéêëìíîïðñòóôõöøùúûüýþÿ"}
+        self.tails = {"": b"", **self._full([".", ","])}
+        self.known: dict[str, bytes] = {}
+
+    def _full(self, words: list[str]) -> dict[str, bytes]:
+        found = self.tokenizer.encode_batch_fast(words, add_special_tokens=False)
+        return {word: array("I", ids.ids).tobytes() for word, ids in zip(words, found)}
+
+    def _letters(self, word: str) -> bytes:
+        return array("I", [token.id for token in self.model.tokenize(word.translate(self.forms))]).tobytes()
+
+    def encode(self, texts: list[list[str]]) -> list[bytes]:
+        """Little-endian 32-bit ids of each text, given as its words."""
+        if len(self.known) > MEMORY:
+            self.known = {}
+        new = set().union(*texts).difference(self.known)
+        plain = {word: match.groups() for word in new if (match := _PLAIN(word))}
+        letters = {stem.lower() for stem, _ in plain.values()}.difference(self.known)
+        self.known.update((word, self._letters(word)) for word in letters)
+        self.known.update(self._full(list(new.difference(plain))))
+        self.known.update((word, self.known[stem.lower()] + self.tails[tail]) for word, (stem, tail) in plain.items())
+        return [b"".join(map(self.known.__getitem__, words)) for words in texts]
+
+
 @lru_cache(maxsize=2)
-def _word_ids(tokenizer_json: str) -> tuple[Tokenizer, dict[str, bytes]]:
-    tokenizer = Tokenizer.from_str(tokenizer_json)
-    tokenizer.encode_special_tokens = True
-    return tokenizer, {"": b""}
+def _encoder(tokenizer_json: str) -> WordEncoder:
+    """One encoder per Python worker, made by its first task."""
+    return WordEncoder(tokenizer_json)
 
 
 def _piece_batches(tokenizer_json: str, end: int, capacity: int):
     os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer, known = _word_ids(tokenizer_json)
+        encoder = _encoder(tokenizer_json)
         for batch in chunks(batches, "text"):
-            split = [(text or "").replace("\n", " ").split(" ") for text in batch.column("text").to_pylist()]
-            new = list(set().union(*split).difference(known))
-            found = tokenizer.encode_batch_fast(new, add_special_tokens=False)
-            known.update((word, array("I", ids.ids).tobytes()) for word, ids in zip(new, found))
-            tail = array("I", [end]).tobytes()
+            texts = [(text or "").replace("\n", " ").split(" ") for text in batch.column("text").to_pylist()]
+            tail = np.array([end], dtype="<u4").tobytes()
             owner, piece, parts = [], [], []
-            for i, words in enumerate(split):
-                ids = b"".join(map(known.__getitem__, words)) + tail
+            for i, ids in enumerate(encoder.encode(texts)):
+                ids += tail
                 for k in range(0, len(ids), 4 * capacity):
                     owner.append(i)
                     piece.append(k // (4 * capacity))
                     parts.append(ids[k:k + 4 * capacity])
-            if len(known) > MEMORY:
-                known.clear()
-                known[""] = b""
             number = np.array(piece, dtype=np.int64)
             yield pa.RecordBatch.from_arrays(
                 [
@@ -195,8 +226,8 @@ def token_pieces(
 
     Returns the id, ``piece`` from 0, ``start`` (the document's ids before the piece), ``length`` and
     ``ids``, little-endian unsigned 32-bit numbers. Only documents longer than ``capacity`` have more
-    than one piece. A null or empty text has the one id ``end``. The tokenizer must drop white space,
-    as its words are encoded one by one; strings of special tokens are ordinary text."""
+    than one piece. A null or empty text has the one id ``end``. ``WordEncoder`` says which tokenizers
+    fit; strings of special tokens are ordinary text."""
     kind = docs.schema[id_col].dataType.simpleString()
     return docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).mapInArrow(
         _piece_batches(tokenizer_json, end, capacity), f"id {kind}, piece int, start long, length long, ids binary"
