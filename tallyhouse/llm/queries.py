@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from tallyhouse.llm.byte_bpe import decode_ids, encode_texts
 from tallyhouse.llm.language_id import fit_language_field, identify_languages
 from tallyhouse.llm.near_dedup import near_duplicates
+from tallyhouse.llm.nearest import nearest_neighbours
 from tallyhouse.llm.packing import pack, token_pieces
 from tallyhouse.llm.personal_data import find_personal_data
 from tallyhouse.llm.quality_rules import judge, learn_rules, with_statistics
@@ -123,3 +124,9 @@ def languages_of_documents(spark: SparkSession, base: str, sample_documents: int
     sample = bounded_sample(docs.where(~held_out & F.col("lang").isNotNull()), F.col("doc_id"), sample_documents)
     predicted = identify_languages(docs, fit_language_field(sample))
     return predicted.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
+def nearest_embeddings(spark: SparkSession, base: str) -> DataFrame:
+    """The five nearest embeddings of every fiftieth one, among all."""
+    embeddings = spark.read.parquet(f"{base}/embeddings.parquet")
+    return nearest_neighbours(embeddings, "vec_id % 50 = 0", 5, "vec_id", "embedding")
