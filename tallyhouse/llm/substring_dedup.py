@@ -123,16 +123,15 @@ def _keep_batches(window: int):
             counts = np.diff(words.first)
             yield pa.RecordBatch.from_arrays(
                 [
-                    batch.column("id"), batch.column("row"), pa.array(counts), pa.array(counts - np.diff(kept_before)),
-                    kept.cast(pa.string()),
+                    batch.column("data"), pa.array(counts), pa.array(counts - np.diff(kept_before)), kept.cast(pa.string()),
                 ],
-                ["id", "row", "n_words", "n_removed", "kept_text"],
+                ["data", "n_words", "n_removed", "kept_text"],
             )
     return run
 
 
 def remove_repeated_passages(
-    docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", window: int = 35,
+    docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", window: int = 35, carry: tuple[str, ...] = (),
 ) -> DataFrame:
     """Every document without the words of its repeated passages.
 
@@ -140,15 +139,16 @@ def remove_repeated_passages(
     one document; it is repeated if the same words also start anywhere else in the corpus, the same
     document included. Every word inside a repeated window goes, judged on the input, so no copy of a
     passage stays. Returns the id, ``n_words``, ``n_removed`` and ``kept_text``, the other words
-    joined by one space. A null or empty text has no words and an empty ``kept_text``; a text shorter
-    than a window stays whole. Repeated rows repeat each other. Other columns are ignored.
+    joined by one space, besides the columns named in ``carry``. A null or empty text has no words and an empty ``kept_text``; a text shorter
+    than a window stays whole. Repeated rows repeat each other.
     """
     texts = docs.select(
         F.coalesce(F.concat(F.lit("="), F.col(id_col).cast("string")), F.lit("")).alias("id"),
         F.xxhash64(F.col(id_col).cast("string"), F.col(text_col)).alias("row"), F.col(text_col).alias("text"),
+        F.struct(id_col, *carry).alias("data"),
     )
     blocks = stored(
-        texts.mapInArrow(
+        texts.drop("data").mapInArrow(
             _factor_batches(window, min(ANCHOR_WORDS, window)),
             "id string, row long, start int, windows int, anchor long, block long",
         ), "factors",
@@ -183,9 +183,8 @@ def remove_repeated_passages(
         whole.union(partly).groupBy("id", "row")
         .agg(F.collect_list(F.struct("start", "windows", "repeated")).alias("marks")), "duplicate-spans",
     )
-    return texts.join(spans, ["id", "row"], "left").mapInArrow(
-        _keep_batches(window), "id string, row long, n_words long, n_removed long, kept_text string"
-    ).select(
-        F.when(F.col("id") != "", F.expr("substring(id, 2)")).cast(docs.schema[id_col].dataType).alias(id_col),
-        "n_words", "n_removed", "kept_text",
-    )
+    kept = texts.join(spans, ["id", "row"], "left").select("text", "marks", "data")
+    return kept.mapInArrow(
+        _keep_batches(window),
+        f"data {kept.schema['data'].dataType.simpleString()}, n_words long, n_removed long, kept_text string",
+    ).select("data.*", "n_words", "n_removed", "kept_text")
