@@ -26,9 +26,9 @@ from tokenizers import Tokenizer
 from tallyhouse.llm.places import with_places
 from tallyhouse.llm.wordhash import chunks
 
-TURNS = 200
-#: Share of a length's count by which one turn may cover it.
-STEP = 0.05
+TURNS = 600
+#: How fast the weight of a length falls as it is covered.
+STEP = 0.3
 #: Known words kept in a Python worker; it starts anew beyond that.
 MEMORY = 600_000
 _PLAIN = re.compile("([A-Za-zÀ-ÖØ-öø-ÿ]+)([.,]?)").fullmatch
@@ -54,17 +54,18 @@ def best_configuration(lengths: np.ndarray, values: np.ndarray, capacity: int) -
 
 
 def solve_configurations(lengths: np.ndarray, counts: np.ndarray, capacity: int) -> list[tuple[np.ndarray, float]]:
-    """Configurations and how often to use each, which together cover the counts."""
-    covered = np.zeros(len(lengths))
+    """Configurations and how often to use each, scaled so that half of the lengths are fully covered."""
+    covered, weights = np.zeros(len(lengths)), np.ones(len(lengths))
     used: dict[bytes, float] = {}
     for _ in range(TURNS):
-        prices = lengths * np.exp(-covered / counts)
-        taken = best_configuration(lengths, prices, capacity)
+        taken = best_configuration(lengths, lengths * weights, capacity)
         inside = taken > 0
-        amount = STEP * (counts[inside] / taken[inside]).min()
+        amount = (counts[inside] / taken[inside]).min()
         covered += amount * taken
+        weights *= np.exp(-STEP * amount * taken / counts)
+        weights /= weights.max()
         used[taken.tobytes()] = used.get(taken.tobytes(), 0.0) + amount
-    scale = (covered / counts).min() or 1.0
+    scale = float(np.median(covered / counts)) or 1.0
     return [(np.frombuffer(taken, np.int64), amount / scale) for taken, amount in used.items()]
 
 
