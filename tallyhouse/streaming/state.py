@@ -10,6 +10,7 @@ driver: only the small log is read there.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -23,8 +24,10 @@ class BatchState:
     def _log(self) -> DataFrame | None:
         try:
             return self.spark.read.parquet(f"{self.root}/_log")
-        except Exception:  # no batch has been logged yet
-            return None
+        except AnalysisException as error:
+            if error.getCondition() == "PATH_NOT_FOUND":  # no batch has been logged yet
+                return None
+            raise
 
     def version_before(self, batch_id: int) -> int | None:
         """Version in force before ``batch_id``. The log is read once per process (it has one
@@ -54,5 +57,11 @@ class BatchState:
         self.version_before(0)
         return sorted(b for b, v in self._versions.items() if v == b)
 
+    def appended(self, table: str, before: int = 2**62) -> DataFrame | None:
+        """All rows of an append-only table that committed batches below ``before`` wrote, with
+        their ``batch``."""
+        paths = [f"{self.root}/{table}/batch={batch}" for batch in self.committed() if batch < before]
+        return self.spark.read.option("basePath", f"{self.root}/{table}").parquet(*paths) if paths else None
+
     def latest(self, table: str) -> DataFrame | None:
         return self.read(table, self.version_before(2**62))
