@@ -32,16 +32,34 @@ def _wh(spark: SparkSession, base: str) -> Warehouse:
     return Warehouse(Sources(spark, base))
 
 
+def _store(spark: SparkSession, name: str, table: DataFrame, out_dir: str | None = None) -> DataFrame:
+    """Write a table below ``out_dir``, or below a new folder, and return it as stored."""
+    path = f"{(out_dir or _run_folder(spark, name.split('/')[-1])).rstrip('/')}/{name}"
+    table.write.parquet(path)
+    return spark.read.parquet(path)
+
+
+def _store_load(spark: SparkSession, name: str, load: D.Load, out_dir: str | None = None, cursor: bool = True) -> DataFrame:
+    """Write a loader's table, then the rows it held or rejected, and its cursor last, so that a crash
+    before the cursor leaves the earlier one in charge. Returns the table as stored."""
+    folder = out_dir or _run_folder(spark, name)
+    table = _store(spark, f"dds/{name}", load.table, folder)
+    _store(spark, "dds/rejected_rows", load.rejects, folder)
+    if cursor:
+        _store(spark, "dds/srv_wf_settings", load.cursor.select(F.lit(name).alias("workflow_key"), "last_id"), folder)
+    return table
+
+
 # ----------------------------------------------------------------------------- marts
 
-def settlement_report(spark: SparkSession, base: str) -> DataFrame:
-    """Daily restaurant settlement over closed orders (upserted over an empty mart)."""
-    return M.refresh_settlement(None, _wh(spark, base).settlement())
+def settlement_report(spark: SparkSession, base: str, prior: DataFrame | None = None, out_dir: str | None = None) -> DataFrame:
+    """Daily restaurant settlement over closed orders, upserted over the ``prior`` mart and stored."""
+    return _store(spark, "cdm/dm_settlement_report", M.refresh_settlement(prior, _wh(spark, base).settlement()), out_dir)
 
 
-def courier_ledger(spark: SparkSession, base: str) -> DataFrame:
-    """Monthly courier ledger, rebuilt in full."""
-    return _wh(spark, base).ledger()
+def courier_ledger(spark: SparkSession, base: str, out_dir: str | None = None) -> DataFrame:
+    """Monthly courier ledger, rebuilt in full and stored."""
+    return _store(spark, "cdm/dm_courier_ledger", _wh(spark, base).ledger(), out_dir)
 
 
 def daily_restaurant_sales(spark: SparkSession, base: str) -> DataFrame:
@@ -86,40 +104,40 @@ def settlement_upsert_over_prior(spark: SparkSession, base: str, cut: str = "202
 
 # ----------------------------------------------------------------------------- detail layer
 
-def dim_users(spark: SparkSession, base: str) -> DataFrame:
-    return _wh(spark, base).dm_users.table
+def dim_users(spark: SparkSession, base: str, out_dir: str | None = None) -> DataFrame:
+    return _store_load(spark, "dm_users", _wh(spark, base).dm_users, out_dir)
 
 
-def dim_restaurants(spark: SparkSession, base: str) -> DataFrame:
-    return _wh(spark, base).dm_restaurants.table
+def dim_restaurants(spark: SparkSession, base: str, out_dir: str | None = None) -> DataFrame:
+    return _store_load(spark, "dm_restaurants", _wh(spark, base).dm_restaurants, out_dir)
 
 
-def dim_products(spark: SparkSession, base: str) -> DataFrame:
-    return _wh(spark, base).dm_products.table
+def dim_products(spark: SparkSession, base: str, out_dir: str | None = None) -> DataFrame:
+    return _store_load(spark, "dm_products", _wh(spark, base).dm_products, out_dir)
 
 
-def dim_timestamps(spark: SparkSession, base: str) -> DataFrame:
-    return _wh(spark, base).dm_timestamps.table
+def dim_timestamps(spark: SparkSession, base: str, out_dir: str | None = None) -> DataFrame:
+    return _store_load(spark, "dm_timestamps", _wh(spark, base).dm_timestamps, out_dir)
 
 
-def dim_orders(spark: SparkSession, base: str) -> DataFrame:
-    return _wh(spark, base).dm_orders.table
+def dim_orders(spark: SparkSession, base: str, out_dir: str | None = None) -> DataFrame:
+    return _store_load(spark, "dm_orders", _wh(spark, base).dm_orders, out_dir)
 
 
-def dim_couriers(spark: SparkSession, base: str) -> DataFrame:
-    return _wh(spark, base).dm_couriers.table
+def dim_couriers(spark: SparkSession, base: str, out_dir: str | None = None) -> DataFrame:
+    return _store(spark, "dds/dm_couriers", _wh(spark, base).dm_couriers.table, out_dir)
 
 
-def fact_product_sales(spark: SparkSession, base: str) -> DataFrame:
-    return _wh(spark, base).sales.table
+def fact_product_sales(spark: SparkSession, base: str, out_dir: str | None = None) -> DataFrame:
+    return _store_load(spark, "fct_product_sales", _wh(spark, base).sales, out_dir)
 
 
-def fact_deliveries(spark: SparkSession, base: str) -> DataFrame:
-    return _wh(spark, base).deliveries.table
+def fact_deliveries(spark: SparkSession, base: str, out_dir: str | None = None) -> DataFrame:
+    return _store_load(spark, "fct_deliveries", _wh(spark, base).deliveries, out_dir, cursor=False)
 
 
-def orders_with_courier(spark: SparkSession, base: str) -> DataFrame:
-    return _wh(spark, base).order_couriers
+def orders_with_courier(spark: SparkSession, base: str, out_dir: str | None = None) -> DataFrame:
+    return _store(spark, "dds/order_couriers", _wh(spark, base).order_couriers, out_dir)
 
 
 def _run_folder(spark: SparkSession, name: str) -> str:
@@ -157,41 +175,49 @@ def rejected_rows_report(spark: SparkSession, base: str) -> DataFrame:
 SPAN_END = "2026-04-01 00:00:00"
 
 
-def stage_ranks(spark: SparkSession, base: str) -> DataFrame:
-    return ST.stage_ranks(Sources(spark, base).bonus_ranks)
+def stage_ranks(spark: SparkSession, base: str, out_dir: str | None = None) -> DataFrame:
+    return _store(spark, "stg/bonussystem_ranks", ST.stage_ranks(Sources(spark, base).bonus_ranks), out_dir)
 
 
-def stage_bonus_users(spark: SparkSession, base: str) -> DataFrame:
-    return ST.stage_bonus_users(Sources(spark, base).bonus_users)
+def stage_bonus_users(spark: SparkSession, base: str, out_dir: str | None = None) -> DataFrame:
+    return _store(spark, "stg/bonussystem_users", ST.stage_bonus_users(Sources(spark, base).bonus_users), out_dir)
 
 
-def stage_outbox_events(spark: SparkSession, base: str) -> DataFrame:
-    """The batch appended to an empty staging copy of the outbox (every event above -1)."""
-    return ST.stage_events(Sources(spark, base).bonus_outbox).batch
+def stage_outbox_events(spark: SparkSession, base: str, staged: DataFrame | None = None, out_dir: str | None = None) -> DataFrame:
+    """Append the outbox events above the largest one in ``staged``, store the table and then the
+    cursor, and return the appended events."""
+    folder = out_dir or _run_folder(spark, "events")
+    run = ST.stage_events(Sources(spark, base).bonus_outbox, staged)
+    table = _store(spark, "stg/bonussystem_events", run.table, folder)
+    _store(spark, "stg/srv_wf_settings", CU.cursor_row(spark, "bonussystem_events", run.cursor), folder)
+    return table if staged is None else table.join(staged.select("id"), "id", "left_anti")
 
 
 def _stage_recent(docs: DataFrame, as_of: str, days: int, cap: int) -> DataFrame:
     return ST.stage_documents(docs, None, as_of, days, cap)
 
 
-def stage_user_documents(spark: SparkSession, base: str, as_of: str = SPAN_END, days: int = 8, cap: int = 10_000) -> DataFrame:
-    return _stage_recent(Sources(spark, base).user_docs, as_of, days, cap)
+def stage_user_documents(spark: SparkSession, base: str, as_of: str = SPAN_END, days: int = 8, cap: int = 10_000,
+                         out_dir: str | None = None) -> DataFrame:
+    return _store(spark, "stg/ordersystem_users", _stage_recent(Sources(spark, base).user_docs, as_of, days, cap), out_dir)
 
 
-def stage_restaurant_documents(spark: SparkSession, base: str, as_of: str = SPAN_END, days: int = 8, cap: int = 10_000) -> DataFrame:
-    return _stage_recent(Sources(spark, base).restaurant_docs, as_of, days, cap)
+def stage_restaurant_documents(spark: SparkSession, base: str, as_of: str = SPAN_END, days: int = 8, cap: int = 10_000,
+                         out_dir: str | None = None) -> DataFrame:
+    return _store(spark, "stg/ordersystem_restaurants", _stage_recent(Sources(spark, base).restaurant_docs, as_of, days, cap), out_dir)
 
 
-def stage_order_documents(spark: SparkSession, base: str, as_of: str = SPAN_END, days: int = 8, cap: int = 10_000) -> DataFrame:
-    return _stage_recent(Sources(spark, base).order_docs, as_of, days, cap)
+def stage_order_documents(spark: SparkSession, base: str, as_of: str = SPAN_END, days: int = 8, cap: int = 10_000,
+                         out_dir: str | None = None) -> DataFrame:
+    return _store(spark, "stg/ordersystem_orders", _stage_recent(Sources(spark, base).order_docs, as_of, days, cap), out_dir)
 
 
-def stage_courier_records(spark: SparkSession, base: str, run: str | None = None) -> DataFrame:
-    return ST.stage_api_run(Sources(spark, base).courier_feed, "_id", run)
+def stage_courier_records(spark: SparkSession, base: str, run: str | None = None, out_dir: str | None = None) -> DataFrame:
+    return _store(spark, "stg/api_couriers", ST.stage_api_run(Sources(spark, base).courier_feed, "_id", run), out_dir)
 
 
-def stage_delivery_records(spark: SparkSession, base: str, run: str | None = None) -> DataFrame:
-    return ST.stage_api_run(Sources(spark, base).delivery_feed, "delivery_id", run)
+def stage_delivery_records(spark: SparkSession, base: str, run: str | None = None, out_dir: str | None = None) -> DataFrame:
+    return _store(spark, "stg/api_deliveries", ST.stage_api_run(Sources(spark, base).delivery_feed, "delivery_id", run), out_dir)
 
 
 def normalize_documents(spark: SparkSession, base: str) -> DataFrame:
@@ -453,13 +479,15 @@ def lookup_keys(spark: SparkSession, base: str) -> DataFrame:
     return o.select("order_key", "user_ref", "user_sk", "restaurant_ref", "restaurant_sk")
 
 
-def resolve_prefix(spark: SparkSession, base: str) -> DataFrame:
-    """Orders in arrival order up to the first whose user is unknown (it and later ones wait)."""
+def resolve_prefix(spark: SparkSession, base: str, out_dir: str | None = None) -> DataFrame:
+    """Orders in arrival order up to the first whose user is unknown. That one and all later ones
+    wait; they are stored as ``rejected_rows``, with the one that blocks marked."""
     src = Sources(spark, base)
     pos = _first_seen_keys(src.order_docs, "position")
     o = _latest_orders(src).select("object_id", F.col("p.user.id").alias("user_ref")).join(pos, "object_id")
     o = RS.known(o, "user_ref", src.user_docs, "object_id", "_ok")
-    accepted, _blocking = RS.accept_prefix(o, F.col("_ok"), "position")
+    accepted, waiting = RS.accept_prefix(o, F.col("_ok"), "position")
+    _store(spark, "rejected_rows", waiting.select(F.col("object_id").alias("order_key"), "position", "user_ref", F.col("_blocks").alias("blocks")), out_dir)
     return accepted.select(F.col("object_id").alias("order_key"), "position", "user_ref")
 
 

@@ -37,16 +37,17 @@ def blocker(df: DataFrame, ok: Column, seq: str) -> DataFrame:
 
 
 def accept_prefix(df: DataFrame, ok: Column, seq: str) -> tuple[DataFrame, DataFrame]:
-    """Rows before the first failing one, in ``seq`` order, and the blocking row itself.
+    """Rows before the first failing one, in ``seq`` order, and all waiting rows: that one, with
+    ``_blocks`` true, and every later one.
 
     The cut is one scalar (the blocker's ``seq``) brought to the driver and applied as a literal
     filter, so the rows are never sorted or gathered and the filter can reach the scan. Rows after
     the blocker are not validated further."""
     cut = blocker(df, ok, seq).first()["_block"]
     if cut is None:
-        return df, df.where(F.lit(False))
+        return df, df.where(F.lit(False)).withColumn("_blocks", F.lit(False))
     edge = literal_of(cut, df.schema[seq].dataType)
-    return df.where(F.col(seq) < edge), df.where(F.col(seq) == edge)
+    return df.where(F.col(seq) < edge), df.where(F.col(seq) >= edge).withColumn("_blocks", F.col(seq) == edge)
 
 
 def split_matched(df: DataFrame, reasons: Sequence[tuple[str, Column]]) -> tuple[DataFrame, DataFrame]:

@@ -47,6 +47,13 @@ def _rejects(df: DataFrame, table: str, record: str | Column, reason: str | Colu
     return df.select(F.lit(table).alias("table"), rec.cast("string").alias("record"), why.alias("reason"))
 
 
+def _held(reason: Column, what: str) -> Column:
+    """Why a waiting row waits: its own reason if it blocks, else the row before it that does."""
+    return F.when(F.col("_blocks"), F.concat(reason, F.lit("; held with all later ones"))).otherwise(
+        F.lit(f"held behind an earlier {what} that does not resolve")
+    )
+
+
 def _cursor(batch: DataFrame, col: str, previous: int) -> DataFrame:
     if not isinstance(batch.schema[col].dataType, (LongType, IntegerType)):
         return batch.agg(F.max(col).cast("string").alias("last_id"))
@@ -227,7 +234,7 @@ def load_products(
     new = insert_missing(target, rows, ["product_id"])
     table = _finish(new, target, ["staged_id", "position"], S.DM_PRODUCTS)
     rejects = _union([
-        _rejects(blocking, "dm_products", "object_id", "restaurant not in dm_restaurants; held"),
+        _rejects(blocking, "dm_products", "object_id", _held(F.lit("restaurant not in dm_restaurants"), "restaurant")),
         _rejects(bad, "dm_products", F.concat_ws("/", "restaurant_id", F.col("position").cast("string")), F.col("reason")),
     ])
     return Load(table, rejects, _cursor(accepted, "staged_id", cursor))
@@ -310,9 +317,9 @@ def load_orders(
     else:
         status = rows.groupBy("order_key").agg(F.max_by("order_status", "staged_id").alias("order_status"))
         refreshed = update_from(target.select(*S.DM_ORDERS), status, ["order_key"], ["order_status"])
-        new = next_ids(insert_missing(target, rows, ["order_key"], seq=["staged_id"]), target, ["staged_id"])
+        new = next_ids(insert_missing(target, one_per_order(rows), ["order_key"]), target, ["staged_id"])
         table = refreshed.unionByName(new.select(*S.DM_ORDERS))
-    rejects = _rejects(blocking, "dm_orders", "object_id", F.concat(F.col("reason"), F.lit("; held with all later orders")))
+    rejects = _rejects(blocking, "dm_orders", "object_id", _held(F.col("reason"), "order"))
     return Load(table, rejects, _cursor(accepted, "staged_id", cursor))
 
 

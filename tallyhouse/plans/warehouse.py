@@ -253,10 +253,10 @@ class Warehouse:
         if with_cursors:
             tables["dds/rejected_rows"] = self.rejects()
         for name, df in tables.items():
-            df.write.mode("overwrite").parquet(f"{root}/{name}")
+            df.write.parquet(f"{root}/{name}")
         names = list(tables)
         if with_cursors:
-            self.cursors().write.mode("overwrite").parquet(f"{root}/dds/srv_wf_settings")
+            self.cursors().write.parquet(f"{root}/dds/srv_wf_settings")
             names.append("dds/srv_wf_settings")
         counts = [(n, spark.read.parquet(f"{root}/{n}").count()) for n in names]
         return spark.createDataFrame(counts, "table string, rows bigint")

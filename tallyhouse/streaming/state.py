@@ -1,67 +1,67 @@
-"""Versioned table state for ``foreachBatch`` jobs.
+"""Table state for ``foreachBatch`` jobs.
 
-Each micro-batch that changes a table writes a complete new version under
-``<root>/<table>/batch=<id>`` and then records ``(batch_id, version)`` in ``<root>/_log``. The
-current state for batch ``k`` is the version logged by the largest batch id below ``k``. A
-batch replayed after a crash rewrites the same paths, so replays change nothing; a batch that
-fails a check logs the previous version and writes no data. State never passes through the
-driver: only the small log is read there.
+Each micro-batch writes its tables to folders of its own, ``<root>/<table>/batch=<id>/attempt=<key>``,
+and then records the attempt in ``<root>/_log``. Nothing is ever overwritten: a batch replayed after a
+crash is a new attempt, and the last one recorded counts. The state before batch ``k`` is what the
+largest recorded batch below ``k`` wrote. Only the small log is read on the driver.
 """
 
 from __future__ import annotations
 
+import time
+import uuid
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 
 class BatchState:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
-        self._versions: dict[int, int | None] | None = None
+        self._key = uuid.uuid4().hex
+        self._attempts: dict[int, str] | None = None
 
-    def _log(self) -> DataFrame | None:
-        try:
-            return self.spark.read.parquet(f"{self.root}/_log")
-        except AnalysisException as error:
-            if error.getCondition() == "PATH_NOT_FOUND":  # no batch has been logged yet
-                return None
-            raise
+    def _committed(self) -> dict[int, str]:
+        """The attempt that counts for every recorded batch. The log is read once per process (it has
+        one small row per attempt) and then kept up to date by ``commit``."""
+        if self._attempts is None:
+            try:
+                log = self.spark.read.parquet(f"{self.root}/_log").orderBy("recorded").collect()
+            except AnalysisException as error:
+                if error.getCondition() != "PATH_NOT_FOUND":
+                    raise
+                log = []  # no batch has been recorded yet
+            self._attempts = {row.batch_id: row.attempt for row in log}
+        return self._attempts
 
     def version_before(self, batch_id: int) -> int | None:
-        """Version in force before ``batch_id``. The log is read once per process (it has one
-        small row per batch) and then kept up to date by ``commit``."""
-        if self._versions is None:
-            log = self._log()
-            self._versions = {} if log is None else {r.batch_id: r.version for r in log.collect()}
-        earlier = [b for b in self._versions if b < batch_id]
-        return self._versions[max(earlier)] if earlier else None
+        """The batch whose tables are in force before ``batch_id``."""
+        return max((batch for batch in self._committed() if batch < batch_id), default=None)
 
-    def read(self, table: str, version: int | None) -> DataFrame | None:
-        if version is None:
-            return None
-        return self.spark.read.parquet(f"{self.root}/{table}/batch={version}")
+    def _path(self, table: str, batch_id: int) -> str:
+        return f"{self.root}/{table}/batch={batch_id}/attempt={self._committed().get(batch_id, self._key)}"
 
-    def write(self, table: str, df: DataFrame, batch_id: int) -> None:
-        df.write.mode("overwrite").parquet(f"{self.root}/{table}/batch={batch_id}")
+    def read(self, table: str, version: int | None) -> DataFrame | None:
+        return None if version is None else self.spark.read.parquet(self._path(table, version))
 
-    def commit(self, batch_id: int, version: int | None) -> None:
-        row = self.spark.createDataFrame([(batch_id, version)], "batch_id long, version long")
-        row.write.mode("overwrite").parquet(f"{self.root}/_log/batch={batch_id}")
-        if self._versions is not None:
-            self._versions[batch_id] = version
+    def write(self, table: str, df: DataFrame, batch_id: int) -> DataFrame:
+        """Write a table for a batch that is not recorded yet, and read it back."""
+        path = f"{self.root}/{table}/batch={batch_id}/attempt={self._key}"
+        df.write.parquet(path)
+        return self.spark.read.parquet(path)
 
-    def committed(self) -> list[int]:
-        """Batch ids that wrote a new version, in order."""
-        self.version_before(0)
-        return sorted(b for b, v in self._versions.items() if v == b)
+    def commit(self, batch_id: int) -> None:
+        row = self.spark.createDataFrame([(batch_id, self._key, time.time())], "batch_id long, attempt string, recorded double")
+        row.write.mode("append").parquet(f"{self.root}/_log")
+        self._committed()[batch_id] = self._key
+        self._key = uuid.uuid4().hex
 
     def appended(self, table: str, before: int = 2**62) -> DataFrame | None:
-        """All rows of an append-only table that committed batches below ``before`` wrote, with
-        their ``batch``."""
-        paths = [f"{self.root}/{table}/batch={batch}" for batch in self.committed() if batch < before]
-        return self.spark.read.option("basePath", f"{self.root}/{table}").parquet(*paths) if paths else None
+        """All rows of an append-only table that recorded batches below ``before`` wrote, with their
+        ``batch``."""
+        paths = [self._path(table, batch) for batch in sorted(self._committed()) if batch < before]
+        return self.spark.read.option("basePath", f"{self.root}/{table}").parquet(*paths).drop("attempt") if paths else None
 
     def latest(self, table: str) -> DataFrame | None:
         return self.read(table, self.version_before(2**62))

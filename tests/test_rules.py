@@ -64,7 +64,8 @@ def test_blocked_order_holds_later_ones(spark):
     load = D.load_orders(staged, users, rests, stamps)
     assert [r.order_key for r in load.table.collect()] == ["o1"]
     assert load.cursor.first().last_id == 1
-    assert [r.record for r in load.rejects.collect()] == ["o2"]
+    held = {r.record: r.reason for r in load.rejects.collect()}
+    assert set(held) == {"o2", "o3"} and "held behind" in held["o3"] and "held with all later ones" in held["o2"]
 
 
 def test_order_missing_user_blocks(spark):
