@@ -358,13 +358,19 @@ def check_range(spark: SparkSession, base: str) -> DataFrame:
         F.concat_ws("/", F.col("event_id").cast("string"), F.col("l.product_id")).alias("record"), "l")
     orders = _docs(src, "order_docs", S.ORDER_DOC).select(F.col("p._id").alias("record"), F.col("p.date").alias("v"))
     lo, hi = D.YEAR_RANGE
+    amounts = {
+        field: (F.col(f"l.{field}"), F.col(f"l.{field}").try_cast("decimal(19,5)") >= 0)
+        for field in ("quantity", "price", "product_cost", "bonus_payment", "bonus_grant")
+    }
+    found = {
+        "delivery": (dels, {"rate": (F.col("v"), F.col("v").try_cast("int").between(1, 5))}),
+        "menu_item": (items, {"price": (F.col("v"), F.col("v").try_cast("decimal(19,5)") >= 0)}),
+        "payment_line": (raw_lines, amounts),
+        "order": (orders, {"date": (F.col("v"), F.year(parse_seconds(F.col("v"))).between(lo, hi))}),
+    }
     parts = [
-        _range_rows(dels, "delivery", "rate", F.col("v").try_cast("int"), lambda x: x.between(1, 5)),
-        _range_rows(items, "menu_item", "price", F.col("v").try_cast("decimal(19,5)"), lambda x: x >= 0),
-        *[_range_rows(raw_lines.select("record", F.col(f"l.{f}").alias("v")), "payment_line", f,
-                      F.col("v").try_cast("decimal(19,5)"), lambda x: x >= 0)
-          for f in ("quantity", "price", "product_cost", "bonus_payment", "bonus_grant")],
-        _range_rows(orders, "order", "date", F.year(parse_seconds(F.col("v"))), lambda x: x.between(lo, hi)),
+        CH.out_of_range(rows, rules, ["record"]).select(F.lit(source).alias("source"), "record", "field", "value")
+        for source, (rows, rules) in found.items()
     ]
     out = parts[0]
     for p in parts[1:]:
@@ -372,12 +378,6 @@ def check_range(spark: SparkSession, base: str) -> DataFrame:
     return out.distinct()
 
 
-def _range_rows(df: DataFrame, source: str, field: str, typed, ok) -> DataFrame:
-    t = df.withColumn("_t", typed)
-    return t.where(F.col("_t").isNotNull() & ~ok(F.col("_t"))).select(
-        F.lit(source).alias("source"), "record", F.lit(field).alias("field"), F.col("v").cast("string").alias("value"))
-
-
 def check_unique(spark: SparkSession, base: str) -> DataFrame:
     """Keys occurring more than once where the warehouse needs them unique."""
     src = Sources(spark, base)

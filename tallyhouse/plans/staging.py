@@ -22,9 +22,9 @@ from tallyhouse.operators.merge import append_unique, insert_missing, update_fro
 
 DOC_ORDER = ["update_ts", "object_id", "doc"]
 
-# Default document read: look back 8 days from the run instant, at most 10,000 documents.
+# Default document read: look back 8 days from the run instant. A cap on the number of documents
+# is a choice of the job that sets it; by default there is none.
 LOOKBACK_DAYS = 8
-DOCUMENT_CAP = 10_000
 
 
 # ----------------------------------------------------------------------------- documents
@@ -37,7 +37,7 @@ def document_candidates(docs: DataFrame, as_of: str | None = None, days: int = L
     return d
 
 
-def recent_documents(docs: DataFrame, as_of: str, days: int = LOOKBACK_DAYS, k: int = DOCUMENT_CAP) -> DataFrame:
+def recent_documents(docs: DataFrame, as_of: str, days: int = LOOKBACK_DAYS, k: int = 10_000) -> DataFrame:
     """The ``k`` oldest distinct versions in the look-back window, with ``position`` 1..k.
 
     ``orderBy(...).limit(k)`` plans as a top-k (``TakeOrderedAndProject``): each task keeps k
@@ -62,7 +62,7 @@ def stage_documents(
     staged: DataFrame | None = None,
     as_of: str | None = None,
     days: int = LOOKBACK_DAYS,
-    cap: int | None = DOCUMENT_CAP,
+    cap: int | None = None,
     numbered: bool = True,
 ) -> DataFrame:
     """Apply one staging run to the envelope table and return the new table.
@@ -95,7 +95,7 @@ def replay_daily_staging(
     first_run: str,
     last_run: str,
     days: int = LOOKBACK_DAYS,
-    cap: int = DOCUMENT_CAP,
+    cap: int = 2**31 - 1,
 ) -> DataFrame:
     """What staging holds after one capped, windowed run every midnight from ``first_run`` to
     ``last_run``, computed as one set-based plan instead of a loop of jobs.
