@@ -7,6 +7,7 @@ that a run fixes (an instant, a cut, a cursor) are keyword arguments with the bu
 from __future__ import annotations
 
 import uuid
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -159,6 +160,74 @@ def detail_layer_refresh(spark: SparkSession, base: str, out_dir: str | None = N
     return wh.write(out_dir or _run_folder(spark, "detail"), {**wh.staging_tables(), **wh.detail_tables()})
 
 
+def load_dimensions(sources: Sources, stored: str | None, out_dir: str) -> dict[str, DataFrame]:
+    """One run of the five dimension loaders over the documents of ``sources``.
+
+    ``stored`` is the folder that the run before wrote; None starts from nothing. Documents are staged
+    onto what is staged there, and each loader takes the staged rows above its stored cursor into its
+    stored table, so ids stay and a run without new documents changes nothing. Everything is written
+    to the new folder ``out_dir``: tables, then held and rejected rows, then the cursors."""
+    spark = sources.spark
+
+    def earlier(name: str) -> DataFrame | None:
+        return None if stored is None else spark.read.parquet(f"{stored}/{name}")
+
+    cursors = earlier("dds/srv_wf_settings")
+    staged = {
+        kind: _store(spark, f"stg/ordersystem_{kind}", ST.stage_documents(docs, earlier(f"stg/ordersystem_{kind}")), out_dir)
+        for kind, docs in (("users", sources.user_docs), ("restaurants", sources.restaurant_docs), ("orders", sources.order_docs))
+    }
+    tables: dict[str, DataFrame] = {}
+    loads: dict[str, D.Load] = {}
+
+    def load(name: str, loader, rows: DataFrame, *lookups: DataFrame) -> None:
+        loads[name] = loader(rows, *lookups, target=earlier(f"dds/{name}"), cursor=CU.read_cursor(cursors, name))
+        tables[name] = _store(spark, f"dds/{name}", loads[name].table, out_dir)
+
+    load("dm_users", D.load_users, staged["users"])
+    load("dm_restaurants", D.load_restaurants, staged["restaurants"])
+    load("dm_products", D.load_products, staged["restaurants"], tables["dm_restaurants"])
+    load("dm_timestamps", D.load_timestamps, staged["orders"])
+    load("dm_orders", D.load_orders, staged["orders"], tables["dm_users"], tables["dm_restaurants"], tables["dm_timestamps"])
+    rejects = [each.rejects for each in loads.values()]
+    _store(spark, "dds/rejected_rows", reduce(DataFrame.unionByName, rejects), out_dir)
+    marks = [each.cursor.select(F.lit(name).alias("workflow_key"), "last_id") for name, each in loads.items()]
+    _store(spark, "dds/srv_wf_settings", reduce(DataFrame.unionByName, marks), out_dir)
+    return tables
+
+
+def detail_second_run(spark: SparkSession, base: str, cut: str = "2026-01-01 00:00:00", out_dir: str | None = None) -> DataFrame:
+    """Load the five dimensions twice: first from the documents up to ``cut``, then from the stored
+    tables and cursors with the rest. Returns every row with the run that inserted it."""
+    src, root = Sources(spark, base), out_dir or _run_folder(spark, "two-runs")
+    edge = F.lit(cut).cast("timestamp_ntz")
+
+    class Arrived(Sources):
+        def __init__(self, first: bool):
+            super().__init__(spark, base)
+            self.first = first
+
+        def __getattr__(self, name):
+            docs = getattr(src, name)
+            return docs.where(F.col("update_ts") <= edge if self.first else F.col("update_ts") > edge)
+
+    first = load_dimensions(Arrived(True), None, f"{root}/run1")
+    second = load_dimensions(Arrived(False), f"{root}/run1", f"{root}/run2")
+    shown = {
+        "dm_users": ("user_id", "user_name"), "dm_restaurants": ("restaurant_id", "restaurant_name"),
+        "dm_products": ("product_id", "product_name"), "dm_timestamps": ("ts", None), "dm_orders": ("order_key", "order_status"),
+    }
+    parts = []
+    for name, (key, label) in shown.items():
+        record = format_seconds(F.col(key)) if key == "ts" else F.col(key)
+        known = first[name].select("id", F.lit(1).alias("_run"))
+        parts.append(second[name].join(known, "id", "left").select(
+            F.lit(name).alias("table_name"), record.alias("record_key"),
+            (F.col(label) if label else F.lit(None).cast("string")).alias("label"), F.coalesce("_run", F.lit(2)).alias("run"),
+        ))
+    return reduce(DataFrame.unionByName, parts)
+
+
 def courier_layer_refresh(spark: SparkSession, base: str, out_dir: str | None = None) -> DataFrame:
     """Stage the courier and delivery fetches, load dm_couriers and fct_deliveries, set couriers on orders."""
     wh = _wh(spark, base)
