@@ -27,6 +27,7 @@ from tallyhouse.plans import staging as ST
 from tallyhouse.plans import marts as M
 from tallyhouse.plans.warehouse import Warehouse
 from tallyhouse.sources.tables import Sources
+from tallyhouse.storage import shared_folder
 
 
 def _wh(spark: SparkSession, base: str) -> Warehouse:
@@ -142,11 +143,8 @@ def orders_with_courier(spark: SparkSession, base: str, out_dir: str | None = No
 
 
 def _run_folder(spark: SparkSession, name: str) -> str:
-    """A new folder for one refresh under the cluster's shared ``spark.checkpoint.dir``."""
-    root = spark.sparkContext.getCheckpointDir()
-    if not root:
-        raise RuntimeError("spark.checkpoint.dir is not set; refresh jobs write their tables under it")
-    return f"{root.rstrip('/')}/{name}-{uuid.uuid4().hex}"
+    """A new folder for one run below the session's shared folder."""
+    return f"{shared_folder(spark)}/{name}-{uuid.uuid4().hex}"
 
 
 def warehouse_end_to_end(spark: SparkSession, base: str, out_dir: str | None = None) -> DataFrame:

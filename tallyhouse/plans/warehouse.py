@@ -21,6 +21,7 @@ from tallyhouse.plans import detail as D
 from tallyhouse.plans import marts as M
 from tallyhouse.plans import staging as ST
 from tallyhouse.sources.tables import Sources
+from tallyhouse.storage import shared_folder
 
 
 class Warehouse:
@@ -30,15 +31,11 @@ class Warehouse:
         self._run_dir: str | None = None
 
     def _keep(self, df: DataFrame, name: str) -> DataFrame:
-        """Write an intermediate that several later steps read as a Parquet table under the
-        session's ``spark.checkpoint.dir`` (a shared folder on a cluster) and read it back. This
-        cuts the lineage, so later steps and a lost executor re-read the table instead of
-        re-parsing every document. Without a checkpoint folder the plan stays lazy."""
-        root = self.src.spark.sparkContext.getCheckpointDir()
-        if not root:
-            return df
+        """Write an intermediate that several later steps read as a Parquet table in the session's
+        shared folder and read it back. This cuts the lineage, so later steps and a lost executor
+        re-read the table instead of re-parsing every document."""
         if self._run_dir is None:
-            self._run_dir = f"{root.rstrip('/')}/warehouse-{uuid.uuid4().hex}"
+            self._run_dir = f"{shared_folder(self.src.spark)}/warehouse-{uuid.uuid4().hex}"
         path = f"{self._run_dir}/{name}"
         df.write.parquet(path)
         return self.src.spark.read.parquet(path)
