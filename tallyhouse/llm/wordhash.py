@@ -14,7 +14,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-CHUNK_BYTES = 1 << 20
+CHUNK_BYTES = 1 << 19
 _SEPARATORS = np.array([9, 10, 11, 12, 13, 32])
 _IS_WORD = np.ones(256, dtype=bool)
 _IS_WORD[_SEPARATORS] = False
@@ -100,7 +100,7 @@ def words_of(texts: pa.Array, lower: bool = False) -> Words:
 
 
 def chunks(batches: Iterator[pa.RecordBatch], text: str) -> Iterator[pa.RecordBatch]:
-    """Cut batches into slices of a few megabytes of text; one longer text makes a slice alone."""
+    """Cut batches into slices of half a megabyte of text; one longer text makes a slice alone."""
     for batch in batches:
         if batch.num_rows == 0:
             continue
