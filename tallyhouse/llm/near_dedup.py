@@ -7,10 +7,12 @@ one fixed bin, so every coordinate is filled and estimates concentrate as with i
 Bands of coordinates give buckets, buckets give candidate pairs, and each pair is confirmed on the
 full shingle sets.
 
-A bucket of at most ``SMALL_BUCKET`` documents yields all its pairs. A larger one never does: its
-documents are compared with a hub, the document that shares most buckets with the others. Two
-documents linked with each other but not through the hub share text that the hub lacks, so shingles
-missing from the hub give a second, finer set of buckets.
+A bucket of at most ``SMALL_BUCKET`` documents yields all its pairs. A larger one is first compared
+with a hub, the document that shares most buckets with the others, which joins most of it into one
+component. Pairs inside a component need no comparison. The documents outside the bucket's largest
+component are then compared with all others, a growing number of them at a time, until the bucket
+is one component or no pair across components is left. So every link between two documents of a
+bucket counts, and the work grows with what the hubs leave apart.
 """
 
 from __future__ import annotations
@@ -29,6 +31,8 @@ from tallyhouse.llm.wordhash import Words, chunks, mix, words_of
 BANDS = 32
 ROWS = 7
 SMALL_BUCKET = 8
+#: Documents of a large bucket that are compared with all others at first; eight times as many each further time.
+FIRST_ASKED = 16
 EMPTY = np.uint64(2**64 - 1)
 
 
@@ -111,39 +115,31 @@ def _set_batches(length: int):
 
 
 def _confirm_batches(percent: int):
-    """Whether 100 * |a and b| >= percent * |a or b|, and for hub pairs the shingles that the hub lacks.
-
-    Linked partners miss at most (100 - percent) / percent of a's shingles, so that many of the
-    smallest ones, and one more, are enough to meet every partner."""
+    """Whether 100 * |a and b| >= percent * |a or b|."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            linked, own = [], []
-            for a, b, hub in zip(batch.column("set_a"), batch.column("set_b"), batch.column("hub").to_pylist()):
+            linked = []
+            for a, b in zip(batch.column("set_a"), batch.column("set_b")):
                 a, b = (np.frombuffer(x.as_buffer(), np.uint64) for x in (a, b))
-                both = np.sort(np.concatenate([a, b]))
-                shared = both[1:][both[1:] == both[:-1]]
-                linked.append(100 * len(shared) >= percent * (len(a) + len(b) - len(shared)))
-                lacking = np.setdiff1d(a, shared, assume_unique=True) if hub else a[:0]
-                own.append(lacking[: len(a) * (100 - percent) // percent + 1].view(np.int64))
+                both = np.sort(np.concatenate([a, b]), kind="stable")
+                shared = np.count_nonzero(both[1:] == both[:-1])
+                linked.append(100 * shared >= percent * (len(both) - shared))
             yield pa.RecordBatch.from_arrays(
-                [batch.column("a"), batch.column("b"), pa.array(linked, pa.bool_()), pa.array(own, pa.list_(pa.int64()))],
-                ["a", "b", "linked", "own"],
+                [batch.column("a"), batch.column("b"), pa.array(linked, pa.bool_())], ["a", "b", "linked"]
             )
     return run
 
 
-def _candidates(members: DataFrame) -> DataFrame:
-    """Pairs (a, b, hub) to compare from rows (bucket, id): all pairs of small buckets, and each
-    document of a large bucket with the bucket's hubs."""
-    sizes = stored(members.groupBy("bucket").agg(F.count("*").alias("size")).where("size > 1"), "bucket-sizes")
-    shared = stored(members.join(sizes, "bucket"), "buckets")
-    small = shared.where(F.col("size") <= SMALL_BUCKET)
-    pairs = (
-        small.select("bucket", F.col("id").alias("a"))
-        .join(small.select("bucket", F.col("id").alias("b")), "bucket")
-        .where("a > b").select("a", "b", F.lit(False).alias("hub"))
+def _pairs(left: DataFrame, right: DataFrame) -> DataFrame:
+    """Distinct pairs a > b from two tables of (bucket, id)."""
+    return (
+        left.select("bucket", F.col("id").alias("x")).join(right.select("bucket", F.col("id").alias("y")), "bucket")
+        .where("x <> y").select(F.greatest("x", "y").alias("a"), F.least("x", "y").alias("b")).distinct()
     )
-    large = shared.where(F.col("size") > SMALL_BUCKET)
+
+
+def _first_pairs(small: DataFrame, large: DataFrame) -> DataFrame:
+    """All pairs of small buckets, and each document of a large bucket with the bucket's hubs."""
     met = large.groupBy("id").agg(F.struct(F.sum("size").alias("met"), (-F.col("id")).alias("order")).alias("rank"))
     met = stored(met, "bucket-ranks")
     inner = stored(
@@ -153,12 +149,32 @@ def _candidates(members: DataFrame) -> DataFrame:
         large.select("bucket", "id").join(inner, "bucket").groupBy("id").agg(F.max("top").alias("top")), "hub-reach"
     )
     outer = stored(large.select("bucket", "id").join(reach, "id").groupBy("bucket").agg(F.max("top").alias("top")), "bucket-hubs")
-    for hubs, hub in ((inner, False), (outer, True)):
-        pairs = pairs.union(
-            large.select("bucket", F.col("id").alias("a")).join(hubs, "bucket")
-            .select("a", (-F.col("top.order")).alias("b"), F.lit(hub)).where("a <> b")
-        )
-    return pairs.groupBy("a", "b").agg(F.max("hub").alias("hub"))
+    hubs = inner.union(outer).select("bucket", (-F.col("top.order")).alias("id"))
+    return _pairs(small, small).union(_pairs(large, hubs)).distinct()
+
+
+def _still_apart(members: DataFrame, found: DataFrame, asked: int) -> DataFrame:
+    """Rows (bucket, id, component, asks) of the buckets that hold more than one component.
+
+    About ``asked`` documents of a bucket ask next, all from outside its largest component."""
+    members = members.join(found, "id", "left").withColumn("component", F.coalesce("component", "id"))
+    members = stored(members, "bucket-components")
+    parts = members.groupBy("bucket", "component").agg(F.count("*").alias("size"))
+    others = (
+        parts.groupBy("bucket").agg(F.max(F.struct("size", "component")).alias("main"), F.sum("size").alias("all"))
+        .select("bucket", F.col("main.component").alias("main"), (F.col("all") - F.col("main.size")).alias("others")).where("others > 0")
+    )
+    turn = F.pmod(F.xxhash64("id", F.lit(asked)), F.col("others")) < asked
+    return stored(members.join(others, "bucket").select("bucket", "id", "component", ((F.col("component") != F.col("main")) & turn).alias("asks")), "apart")
+
+
+def _pairs_across(members: DataFrame) -> DataFrame:
+    """Distinct pairs a > b of a document that asks and one of another component in its bucket."""
+    asking = members.where("asks").select("bucket", F.col("id").alias("x"), F.col("component").alias("own"))
+    return (
+        asking.join(members.withColumnRenamed("id", "y"), "bucket").where("own <> component")
+        .select(F.greatest("x", "y").alias("a"), F.least("x", "y").alias("b")).distinct()
+    )
 
 
 def near_duplicates(
@@ -183,27 +199,37 @@ def near_duplicates(
     some = sketches.where("n_shingles > 0 and id is not null")
     classes = stored(some.groupBy(*same).agg(F.min("id").alias("class"), F.count("*").alias("copies")), "classes")
     firsts = classes.select(F.col("class").alias("id"), *same)
-    buckets = some.join(firsts, ["id", *same], "left_semi").dropDuplicates(["id"]).select("id", F.explode("bands").alias("bucket"))
-
-    def confirmed(pairs: DataFrame, sets: DataFrame) -> DataFrame:
-        a, b = (sets.select(F.col("id").alias(x), F.col("shingles").alias(f"set_{x}")) for x in "ab")
-        return stored(
-            pairs.join(a, "a").join(b, "b").select("a", "b", "hub", "set_a", "set_b")
-            .mapInArrow(_confirm_batches(percent), "a long, b long, linked boolean, own array<long>"), "compared",
-        )
-
-    pairs = stored(_candidates(buckets), "pairs")
+    members = some.join(firsts, ["id", *same], "left_semi").dropDuplicates(["id"]).select("id", F.explode("bands").alias("bucket"))
+    sizes = stored(members.groupBy("bucket").agg(F.count("*").alias("size")).where("size > 1"), "bucket-sizes")
+    buckets = stored(members.join(sizes, "bucket"), "buckets")
+    large = buckets.where(F.col("size") > SMALL_BUCKET)
+    pairs = stored(_first_pairs(buckets.where(F.col("size") <= SMALL_BUCKET), large), "pairs")
     wanted = stored(pairs.select(F.col("a").alias("id")).union(pairs.select("b")).distinct(), "compared-ids")
     sets = stored(
         texts.join(wanted, "id", "left_semi").dropDuplicates(["id"])
         .mapInArrow(_set_batches(shingle_words), "id long, shingles binary"), "shingles",
     )
-    compared = confirmed(pairs, sets)
-    finer = compared.select(F.col("a").alias("id"), F.explode("own").alias("shingle"), F.col("b").alias("hub"))
-    again = _candidates(finer.select("id", F.xxhash64("hub", "shingle").alias("bucket")))
-    again = again.join(compared.select("a", "b"), ["a", "b"], "left_anti")
-    linked = compared.union(confirmed(again, sets)).where("linked").select("a", "b")
-    found = components(linked).select(F.col("id").alias("class"), "component")
+
+    def compared(pairs: DataFrame) -> DataFrame:
+        a, b = (sets.select(F.col("id").alias(x), F.col("shingles").alias(f"set_{x}")) for x in "ab")
+        alike = 100 * F.least(*map(F.length, ("set_a", "set_b"))) >= percent * F.greatest(*map(F.length, ("set_a", "set_b")))
+        return stored(
+            pairs.join(a, "a").join(b, "b").where(alike).select("a", "b", "set_a", "set_b")
+            .mapInArrow(_confirm_batches(percent), "a long, b long, linked boolean"), "compared",
+        )
+
+    found = components(compared(pairs).where("linked"))
+    apart, asked = large.select("bucket", "id"), FIRST_ASKED
+    while True:
+        apart = _still_apart(apart, found, asked)
+        if apart.isEmpty():
+            break
+        more = _pairs_across(apart).join(pairs, ["a", "b"], "left_anti")
+        more = stored(more, "pairs")
+        pairs = pairs.union(more)
+        found = components(found.select(F.col("id").alias("a"), F.col("component").alias("b")).union(compared(more).where("linked").select("a", "b")))
+        apart, asked = apart.where("not asks").select("bucket", "id"), asked * 8
+    found = found.select(F.col("id").alias("class"), "component")
     copies = stored(
         classes.join(found, "class", "left").where("copies > 1 or component is not null")
         .select(*same, F.coalesce("component", "class").alias("component")), "components",

@@ -1,4 +1,5 @@
 import itertools
+import random
 
 import numpy as np
 import pytest
@@ -42,6 +43,26 @@ def test_near_duplicates_match_all_pairs(spark):
     assert all(row.n_shingles == len(shingles(texts[row.doc_id])) and row.kept == (row.doc_id == row.component_id) for row in found)
 
 
+def test_near_duplicates_of_a_template_with_few_variants(spark):
+    # Each of fourteen paragraphs comes in two popular variants, so no text has a passage of its own.
+    paragraphs = [[words(500 + 2 * place + variant, 8) for variant in range(2)] for place in range(35)]
+    chosen = random.Random(4).sample(list(itertools.product(range(2), repeat=14)), 1500)
+    texts = {
+        key: " ".join(word for of, variant in zip(paragraphs, variants + (0,) * 21) for word in of[variant])
+        for key, variants in enumerate(chosen)
+    }
+    number, sets = {}, np.zeros((len(texts), 2000), dtype=np.float32)
+    for key, text in texts.items():
+        sets[key, [number.setdefault(shingle, len(number)) for shingle in shingles(text)]] = 1
+    shared, sizes = sets @ sets.T, sets.sum(axis=1)
+    linked = 100 * shared >= 85 * (sizes[:, None] + sizes - shared)
+    expected, before = np.arange(len(texts)), None
+    while not np.array_equal(expected, before):
+        before, expected = expected, np.where(linked, expected, len(texts)).min(axis=1)
+    found = {row.doc_id: row.component_id for row in near_duplicates(table(spark, texts)).collect()}
+    assert sum(found[key] != expected[key] for key in texts) == 0
+
+
 def test_near_duplicates_of_odd_rows(spark):
     rows = table(spark, ODD)
     found = {row.doc_id: row for row in near_duplicates(rows.union(rows)).collect()}
