@@ -3,8 +3,11 @@
 A few vectors of a sample serve as pivots. Every vector is represented by its pivots from near to far.
 It is posted in the inverted files of its nearest pivots, and a query opens the files of its own
 nearest ones. Inside a file, vectors are ranked by the footrule distance between the two orders of
-pivots, and the better half is compared by exact cosine. Files are cut into blocks of bounded size, so
-a common vector fills many blocks and never one task.
+pivots, and the better half is compared by exact cosine, with all that are as near as its last. Files
+are cut into blocks of bounded size.
+
+Equal vectors are posted and searched once, with as many of their smallest ids as a result can name, so
+a common vector neither fills the files nor crowds out others.
 """
 
 from __future__ import annotations
@@ -53,8 +56,8 @@ def _order_batches(pivots: np.ndarray):
                 order = np.argsort(-(_matrix(batch.column("vector")) @ pivots.T), axis=1, kind="stable").astype(np.int16)
                 ends = np.arange(0, order.size + 1, len(pivots), dtype=np.int32)
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column("id"), batch.column("vector"), pa.ListArray.from_arrays(ends, order.reshape(-1))],
-                    ["id", "vector", "pivots"],
+                    [batch.column("key"), batch.column("ids"), batch.column("vector"), pa.ListArray.from_arrays(ends, order.reshape(-1))],
+                    ["key", "ids", "vector", "pivots"],
                 )
     return run
 
@@ -67,28 +70,28 @@ def _ranks(order: np.ndarray) -> np.ndarray:
 
 
 def _compare(k: int):
-    """The nearest posted vectors of each query of a block, by exact cosine."""
+    """The nearest posted vectors of each query of a block, by exact cosine and then by smallest id."""
     def run(posted: pa.Table, queries: pa.Table) -> pa.Table:
         found: list[tuple[np.ndarray, np.ndarray, np.ndarray]] = []
         if len(posted) and len(queries):
             pivot = posted.column("pivot")[0].as_py()
-            ids, asked = np.asarray(posted.column("id")), np.asarray(queries.column("id"))
+            smallest, asked = np.array([ids[0] for ids in posted.column("ids").to_pylist()]), np.asarray(queries.column("key"))
             vectors, wanted = _matrix(posted.column("vector")), _matrix(queries.column("vector"))
             norms = np.sqrt((vectors * vectors).sum(axis=1))
             ranks, query_order = _ranks(_matrix(posted.column("pivots")).astype(np.int16)), _matrix(queries.column("pivots")).astype(np.int16)
             for query, vector, order, rank in zip(asked, wanted, query_order, _ranks(query_order)):
                 before = order[:int(np.flatnonzero(order == pivot)[0])]
-                rest = np.flatnonzero((ids != query) & ~(ranks[:, before] < POSTED).any(axis=1))
+                rest = np.flatnonzero(~(ranks[:, before] < POSTED).any(axis=1))
                 distance = np.abs(ranks[rest] - rank).sum(axis=1, dtype=np.int32)
                 many = max(int(COMPARED * len(rest)), LEAST_COMPARED)
                 if many < len(rest):
-                    rest = rest[np.argpartition(distance, many)[:many]]
+                    rest = rest[distance <= np.partition(distance, many - 1)[many - 1]]
                 cosine = (vectors[rest] * vector).sum(axis=1) / (norms[rest] * np.sqrt((vector * vector).sum()))
-                best = np.lexsort((ids[rest], -cosine))[:k]
-                found.append((np.full(len(best), query), ids[rest][best], cosine[best]))
-        columns = [np.concatenate(part) for part in zip(*found)] if found else [np.zeros(0)] * 3
-        return pa.table([pa.array(column, kind) for column, kind in zip(columns, (pa.int64(), pa.int64(), pa.float64()))],
-                        names=["query_id", "id", "score"])
+                best = np.lexsort((smallest[rest], -cosine))[:k]
+                found.append((np.full(len(best), query), rest[best], cosine[best]))
+        keys, places, scores = [np.concatenate(part) for part in zip(*found)] if found else [np.zeros(0)] * 3
+        ids = posted.column("ids").combine_chunks().take(pa.array(places, pa.int64())) if found else pa.array([], pa.list_(pa.int64()))
+        return pa.table([pa.array(keys, pa.int64()), ids, pa.array(scores, pa.float64())], names=["key", "ids", "score"])
     return run
 
 
@@ -109,15 +112,22 @@ def nearest_neighbours(vectors: DataFrame, query: str, k: int, id_col: str, vect
         return valid.select(
             F.col("id").alias("query_id"), F.lit(0).alias("rank"), F.col("id").alias(id_col), F.lit(0.0).alias("score")
         )
-    valid = valid.where(F.size("vector") == sizes["size"])
+    valid = valid.where(F.size("vector") == sizes["size"]).withColumn("key", F.xxhash64("vector"))
     sample = bounded_sample(valid, F.col("id"), SAMPLE).select("vector").toArrow()
     pivots = choose_pivots(_matrix(sample.column("vector")), min(max(sizes["count"] // 64, PIVOTS[0]), PIVOTS[1]))
 
+    order = F.dense_rank().over(Window.partitionBy("key").orderBy("id"))
+    distinct = (
+        valid.select("key", "id", "vector").withColumn("order", order).where(F.col("order") <= k + 1)
+        .groupBy("key").agg(F.array_sort(F.collect_set("id")).alias("ids"), F.first("vector").alias("vector"))
+    )
     index = stored(
-        valid.select("id", "vector").mapInArrow(_order_batches(pivots), "id long, vector array<double>, pivots array<short>"),
+        distinct.select("key", "ids", "vector")
+        .mapInArrow(_order_batches(pivots), "key long, ids array<long>, vector array<double>, pivots array<short>"),
         "permutations",
     )
-    queries = stored(index.join(valid.where("asked").select("id").distinct(), "id", "left_semi").dropDuplicates(["id"]), "queries")
+    asked = stored(valid.where("asked").select(F.col("id").alias("query_id"), "key").dropDuplicates(["query_id"]), "asked")
+    queries = stored(index.drop("ids").join(asked, "key", "left_semi"), "queries")
     posts = index.select("*", F.explode(F.slice("pivots", 1, POSTED)).alias("pivot"))
     openings = queries.select("*", F.explode(F.slice("pivots", 1, OPENED)).alias("pivot"))
     posted, opened = ({row["pivot"]: row["count"] for row in rows.select("pivot").groupBy("pivot").count().collect()} for rows in (posts, openings))
@@ -128,7 +138,7 @@ def nearest_neighbours(vectors: DataFrame, query: str, k: int, id_col: str, vect
 
     def dealt(rows: DataFrame, own: str, own_parts: Column, other: str, other_parts: Column) -> DataFrame:
         """One block of its own side for each row, with every block of the other side."""
-        return rows.withColumn(own, F.pmod(F.xxhash64("id"), own_parts)).withColumn(
+        return rows.withColumn(own, F.pmod(F.xxhash64("key"), own_parts)).withColumn(
             other, F.explode(F.sequence(F.lit(0).cast("long"), other_parts - 1))
         )
 
@@ -137,10 +147,11 @@ def nearest_neighbours(vectors: DataFrame, query: str, k: int, id_col: str, vect
     found = (
         dealt(posts, "post_block", of_posts, "query_block", of_queries).groupBy(*keys)
         .cogroup(dealt(openings, "query_block", of_queries, "post_block", of_posts).groupBy(*keys))
-        .applyInArrow(_compare(k), "query_id long, id long, score double")
+        .applyInArrow(_compare(k + 1), "key long, ids array<long>, score double")
     )
     place = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "id"))
     return (
-        found.distinct().withColumn("rank", place).where(F.col("rank") <= k)
+        found.join(asked, "key").select("query_id", F.explode("ids").alias("id"), "score").where("id <> query_id")
+        .distinct().withColumn("rank", place).where(F.col("rank") <= k)
         .select("query_id", "rank", F.col("id").alias(id_col), "score")
     )

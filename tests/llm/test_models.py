@@ -101,3 +101,13 @@ def test_neighbours_match_brute_force(spark):
     assert nearest_neighbours(table_of.limit(0), "key % 10 = 0", 5, "key", "place").count() == 0
     few = nearest_neighbours(table_of.where("key < 3"), "key = 0", 5, "key", "place").collect()
     assert [row["rank"] for row in few] == [1, 2]
+
+
+def test_neighbours_of_a_vector_that_most_rows_share(spark):
+    vectors = np.random.default_rng(8).normal(size=(6000, 16))
+    vectors[np.arange(6000) % 3 > 0] = vectors[1]
+    rows = spark.createDataFrame([(i, vectors[i].tolist()) for i in np.random.default_rng(9).permutation(6000).tolist()], "key long, place array<double>")
+    found = collections.defaultdict(list)
+    for row in nearest_neighbours(rows, "key % 600 = 1 or key = 4", 5, "key", "place").orderBy("query_id", "rank").collect():
+        found[row.query_id].append(row.key)
+    assert found == {query: [i for i in (1, 2, 4, 5, 7, 8) if i != query][:5] for query in (4, *range(1, 6000, 600))}
