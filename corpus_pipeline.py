@@ -33,8 +33,10 @@ def keep_good_documents(spark: SparkSession, docs: DataFrame, base: str) -> Data
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
-    """One document of each group of near duplicates; repeated rows count as one document."""
-    others = near_duplicates(docs).where("not kept").select("doc_id")
+    """One document of each group of near duplicates; repeated rows count as one document.
+
+    Copies that stayed here would lose their common passages, all of them, in the next stage."""
+    others = near_duplicates(docs, percent=80).where("not kept").select("doc_id")
     return docs.join(others, "doc_id", "left_anti").dropDuplicates(["doc_id", "text"]).select(*docs.columns)
 
 
