@@ -19,6 +19,7 @@ from tallyhouse.llm.secret_scan import find_secrets, labelled_samples, train_mod
 from tallyhouse.llm.shared import bounded_sample
 from tallyhouse.llm.sharding import shard_documents
 from tallyhouse.llm.substring_dedup import remove_repeated_passages
+from tallyhouse.llm.whitening import whiten
 
 
 def _documents(spark: SparkSession, base: str) -> DataFrame:
@@ -130,3 +131,8 @@ def nearest_embeddings(spark: SparkSession, base: str) -> DataFrame:
     """The five nearest embeddings of every fiftieth one, among all."""
     embeddings = spark.read.parquet(f"{base}/embeddings.parquet")
     return nearest_neighbours(embeddings, "vec_id % 50 = 0", 5, "vec_id", "embedding")
+
+
+def whitened_embeddings(spark: SparkSession, base: str) -> DataFrame:
+    """Every embedding in the sixteen directions of most variance, each scaled to variance one."""
+    return whiten(spark.read.parquet(f"{base}/embeddings.parquet"), "vec_id", "embedding", components=16)
