@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.llm.byte_bpe import decode_ids, encode_texts
+from tallyhouse.llm.decontamination import find_items, index_texts
 from tallyhouse.llm.language_id import fit_language_field, identify_languages
 from tallyhouse.llm.near_dedup import near_duplicates
 from tallyhouse.llm.nearest import nearest_neighbours
@@ -16,7 +17,7 @@ from tallyhouse.llm.packing import pack, token_pieces
 from tallyhouse.llm.personal_data import find_personal_data
 from tallyhouse.llm.quality_rules import judge, learn_rules, with_statistics
 from tallyhouse.llm.secret_scan import find_secrets, labelled_samples, train_models
-from tallyhouse.llm.shared import bounded_sample
+from tallyhouse.llm.shared import bounded_sample, stored
 from tallyhouse.llm.sharding import shard_documents
 from tallyhouse.llm.substring_dedup import remove_repeated_passages
 from tallyhouse.llm.whitening import whiten
@@ -136,3 +137,14 @@ def nearest_embeddings(spark: SparkSession, base: str) -> DataFrame:
 def whitened_embeddings(spark: SparkSession, base: str) -> DataFrame:
     """Every embedding in the sixteen directions of most variance, each scaled to variance one."""
     return whiten(spark.read.parquet(f"{base}/embeddings.parquet"), "vec_id", "embedding", components=16)
+
+
+def contaminated_documents(spark: SparkSession, base: str) -> DataFrame:
+    """Every document with the number of its words that lie in benchmark passages, and a digest of the items."""
+    index = stored(index_texts(_documents(spark, base)), "phrase-index")
+    found = find_items(index, spark.read.parquet(f"{base}/benchmark.parquet"), window=10)
+    n_hit = F.aggregate("spans", F.lit(0).cast("long"), lambda sum_, span: sum_ + span["end"] - span["start"])
+    return found.select(
+        "doc_id", "n_words", n_hit.alias("n_hit"), F.size("items").cast("long").alias("n_items"),
+        F.sha2(F.array_join("items", ","), 256).alias("items_sha256"), (F.size("spans") > 0).alias("contaminated"),
+    )

@@ -79,14 +79,16 @@ class Words:
         return _run_hashes(self.hashes, starts, ends, _WORD_BASE)
 
 
-def words_of(texts: pa.Array, lower: bool = False) -> Words:
-    """Words of each text; a null text has none. ``lower`` treats A to Z as a to z."""
+def words_of(texts: pa.Array, lower: bool = False, word_bytes: np.ndarray = _IS_WORD) -> Words:
+    """Words of each text; a null text has none. ``lower`` treats A to Z as a to z.
+
+    ``word_bytes`` says of each byte value whether it belongs to words."""
     texts = texts.cast(pa.large_string()).fill_null("")
     _, offsets, data = texts.buffers()
     offsets = np.frombuffer(offsets, np.int64)[texts.offset:texts.offset + len(texts) + 1]
     data = np.frombuffer(data or b"", np.uint8)[offsets[0]:offsets[-1]]
     offsets = offsets - offsets[0]
-    inside = _IS_WORD[data]
+    inside = word_bytes[data]
     before = np.zeros(len(data), dtype=bool)
     before[1:] = inside[:-1]
     before[offsets[offsets < len(data)]] = False
@@ -99,8 +101,8 @@ def words_of(texts: pa.Array, lower: bool = False) -> Words:
     return Words(data, starts, ends, np.searchsorted(starts, offsets), _run_hashes(codes, starts, ends, _BYTE_BASE))
 
 
-def chunks(batches: Iterator[pa.RecordBatch], text: str) -> Iterator[pa.RecordBatch]:
-    """Cut batches into slices of half a megabyte of text; one longer text makes a slice alone."""
+def chunks(batches: Iterator[pa.RecordBatch], text: str, size: int = CHUNK_BYTES) -> Iterator[pa.RecordBatch]:
+    """Cut batches into slices of ``size`` bytes of text, half a megabyte; one longer text makes a slice alone."""
     for batch in batches:
         if batch.num_rows == 0:
             continue
@@ -108,6 +110,6 @@ def chunks(batches: Iterator[pa.RecordBatch], text: str) -> Iterator[pa.RecordBa
         begin = 0
         while begin < batch.num_rows:
             done = sizes[begin - 1] if begin else 0
-            end = max(begin + 1, int(np.searchsorted(sizes, done + CHUNK_BYTES, side="right")))
+            end = max(begin + 1, int(np.searchsorted(sizes, done + size, side="right")))
             yield batch.slice(begin, end - begin)
             begin = end
