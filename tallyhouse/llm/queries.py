@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.llm.byte_bpe import decode_ids, encode_texts
+from tallyhouse.llm.collocations import collocations
 from tallyhouse.llm.decontamination import find_items, index_texts
 from tallyhouse.llm.language_id import fit_language_field, identify_languages
 from tallyhouse.llm.near_dedup import near_duplicates
@@ -148,3 +149,8 @@ def contaminated_documents(spark: SparkSession, base: str) -> DataFrame:
         "doc_id", "n_words", n_hit.alias("n_hit"), F.size("items").cast("long").alias("n_items"),
         F.sha2(F.array_join("items", ","), 256).alias("items_sha256"), (F.size("spans") > 0).alias("contaminated"),
     )
+
+
+def collocations_of_documents(spark: SparkSession, base: str) -> DataFrame:
+    """The 2000 firmest phrases of each language over all documents."""
+    return collocations(_documents(spark, base), least=30, longest=4, top=2000)
