@@ -24,7 +24,7 @@ from tallyhouse.llm.fm_index import PhraseIndex
 from tallyhouse.llm.shared import stored
 from tallyhouse.llm.wordhash import chunks, words_of
 
-SHARD_BYTES = 1 << 22
+SHARD_BYTES = 1 << 21
 #: Phrases that are sent to the shards at once.
 BLOCK_PHRASES = 100_000
 #: Words are made of letters and digits of ASCII and of all other characters beyond it.
