@@ -150,9 +150,9 @@ def _spell_batches(sizes: range, table: np.ndarray):
                 spelled[slot[new]] = keys[new]
                 of = (at[new][:, None] + np.arange(size)).reshape(-1)
                 ends = np.arange(0, len(of) + 1, size, dtype=np.int32)
-                text = pa.ListArray.from_arrays(ends, _strings(words.data, words.starts[of], words.ends[of]))
+                text = pc.binary_join(pa.ListArray.from_arrays(ends, _strings(words.data, words.starts[of], words.ends[of])), " ")
                 yield pa.RecordBatch.from_arrays(
-                    [keys[new].view(np.int64), batch.column("lang").take(pa.array(chunk[at[new]])), text], ["key", "lang", "words"]
+                    [keys[new].view(np.int64), batch.column("lang").take(pa.array(chunk[at[new]])), text], ["key", "lang", "phrase"]
                 )
     return run
 
@@ -193,8 +193,9 @@ def frequent_phrases(docs: DataFrame, least: int, longest: int, text_col: str, l
     frequent = counted(_count_batches(range(1, 3), None))
     if longest > 2:
         frequent = frequent.union(counted(_count_batches(range(3, longest + 1), _bit_table(frequent))))
-    spelled = coded.mapInArrow(_spell_batches(range(1, longest + 1), _bit_table(frequent)), "key long, lang string, words array<string>")
-    return stored(spelled.distinct().join(frequent, "key").select("lang", "words", "uses"), "phrases"), totals
+    spelled = coded.mapInArrow(_spell_batches(range(1, longest + 1), _bit_table(frequent)), "key long, lang string, phrase string")
+    named = spelled.distinct().join(frequent, "key").select("lang", F.split("phrase", " ").alias("words"), "uses")
+    return stored(named, "phrases"), totals
 
 
 def _text(words: Column) -> Column:
