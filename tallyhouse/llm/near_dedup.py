@@ -9,10 +9,9 @@ full shingle sets.
 
 A bucket of at most ``SMALL_BUCKET`` documents yields all its pairs. A larger one is first compared
 with a hub, the document that shares most buckets with the others, which joins most of it into one
-component. Pairs inside a component need no comparison. The documents outside the bucket's largest
-component are then compared with all others, a growing number of them at a time, until the bucket
-is one component or no pair across components is left. So every link between two documents of a
-bucket counts, and the work grows with what the hubs leave apart.
+component. Pairs inside a component need no comparison. Documents that stay apart are compared only with
+those that share enough of what sets them apart from the others (``differences``), so the comparisons grow
+with the documents and not with the pairs of a group.
 """
 
 from __future__ import annotations
@@ -25,14 +24,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.llm.components import components
+from tallyhouse.llm.differences import open_pairs
 from tallyhouse.llm.shared import stored
 from tallyhouse.llm.wordhash import Words, chunks, mix, words_of
 
 BANDS = 32
 ROWS = 7
 SMALL_BUCKET = 8
-#: Documents of a large bucket that are compared with all others at first; eight times as many each further time.
-FIRST_ASKED = 16
 EMPTY = np.uint64(2**64 - 1)
 
 
@@ -138,8 +136,8 @@ def _pairs(left: DataFrame, right: DataFrame) -> DataFrame:
     )
 
 
-def _first_pairs(small: DataFrame, large: DataFrame) -> DataFrame:
-    """All pairs of small buckets, and each document of a large bucket with the bucket's hubs."""
+def _hubs(large: DataFrame) -> DataFrame:
+    """Two hubs for each large bucket: its best document, and the best that one of its documents meets anywhere."""
     met = large.groupBy("id").agg(F.struct(F.sum("size").alias("met"), (-F.col("id")).alias("order")).alias("rank"))
     met = stored(met, "bucket-ranks")
     inner = stored(
@@ -148,33 +146,21 @@ def _first_pairs(small: DataFrame, large: DataFrame) -> DataFrame:
     reach = stored(
         large.select("bucket", "id").join(inner, "bucket").groupBy("id").agg(F.max("top").alias("top")), "hub-reach"
     )
-    outer = stored(large.select("bucket", "id").join(reach, "id").groupBy("bucket").agg(F.max("top").alias("top")), "bucket-hubs")
-    hubs = inner.union(outer).select("bucket", (-F.col("top.order")).alias("id"))
-    return _pairs(small, small).union(_pairs(large, hubs)).distinct()
-
-
-def _still_apart(members: DataFrame, found: DataFrame, asked: int) -> DataFrame:
-    """Rows (bucket, id, component, asks) of the buckets that hold more than one component.
-
-    About ``asked`` documents of a bucket ask next, all from outside its largest component."""
-    members = members.join(found, "id", "left").withColumn("component", F.coalesce("component", "id"))
-    members = stored(members, "bucket-components")
-    parts = members.groupBy("bucket", "component").agg(F.count("*").alias("size"))
-    others = (
-        parts.groupBy("bucket").agg(F.max(F.struct("size", "component")).alias("main"), F.sum("size").alias("all"))
-        .select("bucket", F.col("main.component").alias("main"), (F.col("all") - F.col("main.size")).alias("others")).where("others > 0")
+    outer = large.select("bucket", "id").join(reach, "id").groupBy("bucket").agg(F.max("top").alias("top"))
+    return stored(
+        outer.join(inner.withColumnRenamed("top", "own"), "bucket")
+        .select("bucket", (-F.col("top.order")).alias("hub"), (-F.col("own.order")).alias("inner_hub")), "bucket-hubs",
     )
-    turn = F.pmod(F.xxhash64("id", F.lit(asked)), F.col("others")) < asked
-    return stored(members.join(others, "bucket").select("bucket", "id", "component", ((F.col("component") != F.col("main")) & turn).alias("asks")), "apart")
 
 
-def _pairs_across(members: DataFrame) -> DataFrame:
-    """Distinct pairs a > b of a document that asks and one of another component in its bucket."""
-    asking = members.where("asks").select("bucket", F.col("id").alias("x"), F.col("component").alias("own"))
-    return (
-        asking.join(members.withColumnRenamed("id", "y"), "bucket").where("own <> component")
-        .select(F.greatest("x", "y").alias("a"), F.least("x", "y").alias("b")).distinct()
-    )
+def _still_apart(large: DataFrame, hubs: DataFrame, found: DataFrame) -> DataFrame:
+    """Rows (group, id, component) of the groups that hold more than one component.
+
+    A group is made of all buckets with the same hub, so any two documents of a bucket share one."""
+    grouped = large.join(hubs, "bucket").select(F.col("hub").alias("group"), "id").distinct()
+    members = stored(grouped.join(found, "id", "left").withColumn("component", F.coalesce("component", "id")), "group-components")
+    apart = members.groupBy("group").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low <> high")
+    return members.join(apart, "group", "left_semi").select("group", "id", "component")
 
 
 def near_duplicates(
@@ -203,7 +189,9 @@ def near_duplicates(
     sizes = stored(members.groupBy("bucket").agg(F.count("*").alias("size")).where("size > 1"), "bucket-sizes")
     buckets = stored(members.join(sizes, "bucket"), "buckets")
     large = buckets.where(F.col("size") > SMALL_BUCKET)
-    pairs = stored(_first_pairs(buckets.where(F.col("size") <= SMALL_BUCKET), large), "pairs")
+    small, hubs = buckets.where(F.col("size") <= SMALL_BUCKET), _hubs(large)
+    asked = hubs.select("bucket", F.explode(F.array("hub", "inner_hub")).alias("id"))
+    pairs = stored(_pairs(small, small).union(_pairs(large, asked)).distinct(), "pairs")
     wanted = stored(pairs.select(F.col("a").alias("id")).union(pairs.select("b")).distinct(), "compared-ids")
     sets = stored(
         texts.join(wanted, "id", "left_semi").dropDuplicates(["id"])
@@ -218,17 +206,12 @@ def near_duplicates(
             .mapInArrow(_confirm_batches(percent), "a long, b long, linked boolean"), "compared",
         )
 
-    found = components(compared(pairs).where("linked"))
-    apart, asked = large.select("bucket", "id"), FIRST_ASKED
-    while True:
-        apart = _still_apart(apart, found, asked)
-        if apart.isEmpty():
-            break
-        more = _pairs_across(apart).join(pairs, ["a", "b"], "left_anti")
-        more = stored(more, "pairs")
-        pairs = pairs.union(more)
-        found = components(found.select(F.col("id").alias("a"), F.col("component").alias("b")).union(compared(more).where("linked").select("a", "b")))
-        apart, asked = apart.where("not asks").select("bucket", "id"), asked * 8
+    links = compared(pairs).where("linked").select("a", "b")
+    found = components(links)
+    sure, more = open_pairs(_still_apart(large, hubs, found), sets, percent)
+    links = stored(sure.union(compared(stored(more.join(pairs, ["a", "b"], "left_anti"), "pairs")).where("linked").select("a", "b")), "links")
+    if not links.isEmpty():
+        found = components(found.select(F.col("id").alias("a"), F.col("component").alias("b")).union(links))
     found = found.select(F.col("id").alias("class"), "component")
     copies = stored(
         classes.join(found, "class", "left").where("copies > 1 or component is not null")

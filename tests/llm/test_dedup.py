@@ -5,6 +5,7 @@ import numpy as np
 import pytest
 
 from tallyhouse.llm.components import components
+from tallyhouse.llm.differences import open_pairs
 from tallyhouse.llm.near_dedup import near_duplicates, similarity_sketches
 from tallyhouse.llm.substring_dedup import remove_repeated_passages
 from tests.llm.texts import ODD, table, words
@@ -32,6 +33,21 @@ def edited(base, changes, seed):
     return " ".join(out)
 
 
+def components_by_matrix(texts):
+    """The same for many texts of numbers 0 to n - 1, by a matrix of all common shingles."""
+    number = {}
+    rows = [[number.setdefault(shingle, len(number)) for shingle in shingles(texts[key])] for key in range(len(texts))]
+    sets = np.zeros((len(texts), len(number)), dtype=np.float32)
+    for key, row in enumerate(rows):
+        sets[key, row] = 1
+    shared, sizes = sets @ sets.T, sets.sum(axis=1)
+    linked = 100 * shared >= 85 * (sizes[:, None] + sizes - shared)
+    label, before = np.arange(len(texts)), None
+    while not np.array_equal(label, before):
+        before, label = label, np.where(linked, label, len(texts)).min(axis=1)
+    return dict(enumerate(label.tolist()))
+
+
 def test_near_duplicates_match_all_pairs(spark):
     base, texts = words(1, 300), {}
     for key in range(60):  # a large group around one text: some linked with it, some only with each other
@@ -51,16 +67,30 @@ def test_near_duplicates_of_a_template_with_few_variants(spark):
         key: " ".join(word for of, variant in zip(paragraphs, variants + (0,) * 21) for word in of[variant])
         for key, variants in enumerate(chosen)
     }
-    number, sets = {}, np.zeros((len(texts), 2000), dtype=np.float32)
-    for key, text in texts.items():
-        sets[key, [number.setdefault(shingle, len(number)) for shingle in shingles(text)]] = 1
-    shared, sizes = sets @ sets.T, sets.sum(axis=1)
-    linked = 100 * shared >= 85 * (sizes[:, None] + sizes - shared)
-    expected, before = np.arange(len(texts)), None
-    while not np.array_equal(expected, before):
-        before, expected = expected, np.where(linked, expected, len(texts)).min(axis=1)
     found = {row.doc_id: row.component_id for row in near_duplicates(table(spark, texts)).collect()}
-    assert sum(found[key] != expected[key] for key in texts) == 0
+    assert found == components_by_matrix(texts)
+
+
+@pytest.mark.parametrize("changes", [4, 7])
+def test_copies_with_random_edits(spark, changes):
+    # At four edits a copy some are linked and some just not; at seven none are, though all share most buckets.
+    base, texts = words(3, 350), {}
+    for key in range(400):
+        draw, copy = random.Random(key), list(base)
+        for place in draw.sample(range(350), changes):
+            copy[place] = draw.choice(["", copy[place] + " more", words(1000 * key + place, 1)[0]])
+        texts[key] = " ".join(copy)
+    found = {row.doc_id: row.component_id for row in near_duplicates(table(spark, texts)).collect()}
+    assert found == components_by_matrix(texts)
+
+
+def test_unlinked_copies_are_hardly_compared(spark):
+    draw = np.random.default_rng(2)
+    common = draw.integers(0, 2**62, 300)
+    sets = [(key, np.append(draw.choice(common, 260, replace=False), draw.integers(0, 2**62, 40)).tobytes()) for key in range(1000)]
+    members = spark.createDataFrame([(1, key, key) for key, _ in sets], "group long, id long, component long")
+    sure, possible = open_pairs(members, spark.createDataFrame([(key, bytearray(one)) for key, one in sets], "id long, shingles binary"), 85)
+    assert sure.count() == 0 and possible.count() < 1000
 
 
 def test_near_duplicates_of_odd_rows(spark):
