@@ -26,11 +26,14 @@ from tallyhouse.llm.wordhash import Words, chunks, words_of
 ANCHOR_WORDS = 10
 
 
-def factors(words: Words, window: int, anchor: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """First window and number of windows of each factor, and the word position of its anchor."""
+def factors(words: Words, window: int, anchor: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """First window and number of windows of each factor, the word position of its anchor, and its part.
+
+    Windows that start 64 words or more before their anchor form parts of their own, so that a factor's
+    windows always fit the bits of a number."""
     starts = words.run_starts(window)
     if not len(starts):
-        return starts, starts, starts
+        return starts, starts, starts, starts
     grams = words.span_hashes(np.arange(len(words.hashes) - anchor + 1), np.arange(anchor, len(words.hashes) + 1))
     smallest, width, wanted = np.arange(len(grams)), 1, window - anchor + 1
     while width < wanted:  # the leftmost smallest n-gram of doubling stretches
@@ -38,24 +41,25 @@ def factors(words: Words, window: int, anchor: int) -> tuple[np.ndarray, np.ndar
         left, right = smallest[: len(smallest) - step], smallest[step:]
         smallest, width = np.where(grams[left] <= grams[right], left, right), width + step
     chosen = smallest[starts]
+    part = (chosen - starts) // 64
     new = np.ones(len(starts), dtype=bool)
-    new[1:] = (chosen[1:] != chosen[:-1]) | (starts[1:] != starts[:-1] + 1)
+    new[1:] = (chosen[1:] != chosen[:-1]) | (starts[1:] != starts[:-1] + 1) | (part[1:] != part[:-1])
     begin = np.flatnonzero(new)
-    return starts[begin], np.diff(np.append(begin, len(starts))), chosen[begin]
+    return starts[begin], np.diff(np.append(begin, len(starts))), chosen[begin], part[begin]
 
 
 def _factor_batches(window: int, anchor: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in chunks(batches, "text"):
             words = words_of(batch.column("text"))
-            starts, counts, anchors = factors(words, window, anchor)
+            starts, counts, anchors, parts = factors(words, window, anchor)
             text = np.searchsorted(words.first, starts, side="right") - 1
             owner = pa.array(text)
             yield pa.RecordBatch.from_arrays(
                 [
                     batch.column("id").take(owner), batch.column("row").take(owner),
                     pa.array((starts - words.first[text]).astype(np.int32)), pa.array(counts.astype(np.int32)),
-                    pa.array(words.span_hashes(anchors, anchors + anchor).view(np.int64)),
+                    pa.array(words.span_hashes(anchors, anchors + anchor).view(np.int64) + parts),
                     pa.array(words.span_hashes(starts, starts + counts + window - 1).view(np.int64)),
                 ],
                 ["id", "row", "start", "windows", "anchor", "block"],
@@ -181,7 +185,7 @@ def remove_repeated_passages(
     partly = known.where("differ").join(bounds, "block").select("id", "row", "start", "windows", "repeated")
     spans = stored(
         whole.union(partly).groupBy("id", "row")
-        .agg(F.collect_list(F.struct("start", "windows", "repeated")).alias("marks")), "duplicate-spans",
+        .agg(F.collect_set(F.struct("start", "windows", "repeated")).alias("marks")), "duplicate-spans",
     )
     kept = texts.join(spans, ["id", "row"], "left").select("text", "marks", "data")
     return kept.mapInArrow(

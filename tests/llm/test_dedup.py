@@ -127,11 +127,11 @@ def without_repeats(texts, window):
     return {key: " ".join(word for i, word in enumerate(of) if (key, i) not in gone) for key, of in found.items()}
 
 
-@pytest.mark.parametrize("window", [35, 12])
+@pytest.mark.parametrize("window", [35, 12, 74, 150])
 def test_repeated_passages_match_brute_force(spark, window):
-    passage, texts = words(9, 60), {}
+    passage, texts = words(9, max(60, 2 * window)), {}
     for key in range(25):  # the passage whole, cut short on either side, twice in one text, or not at all
-        cut = passage[key % 7 * 4: 60 - key % 5 * 3]
+        cut = passage[key % 7 * 4: len(passage) - key % 5 * 3]
         texts[key] = "\n".join(" ".join(part) for part in (words(key, 20 + key), cut if key % 6 else [], words(50 + key, 40), cut if key % 9 == 1 else []))
     texts[30] = "again and " * 60
     texts[31] = texts[4]
@@ -147,3 +147,10 @@ def test_repeated_passages_of_odd_rows(spark):
     assert (found[1].n_words, found[1].kept_text, found[None].kept_text) == (0, "", "no id here")
     assert found[6].n_removed == 30_000 and found[5].kept_text == ODD[5]
     assert remove_repeated_passages(rows.limit(0)).count() == 0
+
+
+def test_passages_of_repeated_rows(spark):
+    text = " ".join(words(5, 500))
+    rows = spark.createDataFrame([(1, text)] * 300 + [(2, " ".join(words(6, 40)))], "doc_id long, text string")
+    found = remove_repeated_passages(rows).collect()
+    assert sorted((row.doc_id, row.n_removed) for row in found) == [(1, 500)] * 300 + [(2, 0)]
