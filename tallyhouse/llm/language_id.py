@@ -5,8 +5,8 @@ character n-grams; each has a learned weight for each language. Learned transiti
 the language changes from one word to the next. Forward-backward gives each word's probabilities, and
 a document's language is the one with the largest share of its words.
 
-Texts of a batch are laid side by side, longest first, so that one numpy step moves all of them on by
-a word.
+Texts of a batch are cut into blocks that lie side by side, so that one numpy step moves all of them on
+by a word.
 """
 
 from __future__ import annotations
@@ -25,6 +25,7 @@ from tallyhouse.llm.wordhash import Words, chunks, mix, words_of
 TABLE_BITS = 16
 EPOCHS = 8
 BATCH_TEXTS = 40
+BLOCK_WORDS = 32
 RATE = 0.5
 #: Weight of the prior that keeps weights and transitions small.
 PRIOR = 1e-4
@@ -61,32 +62,78 @@ def word_features(words: Words) -> Features:
     return groups
 
 
-def forward_backward(scores: np.ndarray, transitions: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def distinct_words(words: Words) -> tuple[Words, np.ndarray]:
+    """Each different word once, and for every word its place among them."""
+    _, at, place = np.unique(words.hashes, return_index=True, return_inverse=True)
+    return Words(words.data, words.starts[at], words.ends[at], np.array([0, len(at)]), words.hashes[at]), place
+
+
+def likelihoods(scores: np.ndarray) -> np.ndarray:
+    """Scores as factors, at most one for each word."""
+    return np.exp(scores - scores.max(axis=1, keepdims=True)) if len(scores) else scores
+
+
+def _share(rows: np.ndarray) -> np.ndarray:
+    """Rows scaled to a sum of one."""
+    return rows / np.maximum(rows.sum(axis=-1, keepdims=True), 1e-300)
+
+
+def forward_backward(local: np.ndarray, transitions: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Each word's language probabilities, and the expected number of each change of language.
 
-    ``scores`` has a row of language scores for each word; text i has the words first[i]:first[i + 1]."""
-    order = np.argsort(-np.diff(first), kind="stable")
-    begins, lengths = first[:-1][order], np.diff(first)[order]
-    longest = int(lengths[0]) if len(lengths) else 0
-    alive = np.searchsorted(-lengths, -np.arange(longest), side="left")
-    moves = np.exp(transitions)
-    local = np.exp(scores - scores.max(axis=1, keepdims=True)) if len(scores) else scores
+    ``local`` has a row of factors, one for each language, for each word; text i has the words first[i]:first[i + 1].
+    Texts are cut into blocks. What a block does to any vector is a matrix; with these the vectors at all
+    block bounds are known after a step for each block of the longest text, and all blocks go on side by side."""
+    n, moves = len(transitions), np.exp(transitions)
+    counts = -(-np.diff(first) // BLOCK_WORDS)
+    text = np.repeat(np.arange(len(counts)), counts)
+    place = np.arange(len(text)) - np.repeat(np.cumsum(counts) - counts, counts)
+    begins = first[text] + place * BLOCK_WORDS
+    ends = np.minimum(begins + BLOCK_WORDS, first[text + 1])
+    last = place == counts[text] - 1
+    passes = np.broadcast_to(np.eye(n), (len(text), n, n)).copy()
+    inner = np.flatnonzero(~last)
+    for step in range(BLOCK_WORDS if len(inner) else 0):
+        moved = (passes[inner] * local[begins[inner] + step][:, None, :]).reshape(-1, n) @ moves
+        passes[inner] = moved.reshape(-1, n, n) / moved.reshape(len(inner), -1).sum(axis=1)[:, None, None]
+
     ahead, behind = np.empty_like(local), np.empty_like(local)
-    for step in range(longest):
-        at = begins[:alive[step]] + step
-        now = local[at] if step == 0 else (ahead[at - 1] @ moves) * local[at]
-        ahead[at] = now / now.sum(axis=1, keepdims=True)
-    expected = np.zeros_like(transitions)
-    behind[begins[lengths > 0] + lengths[lengths > 0] - 1] = 1.0
-    for step in range(longest - 2, -1, -1):
-        at = begins[:alive[step + 1]] + step
-        later = local[at + 1] * behind[at + 1]
-        now = later @ moves.T
-        behind[at] = now / now.sum(axis=1, keepdims=True)
-        both = ahead[at] / np.maximum((ahead[at] * now).sum(axis=1, keepdims=True), 1e-300)
-        expected += moves * (both.T @ later)
-    chances = ahead * behind
-    return chances / chances.sum(axis=1, keepdims=True), expected
+    entry, leave = np.ones((len(text), n)), np.ones((len(text), n))
+    by_place = np.split(np.argsort(place, kind="stable"), np.cumsum(np.bincount(place))[:-1]) if len(place) else []
+    for blocks in by_place[1:]:
+        entry[blocks] = _share((entry[blocks - 1][:, None, :] @ passes[blocks - 1])[:, 0])
+
+    def backwards(blocks: np.ndarray) -> np.ndarray:
+        """Fill ``behind``, the factors of each word and all later ones, from what follows the blocks."""
+        after = leave[blocks].copy()
+        for step in range(BLOCK_WORDS - 1, -1, -1):
+            some = np.flatnonzero(begins[blocks] + step < ends[blocks])
+            at = begins[blocks[some]] + step
+            behind[at] = _share(local[at] * after[some])
+            after[some] = behind[at] @ moves.T
+        return behind[begins[blocks]]
+
+    following = np.empty((len(text), n))
+    following[last] = backwards(np.flatnonzero(last))
+    for blocks in by_place[::-1]:
+        blocks = blocks[~last[blocks]]
+        leave[blocks] = following[blocks + 1] @ moves.T
+        following[blocks] = _share((passes[blocks] @ following[blocks + 1][:, :, None])[:, :, 0])
+    backwards(inner)
+    for step in range(BLOCK_WORDS):
+        some = np.flatnonzero(begins + step < ends)
+        at = begins[some] + step
+        ahead[at] = _share(entry[some] * local[at])
+        entry[some] = ahead[at] @ moves
+
+    chances = ahead.copy()
+    pair = np.ones(len(local), dtype=bool)
+    pair[first[1:][np.diff(first) > 0] - 1] = False
+    pair = np.flatnonzero(pair)
+    later = behind[pair + 1] @ moves.T
+    chances[pair] *= later
+    expected = moves * ((ahead[pair] / np.maximum((ahead[pair] * later).sum(axis=1, keepdims=True), 1e-300)).T @ behind[pair + 1])
+    return _share(chances), expected
 
 
 @dataclass(frozen=True)
@@ -109,7 +156,8 @@ class LanguageField:
 
     def word_chances(self, words: Words) -> np.ndarray:
         """Each word's probability for each language, given the whole text around it."""
-        return forward_backward(self.scores(word_features(words)), self.transitions, words.first)[0]
+        different, place = distinct_words(words)
+        return forward_backward(likelihoods(self.scores(word_features(different)))[place], self.transitions, words.first)[0]
 
     def predict(self, texts: pa.Array) -> tuple[list[str], np.ndarray]:
         """The language of each text and its share of the text's words."""
@@ -143,12 +191,14 @@ def train_field(texts: pa.Array, labels: list[str]) -> LanguageField:
         words = words_of(texts.slice(begin, BATCH_TEXTS))
         owner = np.repeat(number[begin:begin + BATCH_TEXTS], np.diff(words.first))
         if len(owner):
-            batches.append((word_features(words), words.first, owner))
+            different, place = distinct_words(words)
+            batches.append((word_features(different), place, words.first, owner))
     steps = [np.full(field.weights.shape, 1e-8), np.full(field.transitions.shape, 1e-8)]
     for _ in range(EPOCHS):
-        for features, first, truth in batches:
-            chances, expected = forward_backward(field.scores(features), field.transitions, first)
+        for features, place, first, truth in batches:
+            chances, expected = forward_backward(likelihoods(field.scores(features))[place], field.transitions, first)
             error = np.eye(n)[truth] - chances
+            error = np.stack([np.bincount(place, error[:, language]) for language in range(n)], axis=1)
             change = np.zeros(field.weights.shape)
             for counts, slots in features:
                 for language in range(n):

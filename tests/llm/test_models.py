@@ -1,10 +1,12 @@
 import collections
 
 import numpy as np
+import pytest
 import pyarrow as pa
 from pyspark.sql import functions as F
 
-from tallyhouse.llm.language_id import fit_language_field, forward_backward, identify_languages
+from tallyhouse.llm import language_id
+from tallyhouse.llm.language_id import fit_language_field, forward_backward, identify_languages, likelihoods
 from tallyhouse.llm.nearest import nearest_neighbours
 from tallyhouse.llm.quality_rules import judge, learn_rules, with_statistics
 from tallyhouse.llm.wordhash import words_of
@@ -31,8 +33,10 @@ def test_languages_of_held_out_and_mixed_texts(spark):
     assert languages == ["one"] * 10 + ["three"] * 10
 
 
-def test_forward_backward_equals_the_sum_over_all_paths():
+@pytest.mark.parametrize("block", [1, 2, 32])
+def test_forward_backward_equals_the_sum_over_all_paths(monkeypatch, block):
     draw = np.random.default_rng(3)
+    monkeypatch.setattr(language_id, "BLOCK_WORDS", block)
     scores, moves, first = draw.normal(size=(7, 2)), draw.normal(size=(2, 2)), np.array([0, 4, 4, 7])
     chances, changes = np.zeros((7, 2)), np.zeros((2, 2))
     for begin, end in ((0, 4), (4, 7)):
@@ -43,7 +47,7 @@ def test_forward_backward_equals_the_sum_over_all_paths():
                 chances[begin + i, label] += share
             for a, b in zip(path, path[1:]):
                 changes[a, b] += share
-    found = forward_backward(scores, moves, first)
+    found = forward_backward(likelihoods(scores), moves, first)
     assert np.allclose(found[0], chances) and np.allclose(found[1], changes)
 
 
