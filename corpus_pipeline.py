@@ -18,17 +18,22 @@ from tallyhouse.llm.shared import stored
 from tallyhouse.llm.substring_dedup import remove_repeated_passages
 
 
-def _with_text(docs: DataFrame, text: Column, columns: list[str]) -> DataFrame:
-    """Documents with another text and its length."""
-    changed = docs.withColumn("text", text)
-    if "n_chars" in columns:
-        changed = changed.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
-    return changed.select(*columns)
+def _carried(docs: DataFrame) -> DataFrame:
+    """Ids and texts with the whole row in one column, so that no other column can clash with a result."""
+    return docs.select("doc_id", "text", F.struct(*docs.columns).alias("_row"))
+
+
+def _with_text(rows: DataFrame, text: Column, docs: DataFrame) -> DataFrame:
+    """The carried documents with another text and its length."""
+    changed = {"text": text}
+    if "n_chars" in docs.columns:
+        changed["n_chars"] = F.length(text).cast(docs.schema["n_chars"].dataType)
+    return rows.select(*(changed.get(name, F.col("_row")[name]).alias(name) for name in docs.columns))
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
     """Documents that the base rules and the learned quality rules keep."""
-    judged = judged_by_labels(docs.withColumn("_row", F.struct(*docs.columns)), spark.read.parquet(f"{base}/labels.parquet"))
+    judged = judged_by_labels(_carried(docs), spark.read.parquet(f"{base}/labels.parquet"))
     return judged.where("kept").select("_row.*")
 
 
@@ -42,14 +47,13 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, base: str) -> Dat
 
 def drop_repeated_passages(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
     """Documents without passages that occur elsewhere too; a document that is nothing else goes."""
-    others = tuple(name for name in docs.columns if name != "doc_id")
-    cleaned = remove_repeated_passages(docs, carry=others).where("n_removed = 0 or n_removed < n_words")
-    return _with_text(cleaned, F.when(F.col("n_removed") > 0, F.col("kept_text")).otherwise(F.col("text")), docs.columns)
+    cleaned = remove_repeated_passages(_carried(docs), carry=("_row",)).where("n_removed = 0 or n_removed < n_words")
+    return _with_text(cleaned, F.when(F.col("n_removed") > 0, F.col("kept_text")).otherwise(F.col("_row.text")), docs)
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
     """Documents with a mark in place of each secret."""
-    return _with_text(secrets_found(docs), redacted(F.col("text"), F.col("secrets")), docs.columns)
+    return _with_text(secrets_found(_carried(docs)), redacted(F.col("text"), F.col("secrets")), docs)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
