@@ -12,9 +12,9 @@ def test_stages_on_made_up_documents(spark, tmp_path):
     texts |= {400: texts[100], 401: texts[101] + " more", 402: texts[110] + "x " + shared, 403: " ".join(words(9, 40)) + " " + shared}
     texts[404] = " ".join(words(10, 60)) + " token = 0123456789abcdef0123456789abcdef"
     texts[405] = " ".join([texts[120], *words(11, 15)])  # 76 of 91 shingles in common
-    rows = [(key, text, "en", "src", len(text or "")) for key, text in {**ODD, **texts}.items()]
+    rows = [(key, text, "en", "src", len(text or ""), "a", [1], "b") for key, text in {**ODD, **texts}.items()]
     random.Random(1).shuffle(rows)
-    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, n_chars long")
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, n_chars long, n_words string, secrets array<int>, component string")
     docs.write.parquet(f"{tmp_path}/documents.parquet")
     spark.createDataFrame([(key, int(not 300 <= key < 360), 0) for key in texts if key < 400], "doc_id long, quality int, toxic int").write.parquet(
         f"{tmp_path}/labels.parquet"
