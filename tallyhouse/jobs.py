@@ -25,6 +25,7 @@ from tallyhouse.operators import resolve as RS
 from tallyhouse.plans import detail as D
 from tallyhouse.plans import staging as ST
 from tallyhouse.plans import marts as M
+from tallyhouse.plans.gated import load_runs
 from tallyhouse.plans.warehouse import Warehouse
 from tallyhouse.sources.tables import Sources
 from tallyhouse.storage import shared_folder
@@ -60,8 +61,8 @@ def settlement_report(spark: SparkSession, base: str, prior: DataFrame | None =
 
 
 def courier_ledger(spark: SparkSession, base: str, out_dir: str | None = None) -> DataFrame:
-    """Monthly courier ledger, rebuilt in full and stored."""
-    return _store(spark, "cdm/dm_courier_ledger", _wh(spark, base).ledger(), out_dir)
+    """Monthly courier ledger, rebuilt in full, stored, and returned in order: a stored table has none."""
+    return _store(spark, "cdm/dm_courier_ledger", _wh(spark, base).ledger(), out_dir).orderBy(*M.LEDGER_ORDER)
 
 
 def daily_restaurant_sales(spark: SparkSession, base: str) -> DataFrame:
@@ -138,6 +139,12 @@ def fact_deliveries(spark: SparkSession, base: str, out_dir: str | None = None)
     return _store_load(spark, "fct_deliveries", _wh(spark, base).deliveries, out_dir, cursor=False)
 
 
+def gated_delivery_load(spark: SparkSession, base: str, out_dir: str | None = None) -> DataFrame:
+    """Load the delivery fetches one by one; a fetch that breaks a constraint of the fact leaves table and
+    cursor as they were. Returns the log of loads."""
+    return load_runs(_wh(spark, base).classified_deliveries, out_dir or _run_folder(spark, "gated-deliveries"))
+
+
 def orders_with_courier(spark: SparkSession, base: str, out_dir: str | None = None) -> DataFrame:
     return _store(spark, "dds/order_couriers", _wh(spark, base).order_couriers, out_dir)
 

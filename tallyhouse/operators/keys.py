@@ -3,15 +3,12 @@
 A global ``row_number()`` runs on one task, and ``monotonically_increasing_id`` depends on the
 physical partitioning. Instead:
 
-1. Sample the ordering columns (a bounded sample, a few dozen rows per bucket) and pick
-   bucket boundaries on the driver. Only these boundary values reach the driver.
-2. Assign each row a bucket from the boundaries; the bucket is a pure function of the row,
-   monotone in the ordering, so re-evaluating the plan gives the same buckets.
-3. Number rows within each bucket with ``row_number()`` partitioned by bucket.
-4. Count rows per bucket, prefix-sum the (bucket-count-sized) table and broadcast it.
-
-id = start + offset(bucket) + rank within bucket - 1. The ids are dense, ordered, and the same
-whatever the input partitioning.
+1. Only the ordering columns are written out; the rest of a row never takes part in the numbering.
+2. Spark deals them into ranges, as many as there are ``ROWS_PER_TASK`` rows, and each task sorts its
+   range and notes every row's place in it. However large the table, a task numbers about as many rows.
+3. Places plus the number of rows in all earlier ranges are the ids, which the rows take by a join.
+
+The ids are dense, ordered, and the same whatever the partitioning.
 """
 
 from __future__ import annotations
@@ -19,14 +16,16 @@ from __future__ import annotations
 import datetime as dt
 import decimal
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-# Target rows per bucket; buckets are capped by the shuffle partition count.
-ROWS_PER_BUCKET = 2_000_000
-SAMPLE_PER_BUCKET = 64
+from tallyhouse.storage import written
+
+#: Rows that one task numbers, about.
+ROWS_PER_TASK = 1_000_000
 
 
 def _literal(value, dtype: T.DataType) -> Column:
@@ -50,65 +49,26 @@ def literal_of(value, dtype: T.DataType) -> Column:
     return _literal(value, dtype)
 
 
-def _struct_after(cols: Sequence[str], schema: T.StructType, bound) -> Column:
-    """Row's ordering tuple is strictly greater than ``bound`` (NULLs first, as in ``orderBy``)."""
-    key = F.struct(*[F.col(c) for c in cols])
-    lit = F.struct(*[_literal(bound[i], schema[c].dataType).alias(c) for i, c in enumerate(cols)])
-    return key > lit
-
-
 def assign_dense_ids(
-    df: DataFrame,
-    order: Sequence[str],
-    id_col: str = "id",
-    start: int | Column = 1,
-    buckets: int | None = None,
+    df: DataFrame, order: Sequence[str], id_col: str = "id", start: int = 1, rows_per_task: int = ROWS_PER_TASK,
 ) -> DataFrame:
-    """Add ``id_col`` = start, start+1, ... in ``order``. Ties in ``order`` get distinct ids in an
-    unspecified but deterministic order only if ``order`` is unique; callers pass a unique order."""
-    spark = df.sparkSession
+    """Add ``id_col`` = start, start+1, ... in ``order``, nulls first. No two rows may be equal in ``order``."""
     order = list(order)
-    if buckets is None:
-        n = df.count()
-        cap = int(spark.conf.get("spark.sql.shuffle.partitions"))
-        buckets = max(1, min(cap, -(-n // ROWS_PER_BUCKET)))
-    else:
-        n = None
-    bounds = []
-    if buckets > 1:
-        if n is None:
-            n = df.count()
-        frac = min(1.0, SAMPLE_PER_BUCKET * buckets / max(n, 1))
-        sample = df.select(*order).sample(False, frac, seed=7).orderBy(*order).collect()
-        if sample:
-            step = len(sample) / buckets
-            picked = [tuple(sample[int(step * i)]) for i in range(1, buckets)]
-            bounds = sorted(set(picked), key=lambda r: [(v is not None, v) for v in r])
-    schema = df.schema
-    if bounds:
-        bucket = sum((_struct_after(order, schema, b).cast("int") for b in bounds), F.lit(0))
-    else:
-        bucket = F.lit(0)
-    tagged = df.withColumn("_bucket", bucket)
-    ranked = tagged.withColumn(
-        "_rank", F.row_number().over(Window.partitionBy("_bucket").orderBy(*order))
-    )
-    counts = tagged.groupBy("_bucket").agg(F.count(F.lit(1)).alias("_n"))
-    # The offsets table has one row per bucket (at most the shuffle partition count), so the
-    # unpartitioned window over it and its broadcast are bounded.
-    offsets = counts.select(
-        "_bucket",
-        F.coalesce(
-            F.sum("_n").over(Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)),
-            F.lit(0),
-        ).alias("_offset"),
+    keys = written(df.select(*order), "keys")
+    ranges = max(1, -(-keys.count() // rows_per_task))
+    dealt = keys.repartitionByRange(ranges, *order).sortWithinPartitions(*order)
+    # The upper bits of Spark's number are the range, the lower 33 the place in it.
+    placed = written(dealt.withColumn("_at", F.monotonically_increasing_id()), "placed-keys").withColumn("_range", F.shiftright("_at", 33))
+    earlier = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = placed.groupBy("_range").agg(F.count("*").alias("_rows")).select(
+        "_range", F.coalesce(F.sum("_rows").over(earlier), F.lit(0)).alias("_before")
     )
-    base = start if isinstance(start, Column) else F.lit(start)
-    return (
-        ranked.join(F.broadcast(offsets), "_bucket")
-        .withColumn(id_col, (base + F.col("_offset") + F.col("_rank") - F.lit(1)).cast("long"))
-        .drop("_bucket", "_rank", "_offset")
+    place = F.col("_at").bitwiseAND(F.lit((1 << 33) - 1))
+    ids = placed.join(offsets, "_range").select(
+        *[F.col(name).alias(f"_key{i}") for i, name in enumerate(order)], (place + F.col("_before") + start).cast("long").alias("_id")
     )
+    same = reduce(Column.__and__, [df[name].eqNullSafe(ids[f"_key{i}"]) for i, name in enumerate(order)])
+    return df.join(ids, same).select(*df.columns, F.col("_id").alias(id_col))
 
 
 def next_ids(new_rows: DataFrame, existing: DataFrame | None, order: Sequence[str], id_col: str = "id") -> DataFrame:

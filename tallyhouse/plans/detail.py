@@ -13,6 +13,7 @@ dense, assigned in staging order, and never change for a known key.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -196,7 +197,7 @@ def load_restaurants(staged: DataFrame, target: DataFrame | None = None, cursor:
 
 def menu_items(restaurants: DataFrame) -> DataFrame:
     """One row per menu item of parsed restaurant rows, with its 0-based position."""
-    return restaurants.select("staged_id", F.col("_id").alias("restaurant_id"), "active_from",
+    return restaurants.select("staged_id", F.col("object_id").alias("restaurant_id"), "active_from",
                               F.posexplode("menu").alias("position", "m")).select(
         "staged_id", "restaurant_id", "active_from", "position",
         F.col("m._id").alias("product_id"), F.col("m.name").alias("product_name"),
@@ -207,9 +208,10 @@ def menu_items(restaurants: DataFrame) -> DataFrame:
 
 def product_rows(staged: DataFrame, restaurants: DataFrame, cursor: int = NO_CURSOR):
     """Valid menu items of the staged restaurants accepted in order, before the first restaurant
-    missing from dm_restaurants: (items, held restaurant, quarantined items, accepted restaurants)."""
+    missing from dm_restaurants: (items, held restaurant, quarantined items, accepted restaurants).
+    Restaurants are looked up by the id under which their document is staged."""
     batch = parse_staged_restaurants(_above(staged, cursor))
-    flagged = known(batch, "_id", restaurants, "restaurant_id", "_known")
+    flagged = known(batch, "object_id", restaurants, "restaurant_id", "_known")
     accepted, blocking = accept_prefix(flagged, F.col("_known"), "staged_id")
     items = menu_items(accepted)
     ok, bad = split_matched(items, [("missing _id", F.col("product_id").isNotNull()),
@@ -403,11 +405,20 @@ def classify_deliveries(delivery_feed: DataFrame, orders: DataFrame, couriers: D
     return classify_records(runs.select("fetch_ts", "staged_pos", "delivery_id", "body"), orders, couriers)
 
 
+def broken_constraints() -> dict[str, Column]:
+    """What the delivery fact does not take: a rate missing or outside 1-5, an explicit null tip, and a
+    delivery time that is missing or unreadable."""
+    return {
+        "bad_rate": ~F.coalesce(F.col("rate").between(*RATE_RANGE), F.lit(False)),
+        "bad_tip": F.col("tip_state") == "null",
+        "bad_time": F.col("delivery_ts").isNull(),
+    }
+
+
 def classify_records(recs: DataFrame, orders: DataFrame, couriers: DataFrame) -> DataFrame:
     """Staged delivery records ``(fetch_ts, staged_pos, delivery_id, body)`` parsed and classified:
     ``status`` is 'unknown_order', else 'unknown_courier', else 'accepted'; ``run_failed`` marks
-    runs where an accepted record breaks the fact's constraints (explicit null tip, rate missing
-    or outside 1-5), which fail as a whole."""
+    runs where an accepted record breaks one of ``broken_constraints``, which fail as a whole."""
     f = delivery_fields("body")
     recs = recs.select("fetch_ts", "staged_pos", "delivery_id", "body",
                        *[v.alias(k) for k, v in f.items() if k != "delivery_id"])
@@ -415,12 +426,9 @@ def classify_records(recs: DataFrame, orders: DataFrame, couriers: DataFrame) ->
     recs = known(recs, "courier_id", couriers, "courier_id", "_c")
     status = F.when(~F.col("_o"), F.lit("unknown_order")).when(~F.col("_c"), F.lit("unknown_courier")).otherwise(F.lit("accepted"))
     recs = recs.withColumn("status", status).drop("_o", "_c")
-    lo, hi = RATE_RANGE
-    broken = (F.col("status") == "accepted") & (
-        (F.col("tip_state") == "null") | F.col("rate").isNull() | ~F.col("rate").between(lo, hi)
-    )
+    broken = reduce(Column.__or__, broken_constraints().values()) & (F.col("status") == "accepted")
     verdict = recs.groupBy("fetch_ts").agg(F.bool_or(broken).alias("run_failed"))
-    return recs.join(F.broadcast(verdict), "fetch_ts")
+    return recs.join(verdict, "fetch_ts")
 
 
 def accepted_deliveries(classified: DataFrame) -> DataFrame:

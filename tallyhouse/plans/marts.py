@@ -24,6 +24,7 @@ from tallyhouse.functions.money import (
 from tallyhouse.operators.merge import upsert
 
 CLOSED = "CLOSED"
+LEDGER_ORDER = ["courier_id", "settlement_year", "settlement_month"]
 
 
 def closed_orders(orders: DataFrame) -> DataFrame:
@@ -143,7 +144,7 @@ def courier_payout_tiers(stats: DataFrame) -> DataFrame:
 
 
 def courier_ledger(stats: DataFrame) -> DataFrame:
-    """Monthly courier payout, rebuilt in full and ordered by courier, year, month.
+    """Monthly courier payout, rebuilt in full.
 
     Kept as the business defines it, including its quirks: tips and ratings are counted once per
     (sales line x delivery) pair of an order, so tips repeat per line and sales repeat per
@@ -165,4 +166,4 @@ def courier_ledger(stats: DataFrame) -> DataFrame:
         to_money(payout).alias("courier_order_sum"),
         to_money(F.col("tips_sum")).alias("courier_tips_sum"),
         to_money(payout + F.col("tips_sum") * dec(TIP_SHARE)).alias("courier_reward_sum"),
-    ).orderBy("courier_id", "settlement_year", "settlement_month")
+    )

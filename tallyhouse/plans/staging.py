@@ -161,7 +161,7 @@ def stage_api_run(feed: DataFrame, key: str, run: str | None = None) -> DataFram
         F.min("row_offset").alias("_first"),
         F.max("fetch_ts").alias("load_ts"),
     )
-    return assign_dense_ids(per, ["_first"]).select(
+    return assign_dense_ids(per, ["_first", "_key"]).select(
         "id", F.col("_key").alias("object_id"), "object_value", "load_ts"
     )
 

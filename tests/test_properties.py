@@ -15,8 +15,8 @@ from .builders import order_doc, payment, frames
 
 def test_dense_ids_ignore_partitioning_and_buckets(spark):
     df = spark.range(0, 5000).select(((F.col("id") * 7919) % 5000).alias("k"), F.lit("x").alias("v"))
-    one = {r.k: r.id for r in assign_dense_ids(df.repartition(1), ["k"], buckets=1).collect()}
-    many = {r.k: r.id for r in assign_dense_ids(df.repartition(7), ["k"], buckets=5).collect()}
+    one = {r.k: r.id for r in assign_dense_ids(df.repartition(1), ["k"]).collect()}
+    many = {r.k: r.id for r in assign_dense_ids(df.repartition(200), ["k"], rows_per_task=30).collect()}
     assert one == many
     assert sorted(one.values()) == list(range(1, 5001))
     assert all(one[k] == k + 1 for k in one)
@@ -90,9 +90,12 @@ def test_outbox_stream_with_restarts_equals_input(spark):
     for step, (lo, hi) in enumerate([(0, 10), (10, 20), (20, 20), (20, 30)]):
         if hi > lo:
             events.where((F.col("id") > lo) & (F.col("id") <= hi)).write.parquet(f"{root}/source/chunk={step}")
-        SJ.ingest_outbox(spark, f"{root}/source/chunk=*/*.parquet", f"{root}/sink", f"{root}/ckpt", 1).awaitTermination()
+        SJ.ingest_outbox(spark, f"{root}/source/chunk=*/*.parquet", f"{root}/sink", f"{root}/cursors", f"{root}/ckpt", 1).awaitTermination()
+    events.where("id in (5, 17, 30)").write.parquet(f"{root}/source/chunk=9")  # delivered again
+    SJ.ingest_outbox(spark, f"{root}/source/chunk=*/*.parquet", f"{root}/sink", f"{root}/cursors", f"{root}/ckpt", 1).awaitTermination()
     out = spark.read.parquet(f"{root}/sink")
     assert sorted(r.id for r in out.collect()) == list(range(1, 31))
+    assert spark.read.parquet(f"{root}/cursors").agg(F.max("last_id")).first()[0] == 30
 
 
 def test_daily_replay_equals_a_loop_of_runs(spark):
