@@ -7,7 +7,7 @@ that a run fixes (an instant, a cut, a cursor) are keyword arguments with the bu
 from __future__ import annotations
 
 import uuid
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -165,13 +165,14 @@ def detail_layer_refresh(spark: SparkSession, base: str, out_dir: str | None = N
     return wh.write(out_dir or _run_folder(spark, "detail"), {**wh.staging_tables(), **wh.detail_tables()})
 
 
-def load_dimensions(sources: Sources, stored: str | None, out_dir: str) -> dict[str, DataFrame]:
+def load_dimensions(sources: Sources, stored: str | None, out_dir: str, orders_apart: bool = False) -> dict[str, DataFrame]:
     """One run of the five dimension loaders over the documents of ``sources``.
 
     ``stored`` is the folder that the run before wrote; None starts from nothing. Documents are staged
     onto what is staged there, and each loader takes the staged rows above its stored cursor into its
     stored table, so ids stay and a run without new documents changes nothing. Everything is written
-    to the new folder ``out_dir``: tables, then held and rejected rows, then the cursors."""
+    to the new folder ``out_dir``: tables, then held and rejected rows, then the cursors. With
+    ``orders_apart`` an order that does not resolve waits alone instead of holding all later ones."""
     spark = sources.spark
 
     def earlier(name: str) -> DataFrame | None:
@@ -193,7 +194,8 @@ def load_dimensions(sources: Sources, stored: str | None, out_dir: str) -> dict[
     load("dm_restaurants", D.load_restaurants, staged["restaurants"])
     load("dm_products", D.load_products, staged["restaurants"], tables["dm_restaurants"])
     load("dm_timestamps", D.load_timestamps, staged["orders"])
-    load("dm_orders", D.load_orders, staged["orders"], tables["dm_users"], tables["dm_restaurants"], tables["dm_timestamps"])
+    load_orders = partial(D.load_orders_apart, waiting=earlier("dds/rejected_rows")) if orders_apart else D.load_orders
+    load("dm_orders", load_orders, staged["orders"], tables["dm_users"], tables["dm_restaurants"], tables["dm_timestamps"])
     rejects = [each.rejects for each in loads.values()]
     _store(spark, "dds/rejected_rows", reduce(DataFrame.unionByName, rejects), out_dir)
     marks = [each.cursor.select(F.lit(name).alias("workflow_key"), "last_id") for name, each in loads.items()]
@@ -201,23 +203,91 @@ def load_dimensions(sources: Sources, stored: str | None, out_dir: str) -> dict[
     return tables
 
 
-def detail_second_run(spark: SparkSession, base: str, cut: str = "2026-01-01 00:00:00", out_dir: str | None = None) -> DataFrame:
-    """Load the five dimensions twice: first from the documents up to ``cut``, then from the stored
-    tables and cursors with the rest. Returns every row with the run that inserted it."""
-    src, root = Sources(spark, base), out_dir or _run_folder(spark, "two-runs")
-    edge = F.lit(cut).cast("timestamp_ntz")
+def load_warehouse(sources: Sources, stored: str | None, out_dir: str) -> dict[str, DataFrame]:
+    """One run of the whole warehouse over what has arrived: dimensions, facts and marts.
 
-    class Arrived(Sources):
-        def __init__(self, first: bool):
-            super().__init__(spark, base)
-            self.first = first
+    ``stored`` is the folder that the run before wrote, or None. Facts are updated from the payment events
+    above the stored cursor and from the run's own delivery fetches. The settlement is computed again only
+    for restaurants and days that the run touches, and upserted; the courier ledger is replaced."""
+    spark = sources.spark
+
+    def earlier(name: str) -> DataFrame | None:
+        return None if stored is None else spark.read.parquet(f"{stored}/{name}")
+
+    tables = load_dimensions(sources, stored, out_dir, orders_apart=True)
+    orders, products, restaurants = tables["dm_orders"], tables["dm_products"], tables["dm_restaurants"]
+    couriers = _store(spark, "dds/dm_couriers", D.load_couriers(sources.courier_feed, earlier("dds/dm_couriers")).table, out_dir)
+
+    events = _store(spark, "stg/bonussystem_events", ST.stage_events(sources.bonus_outbox, earlier("stg/bonussystem_events")).table, out_dir)
+    mark = CU.read_cursor(earlier("dds/srv_wf_settings"), "fct_product_sales")
+    sales_load = D.load_product_sales(events, orders, products, earlier("dds/fct_product_sales"), mark)
+    sales = _store(spark, "dds/fct_product_sales", sales_load.table, out_dir)
+
+    judged = _store(spark, "stg/classified_deliveries", D.classify_deliveries(sources.delivery_feed, orders, couriers), out_dir)
+    deliveries_load = D.load_deliveries(judged, earlier("dds/fct_deliveries"))
+    deliveries = _store(spark, "dds/fct_deliveries", deliveries_load.table, out_dir)
+    last = D.couriers_of_orders(orders, judged).where("courier_id is not null")
+    order_couriers = _store(spark, "dds/order_couriers", MG.upsert(earlier("dds/order_couriers"), last, ["order_key"]), out_dir)
+
+    counted, prior = orders, earlier("cdm/dm_settlement_report")
+    if stored is not None:
+        days = M.changed_days(sales, orders, earlier("dds/fct_product_sales"), earlier("dds/dm_orders"))
+        in_day = (orders["restaurant_id"] == days["restaurant_id"]) & (F.to_date(orders["ts"]) == days["day"])
+        counted = orders.join(days, in_day, "left_semi")
+    settlement = M.refresh_settlement(prior, M.settlement_report(sales, counted, restaurants))
+    stats = M.courier_month_stats(sales, orders.drop("courier_id"), order_couriers, couriers, deliveries)
+    tables |= {
+        "dm_couriers": couriers, "fct_product_sales": sales, "fct_deliveries": deliveries,
+        "dm_settlement_report": _store(spark, "cdm/dm_settlement_report", settlement, out_dir),
+        "dm_courier_ledger": _store(spark, "cdm/dm_courier_ledger", M.courier_ledger(stats), out_dir),
+    }
+    sales_load.rejects.unionByName(deliveries_load.rejects).write.mode("append").parquet(f"{out_dir}/dds/rejected_rows")
+    cursor = sales_load.cursor.select(F.lit("fct_product_sales").alias("workflow_key"), "last_id")
+    cursor.write.mode("append").parquet(f"{out_dir}/dds/srv_wf_settings")
+    return tables
 
-        def __getattr__(self, name):
-            docs = getattr(src, name)
-            return docs.where(F.col("update_ts") <= edge if self.first else F.col("update_ts") > edge)
 
-    first = load_dimensions(Arrived(True), None, f"{root}/run1")
-    second = load_dimensions(Arrived(False), f"{root}/run1", f"{root}/run2")
+class _Arrived(Sources):
+    """What had arrived by ``cut``, or what came later. The outbox is cut at one id, as it is read in order."""
+
+    def __init__(self, spark: SparkSession, base: str, cut: str, first: bool):
+        super().__init__(spark, base)
+        self.cut, self.first = F.lit(cut).cast("timestamp_ntz"), first
+
+    def __getattr__(self, name: str) -> DataFrame:
+        rows = super().__getattr__(name)
+        if name == "bonus_outbox":
+            late = rows.where(F.col("event_ts") > self.cut).agg(F.min("id")).first()[0]
+            before = F.lit(True) if late is None else F.col("id") < late
+        else:
+            before = F.col("fetch_ts" if name.endswith("_feed") else "update_ts") <= self.cut
+        return rows.where(before if self.first else ~before)
+
+
+def warehouse_second_run(spark: SparkSession, base: str, cut: str = "2026-01-01 00:00:00", out_dir: str | None = None) -> DataFrame:
+    """Load the warehouse twice: from what had arrived by ``cut``, then from the stored tables and cursors
+    with the rest. Returns every row of the facts and marts with its amount."""
+    root = out_dir or _run_folder(spark, "two-warehouse-runs")
+    load_warehouse(_Arrived(spark, base, cut, True), None, f"{root}/run1")
+    tables = load_warehouse(_Arrived(spark, base, cut, False), f"{root}/run1", f"{root}/run2")
+    month = F.format_string("%04d-%02d", "settlement_year", "settlement_month")
+    shown = {
+        "fct_product_sales": (("order_key", "product_id"), "total_sum"), "fct_deliveries": (("delivery_id",), "tip_sum"),
+        "dm_settlement_report": (("restaurant_id", F.date_format("settlement_date", "yyyy-MM-dd")), "restaurant_reward_sum"),
+        "dm_courier_ledger": (("courier_id", month), "courier_reward_sum"),
+    }
+    return reduce(DataFrame.unionByName, [
+        tables[name].select(F.lit(name).alias("table_name"), F.concat_ws("/", *key).alias("record_key"), F.col(amount).cast("decimal(19,5)").alias("amount"))
+        for name, (key, amount) in shown.items()
+    ])
+
+
+def detail_second_run(spark: SparkSession, base: str, cut: str = "2026-01-01 00:00:00", out_dir: str | None = None) -> DataFrame:
+    """Load the five dimensions twice: first from the documents up to ``cut``, then from the stored
+    tables and cursors with the rest. Returns every row with the run that inserted it."""
+    root = out_dir or _run_folder(spark, "two-runs")
+    first = load_dimensions(_Arrived(spark, base, cut, True), None, f"{root}/run1")
+    second = load_dimensions(_Arrived(spark, base, cut, False), f"{root}/run1", f"{root}/run2")
     shown = {
         "dm_users": ("user_id", "user_name"), "dm_restaurants": ("restaurant_id", "restaurant_name"),
         "dm_products": ("product_id", "product_name"), "dm_timestamps": ("ts", None), "dm_orders": ("order_key", "order_status"),

@@ -312,17 +312,37 @@ def load_orders(
     ``courier_id`` is left alone. Cursor = staged id of the last accepted order."""
     batch = order_resolution(parse_staged_orders(_above(staged, cursor)), users, restaurants, timestamps)
     accepted, blocking = accept_prefix(batch, F.col("reason").isNull(), "staged_id")
+    rejects = _rejects(blocking, "dm_orders", "object_id", _held(F.col("reason"), "order"))
+    return Load(_with_orders(target, accepted), rejects, _cursor(accepted, "staged_id", cursor))
+
+
+def load_orders_apart(
+    staged: DataFrame, users: DataFrame, restaurants: DataFrame, timestamps: DataFrame,
+    target: DataFrame | None = None, cursor: int = NO_CURSOR, waiting: DataFrame | None = None,
+) -> Load:
+    """dm_orders as by ``load_orders``, but an order that does not resolve waits alone.
+
+    ``waiting`` has the rejected rows of the run before; its orders are tried again with their current
+    payload. Cursor = the largest staged id seen."""
+    batch = _above(staged, cursor)
+    if waiting is not None:
+        again = waiting.where(F.col("table") == "dm_orders").select(F.col("record").alias("object_id")).distinct()
+        batch = batch.unionByName(staged.where(F.col("id") <= cursor).join(again, "object_id", "left_semi").select(*staged.columns))
+    resolved = order_resolution(parse_staged_orders(batch), users, restaurants, timestamps)
+    rejects = _rejects(resolved.where(F.col("reason").isNotNull()), "dm_orders", "object_id", F.col("reason"))
+    return Load(_with_orders(target, resolved.where(F.col("reason").isNull())), rejects, _cursor(batch, "id", cursor))
+
+
+def _with_orders(target: DataFrame | None, accepted: DataFrame) -> DataFrame:
+    """dm_orders with accepted orders: known ones take the status of the last, new ones are inserted."""
     rows = accepted.select("staged_id", "order_key", "order_status", "restaurant_id", "user_id", "ts",
                            F.lit(None).cast("string").alias("courier_id"))
     if target is None:
-        table = next_ids(one_per_order(rows), None, ["staged_id"]).select(*S.DM_ORDERS)
-    else:
-        status = rows.groupBy("order_key").agg(F.max_by("order_status", "staged_id").alias("order_status"))
-        refreshed = update_from(target.select(*S.DM_ORDERS), status, ["order_key"], ["order_status"])
-        new = next_ids(insert_missing(target, one_per_order(rows), ["order_key"]), target, ["staged_id"])
-        table = refreshed.unionByName(new.select(*S.DM_ORDERS))
-    rejects = _rejects(blocking, "dm_orders", "object_id", _held(F.col("reason"), "order"))
-    return Load(table, rejects, _cursor(accepted, "staged_id", cursor))
+        return next_ids(one_per_order(rows), None, ["staged_id"]).select(*S.DM_ORDERS)
+    status = rows.groupBy("order_key").agg(F.max_by("order_status", "staged_id").alias("order_status"))
+    refreshed = update_from(target.select(*S.DM_ORDERS), status, ["order_key"], ["order_status"])
+    new = next_ids(insert_missing(target, one_per_order(rows), ["order_key"]), target, ["staged_id"])
+    return refreshed.unionByName(new.select(*S.DM_ORDERS))
 
 
 def load_couriers(courier_feed: DataFrame, target: DataFrame | None = None) -> Load:

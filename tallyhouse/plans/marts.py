@@ -87,6 +87,18 @@ def refresh_settlement(prior: DataFrame | None, current: DataFrame) -> DataFrame
     return upsert(prior, current.select(*S.SETTLEMENT), ["restaurant_id", "settlement_date"], keep=["restaurant_name"])
 
 
+def changed_days(sales: DataFrame, orders: DataFrame, old_sales: DataFrame, old_orders: DataFrame) -> DataFrame:
+    """Restaurants and days whose settlement can differ from the one made from the old tables: those of
+    orders that are new or have another status, and of orders with new or changed sales."""
+    def changed(now: DataFrame, before: DataFrame, columns: list[str]) -> DataFrame:
+        same = [now[name].eqNullSafe(before[name]) for name in columns]
+        return now.join(before, same, "left_anti").select("order_key")
+
+    facts = ["order_key", "product_id", "count", "total_sum", "bonus_payment", "bonus_grant"]
+    keys = changed(orders, old_orders, ["order_key", "order_status"]).union(changed(sales, old_sales, facts)).distinct()
+    return orders.join(keys, "order_key", "left_semi").select("restaurant_id", F.to_date("ts").alias("day")).distinct()
+
+
 def _courier_orders(orders: DataFrame, order_couriers: DataFrame, couriers: DataFrame) -> DataFrame:
     """Known orders with their courier (as set on the order) present in dm_couriers."""
     c = couriers.select("courier_id", "courier_name")

@@ -4,8 +4,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallyhouse import jobs
+from tallyhouse.plans import marts as M
 from tallyhouse.sources.tables import Sources
 
+from .conftest import rows_of
+
 
 @pytest.mark.parametrize("job,name,cursor", [
     (jobs.dim_users, "dm_users", True), (jobs.dim_restaurants, "dm_restaurants", True), (jobs.dim_products, "dm_products", True),
@@ -38,3 +41,27 @@ def test_a_second_run_continues_and_a_third_changes_nothing(spark, data_dir, tmp
         assert sorted(map(str, table.collect())) == sorted(map(str, before.collect()))
     for run in ("run1", "run2"):
         assert spark.read.parquet(f"{tmp_path}/{run}/dds/srv_wf_settings").count() == 5
+
+
+def test_warehouse_runs_update_what_changed_and_a_third_changes_nothing(spark, data_dir, tmp_path):
+    base = f"{data_dir}/sf0.001"
+    rows = jobs.warehouse_second_run(spark, base, out_dir=str(tmp_path)).collect()
+    assert len({(row.table_name, row.record_key) for row in rows}) == len(rows) and len({row.table_name for row in rows}) == 4
+
+    def stored(run, name):
+        return spark.read.parquet(f"{tmp_path}/{run}/{name}")
+
+    # The settlement of touched days equals one computed from all orders and upserted.
+    whole = M.settlement_report(stored("run2", "dds/fct_product_sales"), stored("run2", "dds/dm_orders"), stored("run2", "dds/dm_restaurants"))
+    want = M.refresh_settlement(stored("run1", "cdm/dm_settlement_report"), whole)
+    assert rows_of(stored("run2", "cdm/dm_settlement_report").collect()) == rows_of(want.collect())
+
+    class Nothing(Sources):
+        def __getattr__(self, name):
+            return getattr(Sources(spark, base), name).where(F.lit(False))
+
+    third = jobs.load_warehouse(Nothing(spark, base), f"{tmp_path}/run2", f"{tmp_path}/run3")
+    for name in ("fct_product_sales", "fct_deliveries"):
+        assert rows_of(third[name].collect()) == rows_of(stored("run2", f"dds/{name}").collect())
+    for name in ("dm_settlement_report", "dm_courier_ledger"):
+        assert rows_of(third[name].collect()) == rows_of(stored("run2", f"cdm/{name}").collect())
