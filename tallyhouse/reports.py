@@ -1,18 +1,22 @@
-"""Reports over the document history: menu prices, returning customers and order durations.
+"""Reports over the document history: menu and charged prices, returning customers, order durations, baskets.
 
 Like the functions of ``jobs``, each reads the raw tables below ``base``.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+import datetime as dt
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyhouse import schemas as S
 from tallyhouse.functions.extjson import normalize_extended_json, parse
+from tallyhouse.functions.money import amount
 from tallyhouse.functions.timefmt import parse_seconds
 from tallyhouse.operators.ranking import latest_documents
 from tallyhouse.sources.tables import Sources
+from tallyhouse.storage import written
 
 
 def menu_price_history(spark: SparkSession, base: str) -> DataFrame:
@@ -76,3 +80,73 @@ def order_status_durations(spark: SparkSession, base: str) -> DataFrame:
         F.count(dated).alias("orders"), F.count_if(F.col("minutes") <= 0).alias("misdated"),
         F.avg(dated).alias("avg_minutes"), F.median(dated).alias("median_minutes"), F.max(dated).alias("max_minutes"),
     )
+
+
+def order_price_audit(spark: SparkSession, base: str) -> DataFrame:
+    """Order items charged at another price than the restaurant's menu showed when the order was placed,
+    or not on that menu at all.
+
+    The menu in force is found by weeks: a menu is carried into every week up to its successor's, so an order
+    looks at the few menus of its own week, and a busy restaurant's orders are spread over its weeks. Of several
+    entries for a product the first with a valid price counts."""
+    src = Sources(spark, base)
+    latest = latest_documents(src.order_docs).select("object_id", normalize_extended_json("doc").alias("doc"))
+    order = parse("doc", S.ORDER_DOC)
+    orders = written(latest.select(
+        F.col("object_id").alias("order_id"), order["restaurant"]["id"].alias("restaurant_id"),
+        parse_seconds(order["date"]).alias("ts"), order["order_items"].alias("items"),
+    ).where("restaurant_id is not null and ts is not null"), "dated-orders")
+
+    versions = src.restaurant_docs.groupBy(F.col("object_id").alias("restaurant_id"), F.col("update_ts").alias("menu_ts")).agg(F.max("doc").alias("doc"))
+    until = F.lead("menu_ts").over(Window.partitionBy("restaurant_id").orderBy("menu_ts"))
+    spans = versions.select("restaurant_id", "menu_ts").withColumn("until", until)
+    last = orders.agg(F.max("ts")).first()[0]
+    if last is None:
+        last = dt.datetime(1970, 1, 1)
+    weeks = F.sequence(_week("menu_ts"), F.greatest(_week("menu_ts"), _week(F.coalesce("until", F.lit(str(last)).cast("timestamp_ntz")))))
+    carried = spans.select("restaurant_id", "menu_ts", "until", F.explode(weeks).alias("week"))
+    placed = orders.withColumn("week", _week("ts")).join(carried, ["restaurant_id", "week"]).where("menu_ts <= ts and (until is null or ts < until)")
+
+    menu = versions.select("restaurant_id", "menu_ts", F.posexplode(parse(normalize_extended_json("doc"), S.RESTAURANT_DOC)["menu"]).alias("at", "m"))
+    prices = menu.select("restaurant_id", "menu_ts", "at", F.col("m._id").alias("product_id"), amount(F.col("m.price")).alias("price")).where(
+        "product_id is not null and price >= 0"
+    ).groupBy("restaurant_id", "menu_ts", "product_id").agg(F.min_by("price", "at").alias("menu_price"))
+    items = placed.select("order_id", "restaurant_id", "menu_ts", F.posexplode("items").alias("position", "i")).select(
+        "order_id", "position", "restaurant_id", "menu_ts", F.col("i.id").alias("product_id"),
+        F.col("i.quantity").try_cast("int").alias("quantity"), amount(F.col("i.price")).alias("charged_price"),
+    ).where("product_id is not null and charged_price is not null")
+    return items.join(prices, ["restaurant_id", "menu_ts", "product_id"], "left").where("menu_price is null or menu_price <> charged_price").select(
+        "order_id", "position", "restaurant_id", "product_id", "quantity", "charged_price", "menu_price",
+        ((F.col("charged_price") - F.col("menu_price")) * F.col("quantity")).cast("decimal(19,5)").alias("overcharge"),
+    )
+
+
+def _week(ts: str | Column) -> Column:
+    return F.floor(F.unix_date(F.to_date(ts)) / 7)
+
+
+def products_bought_together(spark: SparkSession, base: str) -> DataFrame:
+    """Pairs of products found in the same closed orders of a restaurant, with how much more often than chance.
+
+    Pairs are formed inside an order, from its distinct products, and added up before they are shuffled."""
+    latest = latest_documents(Sources(spark, base).order_docs)
+    order = latest.select(parse(normalize_extended_json("doc"), S.ORDER_DOC).alias("p")).where("p.final_status = 'CLOSED'")
+    products = F.array_sort(F.array_distinct(F.filter(F.col("p.order_items.id"), lambda product: product.isNotNull())))
+    baskets = written(order.select(F.col("p.restaurant.id").alias("restaurant_id"), products.alias("products")).where(
+        "restaurant_id is not null and size(products) > 0"
+    ), "baskets")
+    later = F.transform("products", lambda a, at: F.transform(F.slice("products", at + 2, F.size("products")), lambda b: F.struct(a.alias("a"), b.alias("b"))))
+    pairs = baskets.select("restaurant_id", F.explode(F.flatten(later)).alias("pair")).groupBy(
+        "restaurant_id", F.col("pair.a").alias("product_a"), F.col("pair.b").alias("product_b")
+    ).agg(F.count("*").alias("orders_together"))
+    single = written(baskets.select("restaurant_id", F.explode("products").alias("product")).groupBy("restaurant_id", "product").agg(
+        F.count("*").alias("orders")), "product-orders")
+    totals = baskets.groupBy("restaurant_id").agg(F.count("*").alias("n"))
+    for side in "ab":
+        pairs = pairs.join(single.select("restaurant_id", F.col("product").alias(f"product_{side}"), F.col("orders").alias(f"orders_{side}")),
+                           ["restaurant_id", f"product_{side}"])
+    chance = F.col("orders_a").cast("double") * F.col("orders_b")
+    return pairs.join(totals, "restaurant_id").select(
+        "restaurant_id", "product_a", "product_b", "orders_together", "orders_a", "orders_b",
+        (F.col("orders_together").cast("double") * F.col("n") / chance).alias("lift"),
+    )

@@ -4,7 +4,7 @@ small copy of the tables with nulls, repeated rows and repeated keys."""
 import duckdb
 import pytest
 
-from tallyhouse import jobs
+from tallyhouse import jobs, reports
 from tallyhouse.sources.tables import SOURCES
 from tallyhouse.sql import reference_sql
 
@@ -25,7 +25,7 @@ def tables(request, data_dir):
 @pytest.mark.parametrize("name", CASES)
 def test_job_matches_reference_sql(spark, tables, name):
     base, duck = tables
-    df = getattr(jobs, name)(spark, base)
+    df = getattr(jobs if hasattr(jobs, name) else reports, name)(spark, base)
     expected = duck.execute(reference_sql()[name]).fetchall()
     cols = [d[0] for d in duck.description]
     assert df.columns == cols
