@@ -4,7 +4,7 @@ Each loader takes the staged rows, the current target table (or None) and a curs
 a ``Load``: the new table, the rows it held back, skipped or quarantined (with a reason), and
 its new cursor as a one-row frame. Every step is a set-based plan: lookups are joins, the
 "stop at the first unresolved row" rule is one scalar cut, and "last line wins" is a partial
-aggregate.
+aggregate. Resolved orders and judged events are written once; table, rejects and cursor follow from them.
 
 Natural keys (document ids) are the references between tables; surrogate ``id`` columns are
 dense, assigned in staging order, and never change for a known key.
@@ -29,6 +29,7 @@ from tallyhouse.operators.merge import add_column, insert_missing, update_from,
 from tallyhouse.operators.ranking import first_per_key
 from tallyhouse.operators.resolve import accept_prefix, known, split_matched
 from tallyhouse.plans.staging import staged_runs
+from tallyhouse.storage import written
 
 REJECT_COLUMNS = ["table", "record", "reason"]
 YEAR_RANGE = (2020, 2499)
@@ -310,7 +311,7 @@ def load_orders(
     """dm_orders: orders accepted in staged order up to the first one that does not resolve; it
     and all later ones wait for the next run. A re-staged known order changes status only;
     ``courier_id`` is left alone. Cursor = staged id of the last accepted order."""
-    batch = order_resolution(parse_staged_orders(_above(staged, cursor)), users, restaurants, timestamps)
+    batch = written(order_resolution(parse_staged_orders(_above(staged, cursor)), users, restaurants, timestamps), "resolved-orders")
     accepted, blocking = accept_prefix(batch, F.col("reason").isNull(), "staged_id")
     rejects = _rejects(blocking, "dm_orders", "object_id", _held(F.col("reason"), "order"))
     return Load(_with_orders(target, accepted), rejects, _cursor(accepted, "staged_id", cursor))
@@ -328,7 +329,7 @@ def load_orders_apart(
     if waiting is not None:
         again = waiting.where(F.col("table") == "dm_orders").select(F.col("record").alias("object_id")).distinct()
         batch = batch.unionByName(staged.where(F.col("id") <= cursor).join(again, "object_id", "left_semi").select(*staged.columns))
-    resolved = order_resolution(parse_staged_orders(batch), users, restaurants, timestamps)
+    resolved = written(order_resolution(parse_staged_orders(batch), users, restaurants, timestamps), "resolved-orders")
     rejects = _rejects(resolved.where(F.col("reason").isNotNull()), "dm_orders", "object_id", F.col("reason"))
     return Load(_with_orders(target, resolved.where(F.col("reason").isNull())), rejects, _cursor(batch, "id", cursor))
 
@@ -397,6 +398,7 @@ def load_product_sales(
     gives no rows. A repeated (order, product) keeps the line last by (event id, position),
     overwriting, not summing. Cursor = largest accepted event id (events without lines count)."""
     ev, lines = classify_payments(payment_events(events, cursor), orders, products)
+    ev = written(ev.select("event_id", "status"), "judged-events")
     facts = lines.select(
         "event_id", "position", "order_key", "product_id", F.col("quantity").alias("count"), "price",
         F.col("product_cost").alias("total_sum"), "bonus_payment", "bonus_grant",
@@ -406,6 +408,7 @@ def load_product_sales(
                  F.struct("event_id", "position")).alias("v"),
         F.max(F.struct("event_id", "position")).alias("_seq"),
     ).select("order_key", "product_id", "v.*", F.col("_seq.event_id").alias("_e"), F.col("_seq.position").alias("_p"))
+    last = written(last, "last-lines")
     value_cols = ["count", "price", "total_sum", "bonus_payment", "bonus_grant"]
     if target is None:
         table = next_ids(last, None, ["_e", "_p"]).select(*S.FCT_PRODUCT_SALES)
