@@ -314,7 +314,7 @@ def load_orders(
     batch = written(order_resolution(parse_staged_orders(_above(staged, cursor)), users, restaurants, timestamps), "resolved-orders")
     accepted, blocking = accept_prefix(batch, F.col("reason").isNull(), "staged_id")
     rejects = _rejects(blocking, "dm_orders", "object_id", _held(F.col("reason"), "order"))
-    return Load(_with_orders(target, accepted), rejects, _cursor(accepted, "staged_id", cursor))
+    return Load(with_orders(target, accepted), rejects, _cursor(accepted, "staged_id", cursor))
 
 
 def load_orders_apart(
@@ -331,10 +331,10 @@ def load_orders_apart(
         batch = batch.unionByName(staged.where(F.col("id") <= cursor).join(again, "object_id", "left_semi").select(*staged.columns))
     resolved = written(order_resolution(parse_staged_orders(batch), users, restaurants, timestamps), "resolved-orders")
     rejects = _rejects(resolved.where(F.col("reason").isNotNull()), "dm_orders", "object_id", F.col("reason"))
-    return Load(_with_orders(target, resolved.where(F.col("reason").isNull())), rejects, _cursor(batch, "id", cursor))
+    return Load(with_orders(target, resolved.where(F.col("reason").isNull())), rejects, _cursor(batch, "id", cursor))
 
 
-def _with_orders(target: DataFrame | None, accepted: DataFrame) -> DataFrame:
+def with_orders(target: DataFrame | None, accepted: DataFrame) -> DataFrame:
     """dm_orders with accepted orders: known ones take the status of the last, new ones are inserted."""
     rows = accepted.select("staged_id", "order_key", "order_status", "restaurant_id", "user_id", "ts",
                            F.lit(None).cast("string").alias("courier_id"))
