@@ -68,12 +68,14 @@ def parse(text: Column | str, schema: str) -> Column:
     return F.from_json(c, schema, {"mode": "PERMISSIVE"})
 
 
-def to_json_text(col: Column) -> Column:
-    """Serialize a struct to JSON text, writing null fields instead of dropping them."""
-    return F.to_json(col, {"ignoreNullFields": "false"})
+def object_fields(text: Column | str) -> Column:
+    """The top-level fields of a JSON object as a map from name to value; null for any other text."""
+    c = F.col(text) if isinstance(text, str) else text
+    return F.try_variant_get(F.try_parse_json(c), "$", "map<string, variant>")
 
 
-def canonical_json(text: Column | str) -> Column:
-    """JSON text with keys sorted at every level, for comparing documents by value."""
-    c = F.col(text) if isinstance(text, str) else text
-    return F.to_json(F.parse_json(c))
+def canonical_json(value: Column) -> Column:
+    """A value, or a map of values, as JSON text that is equal for equal values: keys are sorted at every
+    depth, escapes resolved where JSON allows it, and whole numbers written without a fraction."""
+    whole = r'("(?:[^"\\]++|\\.)*+")|\.0(?![0-9E])'  # a string, kept as it is, or the fraction of a whole number
+    return F.regexp_replace(F.to_json(value), whole, "$1")

@@ -766,10 +766,8 @@ def load_counts(spark: SparkSession, base: str) -> DataFrame:
 
 def page_slice(spark: SparkSession, base: str, page: int = 1, size: int = 50) -> DataFrame:
     """One page of the latest courier listing sorted by id (binary order), as an API serves it."""
-    listing = courier_listing(Sources(spark, base).courier_feed)
-    sl = listing.orderBy("courier_id").offset(page * size).limit(size)
-    w = Window.orderBy("courier_id")
-    return sl.select((F.lit(page * size) + F.row_number().over(w) - 1).cast("int").alias("position"), "courier_id", "name")
+    listing = courier_listing(Sources(spark, base).courier_feed).select("courier_id", "name")
+    return K.page_of(listing, ["courier_id"], page * size, size).withColumn("position", F.col("position").cast("int"))
 
 
 def courier_listing(feed: DataFrame) -> DataFrame:

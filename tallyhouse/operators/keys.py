@@ -77,3 +77,24 @@ def next_ids(new_rows: DataFrame, existing: DataFrame | None, order: Sequence[st
         return assign_dense_ids(new_rows, order, id_col, 1)
     top = existing.agg(F.coalesce(F.max(id_col), F.lit(0)).alias("_top")).first()["_top"]
     return assign_dense_ids(new_rows, order, id_col, int(top) + 1)
+
+
+def page_of(df: DataFrame, order: Sequence[str], offset: int, size: int, position: str = "position",
+            rows_per_task: int = ROWS_PER_TASK) -> DataFrame:
+    """The rows at places ``offset`` to ``offset + size - 1`` in ``order``, with their place from 0.
+
+    Rows are dealt into ranges but not sorted. Counts per range tell which ranges the page lies in, and only
+    those are read again and sorted, each in its own task, so a page far down costs what the first one does.
+    No two rows may be equal in ``order``."""
+    rows = written(df, "listing")
+    ranges = max(1, -(-rows.count() // rows_per_task))
+    dealt = written(rows.repartitionByRange(ranges, *order).withColumn("_range", F.spark_partition_id()), "dealt-listing")
+    earlier = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    counts = dealt.groupBy("_range").agg(F.count("*").alias("_rows")).withColumn("_before", F.coalesce(F.sum("_rows").over(earlier), F.lit(0)))
+    crossed = counts.where((F.col("_before") < offset + size) & (F.col("_before") + F.col("_rows") > offset))
+    first, last = crossed.agg(F.min("_range"), F.max("_range")).first()
+    # Each file holds one range, so Parquet statistics skip the files of all others.
+    near = dealt.where(F.col("_range").between(F.lit(first), F.lit(last)))
+    place = F.row_number().over(Window.partitionBy("_range").orderBy(*order)) + F.col("_before") - 1
+    at = near.join(crossed.select("_range", "_before"), "_range").withColumn(position, place)
+    return at.where(F.col(position).between(offset, offset + size - 1)).select(position, *df.columns)

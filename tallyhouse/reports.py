@@ -1,4 +1,5 @@
-"""Reports over the document history: menu and charged prices, returning customers, order durations, baskets.
+"""Reports over the document history: changed fields, menu and charged prices, returning customers, order
+durations, baskets.
 
 Like the functions of ``jobs``, each reads the raw tables below ``base``.
 """
@@ -6,12 +7,13 @@ Like the functions of ``jobs``, each reads the raw tables below ``base``.
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyhouse import schemas as S
-from tallyhouse.functions.extjson import normalize_extended_json, parse
+from tallyhouse.functions.extjson import canonical_json, normalize_extended_json, object_fields, parse
 from tallyhouse.functions.money import amount
 from tallyhouse.functions.timefmt import parse_seconds
 from tallyhouse.operators.ranking import latest_documents
@@ -19,6 +21,37 @@ from tallyhouse.sources.tables import Sources
 from tallyhouse.storage import written
 
 
+def document_changes(spark: SparkSession, base: str) -> DataFrame:
+    """What each new version of a user, restaurant or order document changed, from the second version on.
+
+    Versions are a document's different rows by (``update_ts``, ``doc``). Top-level fields are compared by
+    value, so a version that only orders its keys anew, or writes 450 as 450.0, has no changed fields. The
+    field ``update_ts`` always differs and is left out. Text that is no JSON object has no fields."""
+    src = Sources(spark, base)
+    tables = {"users": src.user_docs, "restaurants": src.restaurant_docs, "orders": src.order_docs}
+    versions = reduce(DataFrame.unionByName, [
+        docs.select(F.lit(name).alias("collection"), "object_id", "update_ts", "doc") for name, docs in tables.items()
+    ]).distinct()
+    order = Window.partitionBy("collection", "object_id").orderBy("update_ts", "doc")
+    pairs = versions.select(
+        "collection", "object_id", "update_ts", F.row_number().over(order).alias("version"), "doc", F.lag("doc").over(order).alias("old_doc"),
+    ).where("version > 1")
+    fields = {
+        name: F.map_filter(F.coalesce(object_fields(normalize_extended_json(doc)), F.create_map().cast("map<string, variant>")),
+                           lambda key, value: key != "update_ts")
+        for name, doc in (("old", "old_doc"), ("new", "doc"))
+    }
+    # The documents are parsed once, before the comparisons name their fields again and again.
+    read = pairs.select("collection", "object_id", "version", "update_ts", F.explode(F.array(F.struct(*[f.alias(name) for name, f in fields.items()]))).alias("f"))
+    names = F.array_union(F.map_keys("f.old"), F.map_keys("f.new"))
+    changed = F.filter(names, lambda name: ~canonical_json(F.col("f.old")[name]).eqNullSafe(canonical_json(F.col("f.new")[name])))
+    values = [
+        canonical_json(F.map_filter(f"f.{side}", lambda name, value: F.array_contains("changed_fields", name))).alias(f"{side}_values")
+        for side in ("old", "new")
+    ]
+    return read.withColumn("changed_fields", F.array_sort(changed)).select("collection", "object_id", "version", "update_ts", "changed_fields", *values)
+
+
 def menu_price_history(spark: SparkSession, base: str) -> DataFrame:
     """Every price change of a menu item between versions of its restaurant's document.
 

@@ -4,7 +4,7 @@ import tempfile
 
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.keys import assign_dense_ids
+from tallyhouse.operators.keys import assign_dense_ids, page_of
 from tallyhouse.operators.merge import partial_update, update_from, upsert
 from tallyhouse.plans import staging as ST
 from tallyhouse.sources.paged import read_paged
@@ -22,6 +22,15 @@ def test_dense_ids_ignore_partitioning_and_buckets(spark):
     assert all(one[k] == k + 1 for k in one)
 
 
+def test_pages_are_slices_of_the_sorted_listing(spark):
+    listing = spark.range(0, 3000).select(F.lpad(((F.col("id") * 7919) % 3000).cast("string"), 4, "0").alias("k"), F.col("id").alias("v"))
+    want = sorted((row.k, row.v) for row in listing.collect())
+    for offset, size in ((0, 50), (1480, 50), (990, 120), (2980, 50), (3000, 50), (0, 5000)):
+        page = sorted(map(tuple, page_of(listing, ["k"], offset, size, rows_per_task=100).collect()))
+        assert page == [(offset + i, *row) for i, row in enumerate(want[offset:offset + size])]
+    assert page_of(listing.limit(0), ["k"], 0, 50).collect() == []
+
+
 def test_upsert_overwrites_nulls_and_keeps_listed_columns(spark):
     target = spark.createDataFrame([(1, "a", 10), (2, "b", 20)], "k int, v string, id int")
     batch = spark.createDataFrame([(2, None, 99), (3, "c", 30)], "k int, v string, id int")

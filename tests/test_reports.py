@@ -49,3 +49,26 @@ def test_durations_run_from_open_to_the_first_final_version(spark, tmp_path):
     ]
     rows = reports.order_status_durations(spark, write_tables(str(tmp_path), frames(spark, order_docs=docs))).collect()
     assert [tuple(row) for row in rows] == [("r", dt.date(2026, 1, 5), 2, 1, 37.5, 37.5, 45.0)]
+
+
+def test_changes_are_told_by_value(spark, tmp_path):
+    versions = [
+        '{"_id": {"$oid": "u"}, "a": {"x": 1, "y": [1, 2.50]}, "n": 450, "t": "caf\\u00e9 5.0", "update_ts": 1}',
+        '{"t": "café 5.0", "n": 450.0, "a": {"y": [1.0, 2.5], "x": 1}, "_id": "u", "update_ts": 2}',
+        '{"t": "café 5.0", "n": "450", "a": {"y": [2.5, 1], "x": 1}, "_id": "u", "z": null}',
+        '{"t": "Café 5.0", "n": "450", "a": {"y": [2.5, 1], "x": 1}, "_id": "u"}',
+        "cut off {",
+        '{"n": 45e1}',
+        '{"n": 450}',
+    ]
+    docs = [("u", ts(f"2026-01-{day:02d} 00:00:00"), doc) for day, doc in enumerate(versions, 1)]
+    rows = reports.document_changes(spark, write_tables(str(tmp_path), frames(spark, user_docs=docs + docs[:2], order_docs=docs[:1]))).orderBy("version").collect()
+    assert {(row.collection, row.object_id) for row in rows} == {("users", "u")}
+    assert [(row.version, row.changed_fields, row.old_values, row.new_values) for row in rows] == [
+        (2, [], "{}", "{}"),
+        (3, ["a", "n", "z"], '{"a":{"x":1,"y":[1,2.5]},"n":450}', '{"a":{"x":1,"y":[2.5,1]},"n":"450","z":null}'),
+        (4, ["t", "z"], '{"t":"café 5.0","z":null}', '{"t":"Café 5.0"}'),
+        (5, ["_id", "a", "n", "t"], '{"_id":"u","a":{"x":1,"y":[2.5,1]},"n":"450","t":"Café 5.0"}', "{}"),
+        (6, ["n"], "{}", '{"n":450}'),
+        (7, [], "{}", "{}"),
+    ]
