@@ -99,22 +99,22 @@ def changed_days(sales: DataFrame, orders: DataFrame, old_sales: DataFrame, old_
     return orders.join(keys, "order_key", "left_semi").select("restaurant_id", F.to_date("ts").alias("day")).distinct()
 
 
-def _courier_orders(orders: DataFrame, order_couriers: DataFrame, couriers: DataFrame) -> DataFrame:
-    """Known orders with their courier (as set on the order) present in dm_couriers."""
-    c = couriers.select("courier_id", "courier_name")
-    return orders.join(order_couriers.where(F.col("courier_id").isNotNull()), "order_key").join(c, "courier_id")
+def _courier_orders(orders: DataFrame, order_couriers: DataFrame) -> DataFrame:
+    """Known orders with their courier, as set on the order, and the order's year and month."""
+    return orders.join(order_couriers.where(F.col("courier_id").isNotNull()), "order_key").select(
+        "order_key", "order_status", "courier_id", F.year("ts").alias("settlement_year"), F.month("ts").alias("settlement_month"))
 
 
 def delivery_star(
     sales: DataFrame, orders: DataFrame, order_couriers: DataFrame, couriers: DataFrame, deliveries: DataFrame
 ) -> DataFrame:
     """Every sales line of an order paired with every delivery of that order (k x m rows), with
-    the order's courier (not the delivery's) and the order's year and month."""
-    o = _courier_orders(orders, order_couriers, couriers).select(
-        "order_key", "order_status", "courier_id", "courier_name",
-        F.year("ts").alias("settlement_year"), F.month("ts").alias("settlement_month"))
+    the order's courier (not the delivery's) and the order's year and month. Everything that joins on the
+    order comes first, the courier's name last."""
+    o = _courier_orders(orders, order_couriers)
     d = deliveries.select("order_key", "delivery_id", "rate", "tip_sum")
-    return sales.select("order_key", "product_id", "total_sum").join(o, "order_key").join(d, "order_key").select(
+    pairs = sales.select("order_key", "product_id", "total_sum").join(o, "order_key").join(d, "order_key")
+    return pairs.join(couriers.select("courier_id", "courier_name"), "courier_id").select(
         "order_key", "product_id", "delivery_id", "order_status", "courier_id", "courier_name",
         "settlement_year", "settlement_month", "total_sum", "rate", "tip_sum",
     )
@@ -130,10 +130,8 @@ def courier_month_stats(
     lines = sales.groupBy("order_key").agg(F.count(F.lit(1)).alias("k"), F.sum("total_sum").alias("s"))
     dels = deliveries.groupBy("order_key").agg(
         F.count(F.lit(1)).alias("m"), F.sum(F.col("rate").cast("long")).alias("r"), F.sum("tip_sum").alias("p"))
-    o = _courier_orders(closed_orders(orders), order_couriers, couriers).select(
-        "order_key", "courier_id", "courier_name",
-        F.year("ts").alias("settlement_year"), F.month("ts").alias("settlement_month"))
-    per = o.join(lines, "order_key").join(dels, "order_key")
+    o = _courier_orders(closed_orders(orders), order_couriers)
+    per = o.join(lines, "order_key").join(dels, "order_key").join(couriers.select("courier_id", "courier_name"), "courier_id")
     return per.groupBy("courier_id", "courier_name", "settlement_year", "settlement_month").agg(
         F.count(F.lit(1)).alias("orders_count"),
         F.sum(F.col("s") * F.col("m").cast("decimal(20,0)")).cast("decimal(29,5)").alias("orders_total_sum"),

@@ -21,7 +21,7 @@ from tallyhouse.plans import detail as D
 from tallyhouse.plans import marts as M
 from tallyhouse.plans import staging as ST
 from tallyhouse.sources.tables import Sources
-from tallyhouse.storage import shared_folder
+from tallyhouse.storage import shared_folder, written_by_key
 
 
 class Warehouse:
@@ -96,8 +96,9 @@ class Warehouse:
 
     @cached_property
     def known_orders(self) -> DataFrame:
-        return self._keep(D.known_orders(self.staged_orders, self.user_keys, self.restaurant_keys, self.timestamp_keys),
-                          "known_orders")
+        """Facts, couriers and marts all join orders on their key, so the tables behind them lie in buckets of it."""
+        orders = D.known_orders(self.staged_orders, self.user_keys, self.restaurant_keys, self.timestamp_keys)
+        return written_by_key(orders, "known_orders", "order_key")
 
     @cached_property
     def courier_keys(self) -> DataFrame:
@@ -137,10 +138,11 @@ class Warehouse:
     def sales_rows(self) -> DataFrame:
         """The sales fact without surrogate ids, for the marts."""
         ev, lines = D.classify_payments(D.payment_events(self.staged_events), self.known_orders, self.product_keys)
-        return lines.groupBy("order_key", "product_id").agg(
+        last = lines.repartition("order_key").groupBy("order_key", "product_id").agg(
             F.max_by(F.struct(F.col("quantity").alias("count"), "price", F.col("product_cost").alias("total_sum"),
                               "bonus_payment", "bonus_grant"), F.struct("event_id", "position")).alias("v")
         ).select("order_key", "product_id", "v.*")
+        return written_by_key(last, "sales_rows", "order_key")
 
     @cached_property
     def classified_deliveries(self) -> DataFrame:
@@ -151,9 +153,14 @@ class Warehouse:
     def deliveries(self) -> D.Load:
         return D.load_deliveries(self.classified_deliveries)
 
+    @cached_property
+    def delivery_rows(self) -> DataFrame:
+        """The delivery fact, for the marts."""
+        return written_by_key(self.deliveries.table.repartition("order_key"), "delivery_rows", "order_key")
+
     @cached_property
     def order_couriers(self) -> DataFrame:
-        return D.couriers_of_orders(self.known_orders, self.classified_deliveries)
+        return written_by_key(D.couriers_of_orders(self.known_orders, self.classified_deliveries), "order_couriers", "order_key")
 
     @cached_property
     def courier_names(self) -> DataFrame:
@@ -179,11 +186,11 @@ class Warehouse:
 
     def delivery_star(self) -> DataFrame:
         return M.delivery_star(self.sales_rows, self.known_orders, self.order_couriers, self.courier_names,
-                               self.deliveries.table)
+                               self.delivery_rows)
 
     def courier_stats(self) -> DataFrame:
         return M.courier_month_stats(self.sales_rows, self.known_orders, self.order_couriers, self.courier_names,
-                                     self.deliveries.table)
+                                     self.delivery_rows)
 
     def ledger(self) -> DataFrame:
         return M.courier_ledger(self.courier_stats())

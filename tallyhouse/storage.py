@@ -24,3 +24,19 @@ def written(df: DataFrame, name: str) -> DataFrame:
     path = f"{shared_folder(df.sparkSession)}/{name}-{uuid.uuid4().hex}"
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def written_by_key(df: DataFrame, name: str, key: str) -> DataFrame:
+    """Like ``written``, in as many buckets of ``key`` as the session has shuffle partitions, so that joins and
+    groupings on the key read the table without shuffling it.
+
+    Each task writes a file for every bucket that it holds rows of: rows should already be shuffled by ``key``.
+    The catalog entry that bucketing needs is dropped again; it never owned the files."""
+    spark = df.sparkSession
+    table = f"{name.replace('-', '_')}_{uuid.uuid4().hex}"
+    buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    df.write.bucketBy(buckets, key).sortBy(key).option("path", f"{shared_folder(spark)}/{table}").saveAsTable(table)
+    try:
+        return spark.table(table)
+    finally:
+        spark.sql(f"DROP TABLE {table}")

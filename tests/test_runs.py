@@ -28,6 +28,10 @@ def test_a_second_run_continues_and_a_third_changes_nothing(spark, data_dir, tmp
     base = f"{data_dir}/sf0.001"
     rows = jobs.detail_second_run(spark, base, out_dir=str(tmp_path)).collect()
     assert len({(row.table_name, row.record_key) for row in rows}) == len(rows) and {row.run for row in rows} == {1, 2}
+    # The second run's loaders look for staged ids above the first run's, and no file mixes both.
+    seen = spark.read.parquet(f"{tmp_path}/run1/stg/ordersystem_orders").agg(F.max("id")).first()[0]
+    files = spark.read.parquet(f"{tmp_path}/run2/stg/ordersystem_orders").groupBy(F.input_file_name()).agg(F.min("id").alias("low"), F.max("id").alias("high"))
+    assert {(row.low > seen, row.high > seen) for row in files.collect()} == {(False, False), (True, True)}
     whole = {row.user_id for row in jobs.dim_users(spark, base).collect()}
     assert {row.record_key for row in rows if row.table_name == "dm_users"} == whole
 
@@ -65,3 +69,14 @@ def test_warehouse_runs_update_what_changed_and_a_third_changes_nothing(spark, d
         assert rows_of(third[name].collect()) == rows_of(stored("run2", f"dds/{name}").collect())
     for name in ("dm_settlement_report", "dm_courier_ledger"):
         assert rows_of(third[name].collect()) == rows_of(stored("run2", f"cdm/{name}").collect())
+
+
+@pytest.mark.parametrize("star", [jobs.sales_star, jobs.delivery_star])
+def test_stars_join_orders_without_shuffling_them(spark, data_dir, star):
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = star(spark, f"{data_dir}/sf0.001")._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert "SortMergeJoin [order_key" in plan and "Exchange hashpartitioning(order_key" not in plan
