@@ -3,8 +3,8 @@
 Both read the detail layer: known orders (``order_key, order_status, restaurant_id, user_id,
 ts``), the sales fact, the delivery fact and the dimensions.
 
-Scale notes. Sales are pre-aggregated per order before joining the orders: the aggregate's
-exchange on ``order_key`` is the one the join needs, so Spark shuffles the sales once. The
+Scale notes. Sales are pre-aggregated per order before joining the orders, on the key that the tables are
+bucketed by, so neither step shuffles. The
 ledger is defined over every (sales line x delivery) pair of an order; instead of emitting the
 pairs it uses per-order sums (k lines with total S, m deliveries with rating sum R and tips P
 give k*m pairs, S*m sales, R*k rating and P*k tips). Restaurant and courier groups are combined
