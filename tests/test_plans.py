@@ -2,7 +2,7 @@
 
 from tallyhouse.plans import detail as D
 
-from .builders import order_doc
+from .builders import delivery, frames, order_doc
 
 
 def optimized(df) -> str:
@@ -18,3 +18,15 @@ def test_orders_are_parsed_once_though_filters_test_their_date(spark):
     rows, unreadable, _ = D.timestamp_rows(staged(spark))
     assert [str(row.ts) for row in rows.collect()] == ["2026-01-05 10:00:00"] and unreadable.count() == 0
     assert optimized(rows).count("object_value") <= 6 and optimized(rows).count("from_json") <= 8
+
+
+def test_deliveries_of_one_run_do_not_meet_in_one_task(spark):
+    feed = frames(spark, delivery_feed=[delivery("2026-01-05 12:00:00", i, f"d{i}", "o1", "c1", 5) for i in range(9)])["delivery_feed"]
+    orders, couriers = spark.createDataFrame([("o1",)], "order_key string"), spark.createDataFrame([("c1",)], "courier_id string")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    try:
+        judged = D.classify_deliveries(feed, orders, couriers)
+        assert judged.where("status = 'accepted' and not run_failed").count() == 9
+        assert "SortMergeJoin" not in judged._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
