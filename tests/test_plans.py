@@ -1,8 +1,10 @@
 """Plans that must not do the same work twice or gather a whole table in one task."""
 
+import pytest
+
 from tallyhouse.plans import detail as D
 
-from .builders import delivery, frames, order_doc
+from .builders import delivery, frames, order_doc, payment
 
 
 def optimized(df) -> str:
@@ -30,3 +32,12 @@ def test_deliveries_of_one_run_do_not_meet_in_one_task(spark):
         assert "SortMergeJoin" not in judged._jdf.queryExecution().executedPlan().toString()
     finally:
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
+@pytest.mark.parametrize("product, kept", [("p1", 2), ("unknown", 0)])
+def test_an_event_keeps_all_its_lines_or_none(spark, product, kept):
+    events = frames(spark, bonus_outbox=[payment(1, "o1", "2026-01-05 10:00:00", [("p1", 1, 5, 0, 0), (product, 2, 5, 0, 0)])])["bonus_outbox"]
+    orders, products = spark.createDataFrame([("o1",)], "order_key string"), spark.createDataFrame([("p1",)], "product_id string")
+    judged, lines = D.classify_payments(D.payment_events(events), orders, products)
+    assert lines.count() == kept and [row.status for row in judged.collect()] == ["accepted" if kept else "unknown_product"]
+    assert optimized(lines).count("from_json") == 1
