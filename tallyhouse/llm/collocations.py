@@ -4,7 +4,8 @@ Every text is cut where the hash of the next few words says so, so equal passage
 they stand. Chunks overlap by as many words as a phrase can reach beyond its first, and each phrase belongs
 to the chunk in which it starts, so none is counted twice or lost. The distinct chunks with the number of
 their uses are a dictionary of the corpus; phrases are counted inside it and weighted by the uses. However
-often a passage was copied, its phrases are read once.
+often a passage was copied, its phrases are read once. Each phrase keeps one part of the dictionary that holds
+it, and only there is it spelled out, however many other parts it occurs in.
 
 Words and pairs are counted first. A longer phrase can only be frequent if all its pairs are, so the others
 are left out by a bit table of fixed size. The table lets some infrequent pairs pass, more of them the more
@@ -33,6 +34,8 @@ COUNTED = 1 << 20
 TABLE_BITS = 27
 PART_BITS = 16
 SPELLED_BITS = 20
+#: Consecutive chunks in a part of the dictionary.
+DICTIONARY_PART_BITS = 15
 
 _BREAK = np.zeros(256, dtype=bool)
 _BREAK[[*b".,;:!?", *range(0x0A, 0x0E)]] = True
@@ -110,42 +113,48 @@ def phrases_of(batch: pa.RecordBatch, sizes: range, table: np.ndarray | None) ->
 
 
 def _count_batches(sizes: range, table: np.ndarray | None):
-    """Keys of phrases with their uses, added up as far as memory allows."""
+    """Keys of phrases with their uses, added up as far as memory allows, and a part of the dictionary with each."""
     limit = COUNTED
 
-    def added(keys: list[np.ndarray], uses: list[np.ndarray]) -> pa.RecordBatch:
-        key, use = np.concatenate(keys), np.concatenate(uses)
+    def added(keys: list[np.ndarray], uses: list[np.ndarray], parts: list[np.ndarray]) -> pa.RecordBatch:
+        key, use, part = np.concatenate(keys), np.concatenate(uses), np.concatenate(parts)
         order = np.argsort(key)
         key = key[order]
         first = np.flatnonzero(np.concatenate([[True], key[1:] != key[:-1]]))
-        return pa.RecordBatch.from_arrays([key[first].view(np.int64), np.add.reduceat(use[order], first)], ["key", "uses"])
+        return pa.RecordBatch.from_arrays(
+            [key[first].view(np.int64), np.add.reduceat(use[order], first), part[order[first]]], ["key", "uses", "part"]
+        )
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        keys, uses, held = [], [], 0
+        keys, uses, parts, held = [], [], [], 0
         for batch in chunks(batches, "text"):
             _, chunk, found = phrases_of(batch, sizes, table)
-            weights = np.asarray(batch.column("uses"))
+            weights, part = np.asarray(batch.column("uses")), np.asarray(batch.column("part"))
             for _, at, key in found:
                 keys.append(key)
                 uses.append(weights[chunk[at]])
+                parts.append(part[chunk[at]])
                 held += len(at)
             if held > limit:
-                yield added(keys, uses)
-                keys, uses, held = [], [], 0
+                yield added(keys, uses, parts)
+                keys, uses, parts, held = [], [], [], 0
         if held:
-            yield added(keys, uses)
+            yield added(keys, uses, parts)
     return run
 
 
-def _spell_batches(sizes: range, table: np.ndarray):
-    """Text of the phrases in the table, most of them once in a task."""
+def _spell_batches(sizes: range, table: np.ndarray, places: np.ndarray):
+    """Text of the phrases in the table, most of them only in the part that they are kept with and once in a task."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         spelled = np.zeros(1 << SPELLED_BITS, dtype=np.uint64)
         for batch in chunks(batches, "text"):
             words, chunk, found = phrases_of(batch, sizes, table)
+            part = np.asarray(batch.column("part")).view(np.uint64)
             for size, at, keys in found:
+                new = np.flatnonzero(_passes(table, keys))
+                new = new[_passes(places, keys[new] ^ part[chunk[at[new]]])]
                 slot = (keys >> np.uint64(64 - SPELLED_BITS)).astype(np.int64)
-                new = np.flatnonzero(_passes(table, keys) & (spelled[slot] != keys))
+                new = new[spelled[slot[new]] != keys[new]]
                 new = new[np.unique(keys[new], return_index=True)[1]]
                 spelled[slot[new]] = keys[new]
                 of = (at[new][:, None] + np.arange(size)).reshape(-1)
@@ -176,25 +185,36 @@ def _bit_table(frequent: DataFrame) -> np.ndarray:
     return table.reshape(-1)
 
 
+def spelled_phrases(dictionary: DataFrame, frequent: DataFrame, longest: int) -> DataFrame:
+    """Key, lang and phrase of every frequent phrase, about once each. Others may be among them.
+
+    ``frequent`` has keys, each with a part of the dictionary where the phrase occurs."""
+    places = frequent.select(F.col("key").bitwiseXOR(F.col("part")).alias("key"))
+    run = _spell_batches(range(1, longest + 1), _bit_table(frequent), _bit_table(places))
+    return dictionary.mapInArrow(run, "key long, lang string, phrase string")
+
+
 def frequent_phrases(docs: DataFrame, least: int, longest: int, text_col: str, lang_col: str) -> tuple[DataFrame, DataFrame]:
     """Phrases of up to ``longest`` words with at least ``least`` uses in their language, and each language's words.
 
     Returns tables of lang, words and uses, and of lang and n."""
     texts = docs.select(F.coalesce(F.col(lang_col), F.lit("und")).alias("lang"), F.col(text_col).alias("text"))
     parsed = texts.mapInArrow(_chunk_batches(longest), "lang string, own int, text string")
-    dictionary = stored(parsed.groupBy("lang", "own", "text").agg(F.count("*").alias("uses")), "chunk-dictionary")
+    distinct = parsed.groupBy("lang", "own", "text").agg(F.count("*").alias("uses"))
+    part = F.xxhash64(F.shiftright(F.monotonically_increasing_id(), DICTIONARY_PART_BITS))
+    dictionary = stored(distinct.withColumn("part", part), "chunk-dictionary")
     totals = dictionary.groupBy("lang").agg(F.sum(F.col("own") * F.col("uses")).alias("n"))
     coded = dictionary.withColumn("language", F.xxhash64("lang"))
 
     def counted(run: Callable) -> DataFrame:
-        uses = coded.mapInArrow(run, "key long, uses long").groupBy("key").agg(F.sum("uses").alias("uses"))
+        found = coded.mapInArrow(run, "key long, uses long, part long")
+        uses = found.groupBy("key").agg(F.sum("uses").alias("uses"), F.min("part").alias("part"))
         return stored(uses.where(F.col("uses") >= least), "frequent")
 
     frequent = counted(_count_batches(range(1, 3), None))
     if longest > 2:
         frequent = frequent.union(counted(_count_batches(range(3, longest + 1), _bit_table(frequent))))
-    spelled = coded.mapInArrow(_spell_batches(range(1, longest + 1), _bit_table(frequent)), "key long, lang string, phrase string")
-    named = spelled.distinct().join(frequent, "key").select("lang", F.split("phrase", " ").alias("words"), "uses")
+    named = spelled_phrases(coded, frequent, longest).distinct().join(frequent, "key").select("lang", F.split("phrase", " ").alias("words"), "uses")
     return stored(named, "phrases"), totals
 
 

@@ -2,6 +2,7 @@ import re
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 from tallyhouse.llm import collocations as module
 from tallyhouse.llm.collocations import collocations
@@ -60,6 +61,17 @@ def test_collocations_match_brute_force(spark, monkeypatch, counted, table_bits)
     assert sorted(map(tuple, collocations(docs, least=5, longest=2).collect())) == expected(rows, 5, 2, 2000)
 
 
+def test_a_phrase_is_spelled_once_however_many_tasks_hold_it(spark):
+    few = words(1, 12)
+    texts = [(" ".join(few[(key + i * i) % 12] for i in range(30)), "aa", 30, 1, key % 16, 7) for key in range(960)]
+    chunks = spark.createDataFrame(texts, "text string, lang string, own int, uses long, part long, language long")
+    dictionary = chunks.withColumn("part", F.xxhash64("part")).repartition(16, "part")
+    counted = dictionary.mapInArrow(module._count_batches(range(1, 5), None), "key long, uses long, part long")
+    frequent = counted.groupBy("key").agg(F.min("part").alias("part"))
+    spelled = module.spelled_phrases(dictionary, frequent, 4)
+    assert spelled.select("key").distinct().count() == frequent.count() <= spelled.count() < 1.1 * frequent.count()
+
+
 def test_no_frequent_phrases(spark):
     docs = spark.createDataFrame([("one two three", "aa", "x", 1, "y", 2, 3), (None, None, None, None, None, None, None)], SCHEMA)
     assert collocations(docs).count() == 0 and collocations(docs.limit(0)).count() == 0
