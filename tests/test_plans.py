@@ -41,3 +41,13 @@ def test_an_event_keeps_all_its_lines_or_none(spark, product, kept):
     judged, lines = D.classify_payments(D.payment_events(events), orders, products)
     assert lines.count() == kept and [row.status for row in judged.collect()] == ["accepted" if kept else "unknown_product"]
     assert optimized(lines).count("from_json") == 1
+
+
+def test_events_and_lines_come_of_one_pass_over_the_events(spark):
+    bought = [("p1", 1, 5, 0, 0), ("p2", 1, 5, 0, 0)]
+    rows = [payment(1, "o1", "2026-01-05 10:00:00", bought), payment(2, "o1", "2026-01-05 10:00:00", []), payment(3, "o2", "2026-01-05 10:00:00", bought)]
+    orders, products = spark.createDataFrame([("o1",)], "order_key string"), spark.createDataFrame([("p1",), ("p2",)], "product_id string")
+    events, lines = D.classify_payments(D.payment_events(frames(spark, bonus_outbox=rows)["bonus_outbox"]), orders, products)
+    assert sorted((row.event_id, row.status) for row in events.collect()) == [(1, "accepted"), (2, "accepted"), (3, "unknown_order")]
+    assert sorted((row.event_id, row.product_id) for row in lines.collect()) == [(1, "p1"), (1, "p2")]
+    assert optimized(events).count("from_json") == 1
