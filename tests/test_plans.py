@@ -3,8 +3,11 @@
 import pytest
 
 from tallyhouse.plans import detail as D
+from tallyhouse.plans import staging as ST
+from tallyhouse.plans.warehouse import Warehouse
+from tallyhouse.sources.tables import FrameSources
 
-from .builders import delivery, frames, order_doc, payment
+from .builders import delivery, frames, order_doc, payment, restaurant_doc, user_doc
 
 
 def optimized(df) -> str:
@@ -51,3 +54,15 @@ def test_events_and_lines_come_of_one_pass_over_the_events(spark):
     assert sorted((row.event_id, row.status) for row in events.collect()) == [(1, "accepted"), (2, "accepted"), (3, "unknown_order")]
     assert sorted((row.event_id, row.product_id) for row in lines.collect()) == [(1, "p1"), (1, "p2")]
     assert optimized(events).count("from_json") == 1
+
+
+def test_a_run_that_stores_staging_stages_each_document_once(spark, monkeypatch):
+    tables = frames(
+        spark, order_docs=[order_doc("o1", "CLOSED", "r1", "u1", "2026-01-05 10:00:00")], user_docs=[user_doc("u1", "Ann", "ann", "2026-01-01 00:00:00")],
+        restaurant_docs=[restaurant_doc("r1", "Inn", "2026-01-01 00:00:00", [("p1", "Tea", 5)])],
+    )
+    staged, stage = [], ST.stage_documents
+    monkeypatch.setattr(ST, "stage_documents", lambda docs, *more, **named: staged.append(docs) or stage(docs, *more, **named))
+    warehouse = Warehouse(FrameSources(spark, tables), numbered=True)
+    assert [row.order_key for row in warehouse.dm_orders.table.collect()] == ["o1"] == [row.order_key for row in warehouse.known_orders.collect()]
+    assert len(staged) == 3
