@@ -19,6 +19,7 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -30,8 +31,12 @@ TURNS = 600
 #: How fast the weight of a length falls as it is covered.
 STEP = 0.3
 #: Known words kept in a Python worker; it starts anew beyond that.
-MEMORY = 600_000
-_PLAIN = re.compile("([A-Za-zÀ-ÖØ-öø-ÿ]+)([.,]?)").fullmatch
+MEMORY = 1_000_000
+#: Bytes of text whose words are looked up together.
+SLICE_BYTES = 1 << 21
+_PLAIN = re.compile("[A-Za-zÀ-ÖØ-öø-ÿ]+").fullmatch
+# Any ASCII mark but the apostrophe, which may belong to the letters around it.
+_LETTER_THEN_MARK = r"([A-Za-zÀ-ÖØ-öø-ÿ])([!-&(-/:-@\[-`{-~])"
 
 
 def best_configuration(lengths: np.ndarray, values: np.ndarray, capacity: int) -> np.ndarray:
@@ -156,8 +161,8 @@ class WordEncoder:
     """Token ids of words, looked up again when a word returns.
 
     The tokenizer must drop white space, ignore case and keep letters apart from punctuation. Most new
-    words are then Latin letters and perhaps a full stop or comma. Their letters, in lower case and so
-    already normal, go straight to the tokenizer's model, which costs a third of a full call."""
+    words are then Latin letters alone. In lower case they are already normal and go straight to the
+    tokenizer's model, which costs a third of a full call."""
 
     def __init__(self, tokenizer_json: str):
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
@@ -165,27 +170,29 @@ class WordEncoder:
         self.model = self.tokenizer.model
         split = self.tokenizer.pre_tokenizer.pre_tokenize_str
         self.forms = {ord(letter): split(letter)[0][0] for letter in "ßàáâãäåæçèéêëìíîïðñòóôõöøùúûüýþÿ"}
-        self.tails = {"": b"", **self._full([".", ","])}
         self.known: dict[str, bytes] = {}
 
-    def _full(self, words: list[str]) -> dict[str, bytes]:
-        found = self.tokenizer.encode_batch_fast(words, add_special_tokens=False)
-        return {word: array("I", ids.ids).tobytes() for word, ids in zip(words, found)}
-
     def _letters(self, word: str) -> bytes:
-        return array("I", [token.id for token in self.model.tokenize(word.translate(self.forms))]).tobytes()
+        form = word if word.isascii() else word.translate(self.forms)
+        return array("I", [token.id for token in self.model.tokenize(form)]).tobytes()
 
-    def encode(self, texts: list[list[str]]) -> list[bytes]:
-        """Little-endian 32-bit ids of each text, given as its words."""
+    def encode(self, words: list[str]) -> list[bytes]:
+        """Little-endian 32-bit ids of each word."""
         if len(self.known) > MEMORY:
             self.known = {}
-        new = set().union(*texts).difference(self.known)
-        plain = {word: match.groups() for word in new if (match := _PLAIN(word))}
-        letters = {stem.lower() for stem, _ in plain.values()}.difference(self.known)
-        self.known.update((word, self._letters(word)) for word in letters)
-        self.known.update(self._full(list(new.difference(plain))))
-        self.known.update((word, self.known[stem.lower()] + self.tails[tail]) for word, (stem, tail) in plain.items())
-        return [b"".join(map(self.known.__getitem__, words)) for words in texts]
+        known = self.known
+        ids = list(map(known.get, words))
+        new = [i for i, found in enumerate(ids) if found is None]
+        other = [i for i in new if not _PLAIN(words[i])]
+        for i, found in zip(other, self.tokenizer.encode_batch_fast([words[i] for i in other], add_special_tokens=False)):
+            ids[i] = known[words[i]] = array("I", found.ids).tobytes()
+        for i in new:
+            if ids[i] is None:
+                lower = words[i].lower()
+                if lower not in known:
+                    known[lower] = self._letters(lower)
+                ids[i] = known[words[i]] = known[lower]
+        return ids
 
 
 @lru_cache(maxsize=2)
@@ -194,26 +201,42 @@ def _encoder(tokenizer_json: str) -> WordEncoder:
     return WordEncoder(tokenizer_json)
 
 
+def encode_texts(texts: pa.Array, encoder: WordEncoder, end: int) -> tuple[np.ndarray, np.ndarray]:
+    """The ids of all texts in a row, each text followed by ``end``, and how many each text has.
+
+    Words stay in Arrow; only those that differ become Python objects. Punctuation after a letter is a
+    word of its own, so a word that ends a sentence is not encoded apart from the same word elsewhere."""
+    words = pc.ascii_split_whitespace(pc.replace_substring_regex(texts.fill_null(""), _LETTER_THEN_MARK, r"\1 \2"))
+    coded = words.flatten().dictionary_encode()
+    pool = [*encoder.encode(coded.dictionary.to_numpy(zero_copy_only=False).tolist()), np.array([end], dtype="<u4").tobytes()]
+    sizes = np.fromiter(map(len, pool), np.int64, len(pool)) // 4
+    counts = np.asarray(pc.list_value_length(words), dtype=np.int64)
+    codes = np.insert(np.asarray(coded.indices), np.cumsum(counts), len(pool) - 1)
+    lengths = sizes[codes]
+    begins = np.cumsum(lengths) - lengths
+    at = np.repeat((np.cumsum(sizes) - sizes)[codes] - begins, lengths)
+    at += np.arange(len(at))
+    first = np.cumsum(counts + 1) - counts - 1
+    return np.frombuffer(b"".join(pool), "<u4")[at], np.add.reduceat(lengths, first)
+
+
 def _piece_batches(tokenizer_json: str, end: int, capacity: int):
     os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = _encoder(tokenizer_json)
-        for batch in chunks(batches, "text"):
-            texts = [(text or "").replace("\n", " ").split(" ") for text in batch.column("text").to_pylist()]
-            tail = np.array([end], dtype="<u4").tobytes()
-            owner, piece, parts = [], [], []
-            for i, ids in enumerate(encoder.encode(texts)):
-                ids += tail
-                for k in range(0, len(ids), 4 * capacity):
-                    owner.append(i)
-                    piece.append(k // (4 * capacity))
-                    parts.append(ids[k:k + 4 * capacity])
-            number = np.array(piece, dtype=np.int64)
+        for batch in chunks(batches, "text", SLICE_BYTES):
+            ids, totals = encode_texts(batch.column("text"), encoder, end)
+            pieces = -(-totals // capacity)
+            owner = np.repeat(np.arange(len(totals)), pieces)
+            piece = np.arange(len(owner)) - np.repeat(np.cumsum(pieces) - pieces, pieces)
+            length = np.minimum(totals[owner] - piece * capacity, capacity)
+            bounds = np.concatenate([[0], np.cumsum(4 * length)])
+            parts = pa.Array.from_buffers(pa.large_binary(), len(owner), [None, pa.py_buffer(bounds), pa.py_buffer(ids)])
             yield pa.RecordBatch.from_arrays(
                 [
-                    batch.column("id").take(pa.array(owner)), pa.array(number.astype(np.int32)), pa.array(number * capacity),
-                    pa.array([len(part) // 4 for part in parts], pa.int64()), pa.array(parts, pa.binary()),
+                    batch.column("id").take(pa.array(owner)), pa.array(piece.astype(np.int32)), pa.array(piece * capacity),
+                    pa.array(length), parts.cast(pa.binary()),
                 ],
                 ["id", "piece", "start", "length", "ids"],
             )

@@ -3,13 +3,14 @@ import os
 from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import tiktoken
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from tallyhouse.llm.byte_bpe import PATTERN, decode_ids, encode_texts, read_ranks
-from tallyhouse.llm.packing import best_configuration, pack, plan_ranges, token_pieces
+from tallyhouse.llm.packing import WordEncoder, best_configuration, encode_texts as ids_of_texts, pack, plan_ranges, token_pieces
 from tallyhouse.llm.sharding import assign_shards, shard_documents
 from tests.llm.texts import ODD, table, words
 
@@ -38,6 +39,15 @@ def test_pieces_hold_the_tokenizer_s_ids(spark):
     assert found == {key: [*library.encode(text or "", add_special_tokens=False).ids, 1] for key, text in TEXTS.items()}
 
 
+def test_a_word_is_encoded_once_whatever_mark_follows():
+    texts = ["Stone, stone. STONE!!! (stone)", "stone's stone.'s stone=\u0338 3.5 stone...&", "", "it's.\tÉté; été"]
+    encoder = WordEncoder((FOLDER / "word_bpe_49k.json").read_text(encoding="utf-8"))
+    ids, totals = ids_of_texts(pa.array(texts), encoder, end=1)
+    expected = [[*encoder.tokenizer.encode(text, add_special_tokens=False).ids, 1] for text in texts]
+    assert totals.tolist() == list(map(len, expected)) and ids.tolist() == sum(expected, [])
+    assert {"stone", "Stone", "STONE", "été"} <= set(encoder.known) and not {"stone.", "Stone,", "STONE!!!"} & set(encoder.known)
+
+
 def test_packing_places_every_piece_once_without_gaps(spark):
     draw = np.random.default_rng(4)
     lengths = np.concatenate([draw.integers(1, 61, 3000), np.full(1500, 34), np.full(40, 100)]).tolist()
