@@ -66,3 +66,17 @@ def test_a_run_that_stores_staging_stages_each_document_once(spark, monkeypatch)
     warehouse = Warehouse(FrameSources(spark, tables), numbered=True)
     assert [row.order_key for row in warehouse.dm_orders.table.collect()] == ["o1"] == [row.order_key for row in warehouse.known_orders.collect()]
     assert len(staged) == 3
+
+
+def test_staged_documents_take_their_ids_where_they_lie(spark):
+    rows = [order_doc(key, "CLOSED", "r1", "u1", f"2026-01-0{day} 10:00:00") for key, day in (("o1", 3), ("o2", 1), ("o1", 2), ("o3", 4))]
+    docs = frames(spark, order_docs=[*rows, (None, *rows[0][1:])])["order_docs"]
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    try:
+        staged = ST.stage_documents(docs)
+        assert {row.object_id: row.id for row in staged.collect()} == {"o2": 1, "o1": 2, None: 3, "o3": 4}
+        plan = staged._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+        # One shuffle of the documents and one of their ids.
+        assert plan.count("hashpartitioning(object_id") == 2 == plan.count("hashpartitioning(") - plan.count("hashpartitioning(_range")
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
