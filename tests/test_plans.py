@@ -68,6 +68,19 @@ def test_a_run_that_stores_staging_stages_each_document_once(spark, monkeypatch)
     assert len(staged) == 3
 
 
+def test_a_report_of_rejected_rows_numbers_no_staged_documents(spark, monkeypatch):
+    tables = frames(
+        spark, order_docs=[order_doc("o1", "CLOSED", "r1", "u1", "2026-01-05 10:00:00"), order_doc("o2", "CLOSED", "r1", "nobody", "2026-01-05 11:00:00"),
+                           order_doc("o3", "CLOSED", "r1", "u1", "2026-01-05 12:00:00")],
+        user_docs=[user_doc("u1", "Ann", "ann", "2026-01-01 00:00:00")], restaurant_docs=[restaurant_doc("r1", "Inn", "2026-01-01 00:00:00", [("p1", "Tea", 5)])],
+    )
+    report = Warehouse(FrameSources(spark, tables), numbered=True).rejects().collect()
+    numbered, stage = [], ST.stage_documents
+    monkeypatch.setattr(ST, "stage_documents", lambda *args, **named: numbered.append(named.get("numbered", True)) or stage(*args, **named))
+    assert sorted(Warehouse(FrameSources(spark, tables), stored=False).rejects().collect()) == sorted(report)
+    assert {row.record for row in report} == {"o2", "o3"} and numbered == [False] * 3
+
+
 def test_staged_documents_take_their_ids_where_they_lie(spark):
     rows = [order_doc(key, "CLOSED", "r1", "u1", f"2026-01-0{day} 10:00:00") for key, day in (("o1", 3), ("o2", 1), ("o1", 2), ("o3", 4))]
     docs = frames(spark, order_docs=[*rows, (None, *rows[0][1:])])["order_docs"]
