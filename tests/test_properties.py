@@ -4,6 +4,7 @@ import tempfile
 
 from pyspark.sql import functions as F
 
+from tallyhouse.functions.extjson import normalize_extended_json
 from tallyhouse.operators.keys import assign_dense_ids, page_of
 from tallyhouse.operators.merge import partial_update, update_from, upsert
 from tallyhouse.plans import staging as ST
@@ -139,3 +140,9 @@ def test_previous_value_equals_lag_across_ranges(spark):
     want = df.withColumn("p", F.lag("v").over(Window.partitionBy("k").orderBy("seq")))
     got = previous_value(df, "k", "seq", "v", "p", bucket_width=50)
     assert sorted(map(tuple, got.select("k", "seq", "v", "p").collect())) == sorted(map(tuple, want.collect()))
+
+
+def test_a_very_long_wrapped_id_is_unwrapped(spark):
+    long = "a" * 200_000  # made up: far longer than any id
+    row = spark.createDataFrame([(f'{{"_id": {{"$oid": "{long}"}}}}',)], "doc string").select(normalize_extended_json("doc")).first()
+    assert row[0] == f'{{"_id": "{long}"}}'
