@@ -81,6 +81,16 @@ def test_a_report_of_rejected_rows_numbers_no_staged_documents(spark, monkeypatc
     assert {row.record for row in report} == {"o2", "o3"} and numbered == [False] * 3
 
 
+def test_marts_carry_no_prices_through_their_sales(spark):
+    bought = payment(1, "o1", "2026-01-05 10:00:00", [("p1", 2, 5, 0, 0)])
+    tables = frames(
+        spark, order_docs=[order_doc("o1", "CLOSED", "r1", "u1", "2026-01-05 10:00:00")], user_docs=[user_doc("u1", "Ann", "ann", "2026-01-01 00:00:00")],
+        restaurant_docs=[restaurant_doc("r1", "Inn", "2026-01-01 00:00:00", [("p1", "Tea", 5)])], bonus_outbox=[bought],
+    )
+    sales = Warehouse(FrameSources(spark, tables)).sales_rows
+    assert "price" not in sales.columns and [(row["count"], row.total_sum) for row in sales.collect()] == [(2, 5)]
+
+
 def test_staged_documents_take_their_ids_where_they_lie(spark):
     rows = [order_doc(key, "CLOSED", "r1", "u1", f"2026-01-0{day} 10:00:00") for key, day in (("o1", 3), ("o2", 1), ("o1", 2), ("o3", 4))]
     docs = frames(spark, order_docs=[*rows, (None, *rows[0][1:])])["order_docs"]
